@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tambo.functions.columns import pct
-from tambo.operators.quantiles import exact_quantiles
+from tambo.operators.quantiles import global_quantiles
 
 
 def _stack(counts: DataFrame, names: Sequence[str], value_cols: dict[str, list[str]], keep: Sequence[str] = ()):
@@ -72,43 +72,45 @@ def table_summary(df: DataFrame) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], label: str = "amount") -> DataFrame:
-    """Per column: n, mean, sample deviation, min, exact quartiles and max (NULL when empty)."""
-    parts = []
-    for c in cols:
-        moments = df.agg(F.count(c).cast("long").alias("n"), F.avg(c).alias("mean"),
-                         F.stddev_samp(c).alias("stddev"), F.min(c).cast("double").alias("min"),
-                         F.max(c).cast("double").alias("max"))
-        qs = exact_quantiles(df, c, [0.25, 0.5, 0.75], names=["q1", "median", "q3"]).drop("n")
-        parts.append(moments.join(qs, how="left").select(
-            F.lit(c).alias(label), "n", "mean", "stddev", "min", "q1", "median", "q3", "max"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per column: n, mean, sample deviation, min, exact quartiles and max (NULL when empty).
+
+    Moments come from one aggregate over all columns; the quartiles of all columns
+    from one batched exact-quantile pass.
+    """
+    qs = global_quantiles(df, {c: [0.25, 0.5, 0.75] for c in cols})
+    moments = df.agg(*[x for i, c in enumerate(cols) for x in (
+        F.count(c).cast("long").alias(f"_n{i}"), F.avg(c).alias(f"_a{i}"), F.stddev_samp(c).alias(f"_s{i}"),
+        F.min(c).cast("double").alias(f"_mn{i}"), F.max(c).cast("double").alias(f"_mx{i}"))])
+    rows = F.array(*[F.struct(
+        F.lit(c).alias(label), F.col(f"_n{i}").alias("n"), F.col(f"_a{i}").alias("mean"),
+        F.col(f"_s{i}").alias("stddev"), F.col(f"_mn{i}").alias("min"),
+        *[F.lit(q).cast("double").alias(nm) for q, nm in zip(qs[c][1], ["q1", "median", "q3"])],
+        F.col(f"_mx{i}").alias("max")) for i, c in enumerate(cols)])
+    return moments.select(F.inline(rows))
 
 
 def box_stats(df: DataFrame, cols: Sequence[str], label: str = "amount", k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers at the last values within k IQR of the box, and outlier counts."""
-    parts = []
-    for c in cols:
-        qs = exact_quantiles(df, c, [0.25, 0.5, 0.75], names=["q1", "median", "q3"]).drop("n")
-        qs = qs.agg(*[F.first(x).alias(x) for x in ("q1", "median", "q3")])
+    qs = global_quantiles(df, {c: [0.25, 0.5, 0.75] for c in cols})
+    aggs, rows = [], []
+    for i, c in enumerate(cols):
+        q1, med, q3 = qs[c][1]
         v = F.col(c).cast("double")
-        lo_f = F.col("q1") - k * (F.col("q3") - F.col("q1"))
-        hi_f = F.col("q3") + k * (F.col("q3") - F.col("q1"))
-        whiskers = df.select(v.alias("_v")).where(F.col("_v").isNotNull()).crossJoin(F.broadcast(qs)).agg(
-            F.min(F.when(F.col("_v") >= lo_f, F.col("_v"))).alias("lower_whisker"),
-            F.max(F.when(F.col("_v") <= hi_f, F.col("_v"))).alias("upper_whisker"),
-            F.count_if(F.col("_v") < lo_f).cast("long").alias("outliers_low"),
-            F.count_if(F.col("_v") > hi_f).cast("long").alias("outliers_high"),
-        )
-        parts.append(qs.crossJoin(whiskers).select(
-            F.lit(c).alias(label), "q1", "median", "q3", (F.col("q3") - F.col("q1")).alias("iqr"),
-            "lower_whisker", "upper_whisker", "outliers_low", "outliers_high"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        if q1 is None:
+            aggs += [F.lit(None).cast("double").alias(f"_lw{i}"), F.lit(None).cast("double").alias(f"_uw{i}"),
+                     F.lit(0).cast("long").alias(f"_ol{i}"), F.lit(0).cast("long").alias(f"_oh{i}")]
+        else:
+            lo_f, hi_f = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+            aggs += [F.min(F.when(v >= lo_f, v)).alias(f"_lw{i}"), F.max(F.when(v <= hi_f, v)).alias(f"_uw{i}"),
+                     F.count_if(v < lo_f).cast("long").alias(f"_ol{i}"),
+                     F.count_if(v > hi_f).cast("long").alias(f"_oh{i}")]
+        rows.append(F.struct(
+            F.lit(c).alias(label), F.lit(q1).cast("double").alias("q1"), F.lit(med).cast("double").alias("median"),
+            F.lit(q3).cast("double").alias("q3"),
+            F.lit(None if q1 is None else q3 - q1).cast("double").alias("iqr"),
+            F.col(f"_lw{i}").alias("lower_whisker"), F.col(f"_uw{i}").alias("upper_whisker"),
+            F.col(f"_ol{i}").alias("outliers_low"), F.col(f"_oh{i}").alias("outliers_high")))
+    return df.agg(*aggs).select(F.inline(F.array(*rows)))
 
 
 def histogram(df: DataFrame, value: str | F.Column, bins: int, lo: float, hi: float) -> DataFrame:

@@ -264,3 +264,50 @@ def audit_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_quality_score(spark: SparkSession, base_dir: str) -> DataFrame:
     """Global score: 100 minus the mean rounded dimension percentage, with its verdict."""
     return reports.quality_score(reports.dimension_report(all_findings(ledger(spark, base_dir))))
+
+
+# ---- reference SQL (DuckDB) for tests --------------------------------------------------------
+
+# Amount text read as a number: trimmed, and only when it is a plain number.
+_AMOUNT_SQL = ("CASE WHEN regexp_full_match(regexp_replace({c}, '^\\s+|\\s+$', '', 'g'), "
+               "'[+-]?\\d+(\\.\\d+)?([eE][+-]?\\d+)?') "
+               "THEN CAST(regexp_replace({c}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END")
+
+ACCURACY_FINDINGS_SQL = f"""
+WITH m AS (
+  SELECT {_AMOUNT_SQL.format(c='MONTO_PIA')} AS pia, {_AMOUNT_SQL.format(c='MONTO_PIM')} AS pim,
+         {_AMOUNT_SQL.format(c='MONTO_RECAUDADO')} AS rec
+  FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'
+), c AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE pia < 0) AS a, count(*) FILTER (WHERE pim < 0) AS b,
+         count(*) FILTER (WHERE rec < 0) AS c, count(*) FILTER (WHERE pim < pia AND pia > 0) AS d,
+         count(*) FILTER (WHERE rec > 2 * pim AND pim > 0) AS e
+  FROM m
+)
+SELECT 'accuracy' AS dimension, rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage, severity
+FROM c, (VALUES ('pia_negative', 'ALTA'), ('pim_negative', 'ALTA'), ('recaudado_negative', 'ALTA'),
+                ('pim_below_pia', 'MEDIA'), ('recaudado_over_2x_pim', 'MEDIA')) AS r(rule, severity),
+     LATERAL (SELECT CASE rule WHEN 'pia_negative' THEN a WHEN 'pim_negative' THEN b
+                               WHEN 'recaudado_negative' THEN c WHEN 'pim_below_pia' THEN d ELSE e END AS affected)
+"""
+
+UNIQUENESS_FINDINGS_SQL = """
+WITH m AS (SELECT * EXCLUDE (ARCHIVO_ORIGEN, LINEA) FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
+t AS (SELECT count(*) AS total FROM m),
+e AS (SELECT COLUMNS(*), count(*) AS c FROM m GROUP BY ALL),
+k AS (SELECT count(*) AS c FROM m GROUP BY ANO_DOC, MES_DOC, SEC_EJEC, RUBRO, FUENTE_FINANCIAMIENTO,
+      GENERICA, SUBGENERICA),
+s AS (
+  SELECT 'exact' AS rule, coalesce(sum(c) FILTER (WHERE c > 1), 0) AS member_rows,
+         coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) AS surplus_rows FROM e
+  UNION ALL
+  SELECT 'business_key', coalesce(sum(c) FILTER (WHERE c > 1), 0), coalesce(sum(c - 1) FILTER (WHERE c > 1), 0)
+  FROM k
+)
+SELECT rule, CAST(member_rows AS BIGINT) AS member_rows, CAST(surplus_rows AS BIGINT) AS surplus_rows,
+       CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE member_rows * 100.0 / total END AS percentage
+FROM s, t
+"""

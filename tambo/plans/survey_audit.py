@@ -137,3 +137,30 @@ def survey_uniqueness_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     """Survey scorecard: every rule summed per dimension with bands."""
     return reports.dimension_report(all_findings(survey(spark, base_dir)))
+
+
+# ---- reference SQL (DuckDB) for tests --------------------------------------------------------
+
+SURVEY_RULE_FINDINGS_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE ANO_APLICACION IS NULL OR ANO_APLICACION <> 2022) AS year_not_2022,
+    count(*) FILTER (WHERE MES_ESTADISTICA IS NULL OR MES_ESTADISTICA NOT BETWEEN 1 AND 12) AS month_range,
+    count(*) FILTER (WHERE RESPUESTA_DECIMAL < 0) AS decimal_negative,
+    count(*) FILTER (WHERE RESPUESTA_ENTERO < 0) AS entero_negative,
+    count(*) FILTER (WHERE SEC_EJEC <= 0 OR FORMULARIO_ID <= 0 OR PREGUNTA_ID <= 0 OR RESPUESTA_ID <= 0)
+      AS id_not_positive,
+    count(*) FILTER (WHERE ANO_ESTADISTICA NOT BETWEEN 2000 AND 2030) AS stat_year_range,
+    count(*) FILTER (WHERE PERIODO <= 0) AS periodo_not_positive,
+    count(*) FILTER (WHERE abs(RESPUESTA_DECIMAL) > 1000000 OR abs(RESPUESTA_ENTERO) > 1000000) AS answer_huge
+  FROM tax_survey
+), u AS (
+  UNPIVOT c ON year_not_2022, month_range, decimal_negative, entero_negative, id_not_positive,
+               stat_year_range, periodo_not_positive, answer_huge INTO NAME rule VALUE affected
+)
+SELECT CASE WHEN rule IN ('year_not_2022', 'month_range', 'decimal_negative', 'entero_negative') THEN 'accuracy'
+            WHEN rule = 'id_not_positive' THEN 'integrity' ELSE 'reasonableness' END AS dimension,
+       rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage
+FROM u
+"""
