@@ -81,7 +81,7 @@ def impute_group_median(df: DataFrame, col: str, by: Sequence[str], fallback: fl
     filled = F.coalesce(F.col(col), F.col("_med"), F.lit(fallback))
     if flag:
         out = out.withColumn(flag, F.col(col).isNull())
-    return out.withColumn(col, filled).drop("_med")
+    return out.withColumn(col, filled).select(*df.columns, *([flag] if flag and flag not in df.columns else []))
 
 
 def fill_constant(df: DataFrame, values: dict) -> DataFrame:
@@ -132,7 +132,8 @@ def repair_negatives(df: DataFrame, col: str, by: Sequence[str] = (), strategy:
         repl = F.lit(0.0) if strategy == "zero" else F.lit(None).cast("double")
     if flag:
         out = out.withColumn(flag, F.coalesce(neg, F.lit(False)))
-    return out.withColumn(col, F.when(neg, repl).otherwise(F.col(col))).drop("_med")
+    out = out.withColumn(col, F.when(neg, repl).otherwise(F.col(col)))
+    return out.select(*df.columns, *([flag] if flag and flag not in df.columns else []))
 
 
 def repair_floor(df: DataFrame, col: str, floor: str, flag: str | None = None) -> DataFrame:
@@ -234,7 +235,7 @@ def outliers_zscore(df: DataFrame, col: str, by: Sequence[str], threshold: float
     out = df.join(stats, by, "left")
     z = F.when((F.col("_sd").isNotNull()) & (F.col("_sd") != 0), (F.col(col) - F.col("_mean")) / F.col("_sd"))
     return out.withColumn("z", z).withColumn("is_outlier", F.coalesce(F.abs(F.col("z")) > threshold, F.lit(False))
-                                             ).drop("_mean", "_sd")
+                                             ).select(*df.columns, "z", "is_outlier")
 
 
 __all__ = ["col_of"]

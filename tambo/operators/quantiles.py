@@ -291,7 +291,7 @@ def global_quantiles(df: DataFrame, spec: dict[str, Sequence[float]], accuracy:
                 inside = c if inside is None else inside | c
             aggs.append(F.collect_list(F.when(inside, v)).alias(f"_in{i}"))
         second = df.agg(*aggs).first()
-        for i, br in brackets.items():
+        for i, br in list(brackets.items()):
             vals = sorted(second[f"_in{i}"])
             n, plan = result[cols[i]]
             ok = True
