@@ -84,3 +84,9 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str
     if schema:
         r = r.schema(schema)
     return r.csv(path)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of a table reused by several branches: a reliable checkpoint in the shared folder."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
