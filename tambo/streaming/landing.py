@@ -8,6 +8,7 @@ committed batch ended: no file is read twice and none is skipped.
 from __future__ import annotations
 
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +22,19 @@ LEDGER_KEY = ["ARCHIVO_ORIGEN", "LINEA"]
 
 
 def _stream_of(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """A table read as a stream: new files under its path become new micro-batches."""
+    """A table read as a stream: new files under its path become new micro-batches.
+
+    A table stored as a folder is streamed as is; a table stored as a single local
+    file is streamed from its folder, filtered to that file name.
+    """
     path = table_path(base_dir, name)
     schema = spark.read.parquet(path).schema
-    folder, file_name = path.rsplit("/", 1)
-    return (spark.readStream.schema(schema).option("pathGlobFilter", file_name)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    local = path.removeprefix("file:")
+    if os.path.isfile(local):
+        folder, file_name = local.rsplit("/", 1)
+        return reader.option("pathGlobFilter", file_name).parquet(folder)
+    return reader.parquet(path)
 
 
 def _state_dir(spark: SparkSession, job: str, base_dir: str) -> str:
