@@ -39,15 +39,24 @@ def full_match(c: str | Column, pattern: str) -> Column:
     return col_of(c).rlike(f"^(?:{pattern})\\z")
 
 
+# Unicode white space: tab to carriage return, space, next line, no-break space, and the
+# Unicode space separators, line and paragraph separators.
+WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def trim_ws(c: str | Column) -> Column:
-    """Strip leading and trailing white space of any kind (tabs and Unicode spaces too)."""
-    return F.regexp_replace(col_of(c), r"(?U)^\s+|\s+$", "")
+    """Strip leading and trailing white space of any kind (tabs and Unicode spaces too).
+
+    A character-set trim, not a regular expression, so it stays cheap in generated code.
+    """
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_blank(c: str | Column) -> Column:
     """NULL, empty or white space only. Never NULL itself."""
     c = col_of(c)
-    return c.isNull() | c.rlike(r"(?U)^\s*\z")
+    return c.isNull() | (trim_ws(c) == "")
 
 
 def blank_to_null(c: str | Column, tokens: Sequence[str] = ()) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tambo.functions.columns import col_of, compose_key, full_match, normalize_code
 from tambo.operators.profile import mode_per_group
-from tambo.operators.quantiles import exact_quantiles, global_quantiles
+from tambo.operators.quantiles import exact_quantiles, global_quantiles, group_medians
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -75,13 +75,19 @@ def impute_group_median(df: DataFrame, col: str, by: Sequence[str], fallback: fl
 
     Rows with a NULL group key belong to no group and take the fallback.
     """
+    return impute_group_medians(df, [col], by, fallback, {col: flag} if flag else None)
+
+
+def impute_group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str], fallback: float = 0.0,
+                         flags: dict[str, str] | None = None) -> DataFrame:
+    """`impute_group_median` for several columns sharing a grouping: one statistics pass, one join."""
     by = list(by)
-    med = exact_quantiles(df.dropna(subset=by), col, [0.5], by, names=["_med"]).drop("n")
-    out = df.join(med, by, "left")
-    filled = F.coalesce(F.col(col), F.col("_med"), F.lit(fallback))
-    if flag:
-        out = out.withColumn(flag, F.col(col).isNull())
-    return out.withColumn(col, filled).select(*df.columns, *([flag] if flag and flag not in df.columns else []))
+    flags = flags or {}
+    meds = group_medians(df.dropna(subset=by), cols, by)
+    out = df.join(meds, by, "left")
+    out = out.withColumns({f: F.col(c).isNull() for c, f in flags.items()})
+    out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(fallback)) for c in cols})
+    return out.select(*df.columns, *[f for f in flags.values() if f not in df.columns])
 
 
 def fill_constant(df: DataFrame, values: dict) -> DataFrame:
@@ -110,6 +116,24 @@ def impute_mode(df: DataFrame, cols: Sequence[str], flag: str | None = None) ->
         *[f"_mode_{c}" for c in cols])
 
 
+def repair_negatives_cols(df: DataFrame, cols: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Negatives of several columns -> each column's group median of its non-negative values, else 0.
+
+    All medians come from one statistics pass. Rows with a NULL group key take 0.
+    """
+    by = list(by)
+    if not by:
+        qs = global_quantiles(df.select(*[F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in cols]),
+                              {c: [0.5] for c in cols})
+        pass_df = df.withColumns({f"_med_{c}": F.lit(qs[c][1][0]).cast("double") for c in cols})
+    else:
+        meds = group_medians(df.dropna(subset=by), cols, by, where={c: F.col(c) >= 0 for c in cols})
+        pass_df = df.join(meds, by, "left")
+    out = pass_df.withColumns({c: F.when(F.col(c) < 0, F.coalesce(F.col(f"_med_{c}"), F.lit(0.0))).otherwise(F.col(c))
+                               for c in cols})
+    return out.select(*df.columns)
+
+
 def repair_negatives(df: DataFrame, col: str, by: Sequence[str] = (), strategy: str = "median",
                      flag: str | None = None) -> DataFrame:
     """Negative -> median of the group's non-negative values (else 0), or 0 / NULL by strategy.

@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -333,3 +333,29 @@ def _global_quantiles(vals: DataFrame, probs, names, buckets: int, accuracy: int
     n, qs = global_quantiles(vals, {"_v": list(probs)})["_v"]
     schema = "n long, " + ", ".join(f"`{nm}` double" for nm in names)
     return vals.sparkSession.createDataFrame([(n, *qs)], schema)
+
+
+def group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str],
+                  where: dict[str, Column] | None = None) -> DataFrame:
+    """Exact median of several columns per group, in one pass when every group is small.
+
+    `where` optionally restricts the values of a column (e.g. non-negative ones).
+    Returns the group columns and `_med_<col>` per column; groups are those with a value.
+    """
+    by = list(by)
+    where = where or {}
+    vals = {c: (F.when(where[c], F.col(c)) if c in where else F.col(c)).cast("double") for c in cols}
+    keyed = df.select(*by, *[v.alias(c) for c, v in vals.items()])
+    present = None
+    for c in cols:
+        cond = F.col(c).isNotNull()
+        present = cond if present is None else present | cond
+    keyed = keyed.where(present)
+    largest = keyed.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    if largest <= GROUP_LIMIT:
+        return keyed.groupBy(*by).agg(*[F.percentile(c, 0.5).alias(f"_med_{c}") for c in cols])
+    out = None
+    for c in cols:
+        m = exact_quantiles(keyed, c, [0.5], by, names=[f"_med_{c}"]).drop("n")
+        out = m if out is None else out.join(m, by, "full")
+    return out

@@ -87,6 +87,22 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a table reused by several branches: a reliable checkpoint in the shared folder."""
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage of a table reused by several branches: write it to the shared folder, read it back.
+
+    A Parquet stage is written and read with the vectorized columnar path, and a lost
+    executor costs only a re-read, never a replay of the steps before it.
+    """
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/stage/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table with fewer partitions than task slots one partition per slot.
+
+    Large inputs already have far more splits than slots and pass through untouched;
+    a small single-file table would otherwise run every later stage on one core.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
