@@ -120,6 +120,11 @@ def extract_pattern(c: str | Column, regex: str) -> Column:
     return F.regexp_substr(col_of(c), F.lit(regex))
 
 
+def first_four_digits(c: str | Column) -> Column:
+    """The first four consecutive digits anywhere in the text, as int (NULL when none)."""
+    return F.regexp_extract(col_of(c), r"(\d{4})", 1).try_cast("int")
+
+
 def first_year(c: str | Column) -> Column:
     """First run of exactly four digits, as int."""
     return F.regexp_extract(col_of(c), r"(?<!\d)(\d{4})(?!\d)", 1).try_cast("int")
@@ -213,3 +218,10 @@ def pct(part: str | Column, total: str | Column) -> Column:
     """part / total * 100, 0 when total is 0 or NULL."""
     p, t = col_of(part), col_of(total)
     return F.when(F.coalesce(t, F.lit(0)) == 0, F.lit(0.0)).otherwise(p.cast("double") / t * 100)
+
+
+def calendar_attributes(month: str | Column) -> dict[str, Column]:
+    """Spanish month name, its first three letters, and quarter, half-year and two-month labels."""
+    return {"nombre_mes": month_name(month), "nombre_corto_mes": F.substring(month_name(month), 1, 3),
+            "trimestre": period_label(month, "T", 3), "semestre": period_label(month, "S", 6),
+            "bimestre": period_label(month, "B", 2)}

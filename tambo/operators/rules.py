@@ -169,3 +169,34 @@ def code_name_conflicts(df: DataFrame, code: str, name: str) -> DataFrame:
 
 def numeric_amount(c: str) -> Column:
     return to_number(c)
+
+
+def check_dependency(df: DataFrame, key: str, dependent: str) -> DataFrame:
+    """Keys with more than one distinct dependent value (counts keys, not rows)."""
+    return code_name_conflicts(df, key, dependent)
+
+
+def check_percentile(df: DataFrame, col: str, p: float = 0.99) -> Column:
+    """Value strictly above the column's own exact p-quantile (the threshold is computed now)."""
+    from tambo.operators.quantiles import global_quantiles
+    q = global_quantiles(df, {col: [p]})[col][1][0]
+    return violation(F.col(col) > F.lit(q), False) if q is not None else F.lit(False)
+
+
+def check_date_window(ts: str | Column, from_year: str | Column, to_year: str | Column) -> Column:
+    """Timestamp outside 1 January of `from_year` to 31 December of `to_year` at 00:00; NULL passes."""
+    from tambo.functions.columns import date_from_parts
+    t = col_of(ts)
+    lo = date_from_parts(from_year, F.lit(1), 1).cast("timestamp_ntz")
+    hi = date_from_parts(to_year, F.lit(12), 31).cast("timestamp_ntz")
+    return violation((t < lo) | (t > hi), False)
+
+
+def check_date_order(earlier: str | Column, later: str | Column) -> Column:
+    """`later` is present and precedes `earlier`."""
+    return violation(col_of(later) < col_of(earlier), False)
+
+
+def verify_clean(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Re-count rule violations on a cleaned table (the same single aggregate as an audit)."""
+    return evaluate_rules(df, rules)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import (
-    NUMBER_PATTERN, first_year, full_match, is_blank, pct, to_int, to_number, trim_ws, ubigeo_from_parts,
+    NUMBER_PATTERN, first_four_digits, full_match, is_blank, pct, to_int, to_number, trim_ws, ubigeo_from_parts,
 )
 from tambo.operators import profile, reports
 from tambo.operators.quantiles import exact_quantiles
@@ -53,7 +53,7 @@ def consistency_row_rules() -> list[Rule]:
         Rule("level_name", "consistencia",
              violation(F.col("NIVEL_GOBIERNO_NOMBRE") != LEVEL_NAMES["M"], True), "MEDIA"),
         Rule("file_year", "consistencia",
-             violation(F.col("ANO_DOC") != first_year("ARCHIVO_ORIGEN"), True), "MEDIA"),
+             violation(F.col("ANO_DOC") != first_four_digits("ARCHIVO_ORIGEN"), True), "MEDIA"),
     ]
 
 

@@ -106,3 +106,28 @@ def spread(df: DataFrame) -> DataFrame:
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+
+
+def file_checksums(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Path, size and SHA-256 of every stored file under `path`, hashed on the executors.
+
+    `binaryFile` reads each file whole, so files above 2 GiB cannot be hashed this way.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(path)
+    return files.select(F.col("path"), F.col("length").alias("tamanio_bytes"),
+                        F.sha2(F.col("content"), 256).alias("checksum_sha256"))
+
+
+def consolidate_csv_files(spark: SparkSession, paths: list[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+    """Stack headed CSV files by column name (never by position), recording each row's file.
+
+    Files are read one header group at a time, because a multi-file CSV read maps
+    columns by position and would swap them when headers differ.
+    """
+    out = None
+    for p in paths:
+        df = read_delimited(spark, p, sep, encoding)
+        df = df.toDF(*[c.lstrip("\ufeff").strip() for c in df.columns]).withColumn(
+            "ARCHIVO_ORIGEN", F.col("_metadata.file_name"))
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
