@@ -11,6 +11,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tambo.functions import sql_text as S
 from tambo.functions.columns import full_match, normalize_code, pct, to_number, trim_ws
 from tambo.operators import profile, reports
 from tambo.operators.rules import (
@@ -219,3 +220,37 @@ def audit_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 def registry_distinct_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per dimension: distinct failing rows, passing rows, both shares and a severity band."""
     return distinct_report(registry(spark, base_dir))
+
+
+# ---- reference SQL (DuckDB) for tests --------------------------------------------------------
+
+KEY_CONSISTENCY_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE {S.code('ubigeo', 6)} IS DISTINCT FROM
+      ({S.code('ccdd', 2)} || {S.code('ccpp', 2)} || {S.code('ccdi', 2)})
+      OR ubigeo IS NULL OR ccdd IS NULL OR ccpp IS NULL OR ccdi IS NULL) AS ubigeo_parts,
+    count(*) FILTER (WHERE tipomuni IS NULL
+      OR tipomuni <> (CASE WHEN {S.number('ccdi')} = 1 THEN 1 ELSE 2 END)) AS tipomuni_expected,
+    count(*) FILTER (WHERE idmunici IS NULL OR ubigeo IS NULL
+      OR {S.code('idmunici', 6)} <> {S.code('ubigeo', 6)}) AS idmunici_twin
+  FROM muni_registry
+), u AS (UNPIVOT c ON ubigeo_parts, tipomuni_expected, idmunici_twin INTO NAME rule VALUE affected)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage FROM u
+"""
+
+VALIDITY_FINDINGS_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS total,
+    {", ".join(f"count(*) FILTER (WHERE {c} IS NULL OR NOT regexp_full_match({S.trimmed(c)}, '[A-ZÁÉÍÓÚÜÑ0-9 .º°()/-]+')) AS name_{c}" for c in NAME_COLUMNS)},
+    count(*) FILTER (WHERE tipomuni IS NULL OR tipomuni NOT IN (1, 2)) AS tipomuni_domain,
+    count(*) FILTER (WHERE ubigeo IS NULL OR NOT regexp_full_match(ubigeo, '\\d{{6}}')) AS ubigeo_format,
+    count(*) FILTER (WHERE ccdd IS NULL OR ccpp IS NULL OR ccdi IS NULL OR NOT regexp_full_match(ccdd, '\\d\\d')
+      OR NOT regexp_full_match(ccpp, '\\d\\d') OR NOT regexp_full_match(ccdi, '\\d\\d')) AS code_width
+  FROM muni_registry
+), u AS (UNPIVOT c ON name_departamento, name_provincia, name_distrito, tipomuni_domain, ubigeo_format, code_width
+         INTO NAME rule VALUE affected)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage FROM u
+"""

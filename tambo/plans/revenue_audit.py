@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tambo.functions.columns import (
     NUMBER_PATTERN, first_four_digits, full_match, is_blank, pct, to_int, to_number, trim_ws, ubigeo_from_parts,
 )
+from tambo.functions import sql_text as S
 from tambo.operators import profile, reports
 from tambo.operators.quantiles import exact_quantiles
 from tambo.operators.rules import (
@@ -311,3 +312,90 @@ SELECT rule, CAST(member_rows AS BIGINT) AS member_rows, CAST(surplus_rows AS BI
        CASE WHEN total = 0 THEN 0.0 ELSE member_rows * 100.0 / total END AS percentage
 FROM s, t
 """
+
+INTEGRITY_FINDINGS_SQL = f"""
+WITH m AS (SELECT * FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
+c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE {S.UBIGEO} IS NULL OR length({S.UBIGEO}) <> 6) AS ubigeo_length,
+    count(*) FILTER (WHERE {S.number('DEPARTAMENTO_EJECUTORA')} IS NULL
+                        OR {S.number('DEPARTAMENTO_EJECUTORA')} NOT BETWEEN 1 AND 25) AS department_range,
+    count(*) FILTER (WHERE ANO_DOC IS NULL OR ANO_DOC NOT BETWEEN 2012 AND 2026) AS year_range,
+    count(*) FILTER (WHERE MES_DOC IS NULL OR MES_DOC NOT BETWEEN 1 AND 12) AS month_range,
+    count(*) FILTER (WHERE SEC_EJEC IS NULL OR {S.trimmed('SEC_EJEC')} = '') AS sec_ejec_missing
+  FROM m
+), u AS (UNPIVOT c ON ubigeo_length, department_range, year_range, month_range, sec_ejec_missing
+         INTO NAME rule VALUE affected)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage FROM u
+"""
+
+VALIDITY_FINDINGS_SQL = f"""
+WITH a AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE NIVEL_GOBIERNO IS NULL OR NIVEL_GOBIERNO NOT IN ('E', 'R', 'M')) AS level_domain,
+    count(*) FILTER (WHERE NIVEL_GOBIERNO_NOMBRE IS NULL OR NIVEL_GOBIERNO_NOMBRE NOT IN
+      ('GOBIERNO NACIONAL', 'GOBIERNOS REGIONALES', 'GOBIERNOS LOCALES')) AS level_name_domain
+  FROM revenue_ledger
+), m AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE RUBRO IS NULL OR NOT regexp_full_match(RUBRO, '\\d{{1,2}}')) AS rubro_format,
+    count(*) FILTER (WHERE FUENTE_FINANCIAMIENTO IS NULL
+      OR NOT regexp_full_match({S.trimmed('FUENTE_FINANCIAMIENTO')}, '[+-]?\\d+')
+      OR TRY_CAST({S.trimmed('FUENTE_FINANCIAMIENTO')} AS BIGINT) NOT BETWEEN 1 AND 5) AS fuente_domain,
+    count(*) FILTER (WHERE (MONTO_PIA IS NOT NULL AND {S.trimmed('MONTO_PIA')} <> '' AND {S.number('MONTO_PIA')} IS NULL)
+      OR (MONTO_PIM IS NOT NULL AND {S.trimmed('MONTO_PIM')} <> '' AND {S.number('MONTO_PIM')} IS NULL)
+      OR (MONTO_RECAUDADO IS NOT NULL AND {S.trimmed('MONTO_RECAUDADO')} <> ''
+          AND {S.number('MONTO_RECAUDADO')} IS NULL)) AS amount_text
+  FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'
+)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage, scored FROM (
+  SELECT 'level_domain' AS rule, level_domain AS affected, total, true AS scored FROM a
+  UNION ALL SELECT 'level_name_domain', level_name_domain, total, false FROM a
+  UNION ALL SELECT 'rubro_format', rubro_format, total, true FROM m
+  UNION ALL SELECT 'fuente_domain', fuente_domain, total, true FROM m
+  UNION ALL SELECT 'amount_text', amount_text, total, true FROM m)
+"""
+
+CONSISTENCY_FINDINGS_SQL = f"""
+WITH m AS (SELECT * FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
+t AS (SELECT count(*) AS total FROM m),
+r AS (
+  SELECT 'level_name' AS rule,
+         count(*) FILTER (WHERE NIVEL_GOBIERNO_NOMBRE IS NULL OR NIVEL_GOBIERNO_NOMBRE <> 'GOBIERNOS LOCALES') AS affected,
+         'rows' AS unit FROM m
+  UNION ALL
+  SELECT 'file_year', count(*) FILTER (WHERE ANO_DOC IS NULL OR regexp_extract(ARCHIVO_ORIGEN, '\\d{{4}}') = ''
+         OR ANO_DOC <> TRY_CAST(regexp_extract(ARCHIVO_ORIGEN, '\\d{{4}}') AS INTEGER)), 'rows' FROM m
+  UNION ALL
+  SELECT 'fuente_names', (SELECT count(*) FROM (SELECT FUENTE_FINANCIAMIENTO FROM m
+         WHERE FUENTE_FINANCIAMIENTO IS NOT NULL GROUP BY 1 HAVING count(DISTINCT FUENTE_FINANCIAMIENTO_NOMBRE) > 1)),
+         'keys'
+  UNION ALL
+  SELECT 'rubro_names', (SELECT count(*) FROM (SELECT RUBRO FROM m
+         WHERE RUBRO IS NOT NULL GROUP BY 1 HAVING count(DISTINCT RUBRO_NOMBRE) > 1)), 'keys'
+)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage, unit FROM r, t
+"""
+
+REASONABLENESS_FINDINGS_SQL = f"""
+WITH m AS (
+  SELECT {S.number('MONTO_PIA')} AS pia, {S.number('MONTO_PIM')} AS pim, {S.number('MONTO_RECAUDADO')} AS rec
+  FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'
+), q AS (SELECT quantile_cont(pim, 0.99) AS p_pim, quantile_cont(rec, 0.99) AS p_rec FROM m),
+c AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE pia = 0) AS pia_zero,
+    count(*) FILTER (WHERE pim > p_pim) AS pim_above_p99, count(*) FILTER (WHERE rec > p_rec) AS recaudado_above_p99,
+    count(*) FILTER (WHERE pim > 0 AND (rec / pim * 100 < 0 OR rec / pim * 100 > 150)) AS rate_range,
+    any_value(p_pim) AS p_pim, any_value(p_rec) AS p_rec
+  FROM m, q
+)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage, threshold FROM (
+  SELECT 'pia_zero' AS rule, pia_zero AS affected, total, CAST(NULL AS DOUBLE) AS threshold FROM c
+  UNION ALL SELECT 'pim_above_p99', pim_above_p99, total, p_pim FROM c
+  UNION ALL SELECT 'recaudado_above_p99', recaudado_above_p99, total, p_rec FROM c
+  UNION ALL SELECT 'rate_range', rate_range, total, NULL FROM c)
+"""

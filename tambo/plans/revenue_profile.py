@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import full_match, normalize_code, pct, to_money, to_number, trim_ws
+from tambo.functions import sql_text as S
 from tambo.operators import profile
 from tambo.operators.quantiles import approx_quantiles
 from tambo.operators.rules import code_name_conflicts
@@ -179,3 +180,36 @@ WHERE code NOT IN ('01','02','03','04','05','06','07','08','09','10','11','12','
                    '19','20','21','22','23','24','25')
 GROUP BY code
 """
+
+AMOUNT_STATS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS amount, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean, stddev_samp(v) AS stddev, min(v) AS min,
+       quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM (SELECT {S.number(a)} AS v FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M')""" for a in AMOUNTS)
+
+RUBRO_COUNTS_SQL = """
+WITH c AS (SELECT RUBRO, count(*) AS n FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M' AND RUBRO IS NOT NULL GROUP BY 1)
+SELECT RUBRO, CAST(n AS BIGINT) AS count, n * 100.0 / sum(n) OVER () AS share,
+       regexp_full_match(RUBRO, '\\d{1,2}') AS valid FROM c
+"""
+
+CODE_NAME_CONFLICTS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{code}' AS code_column, {code} AS code, CAST(count(DISTINCT {name}) AS INTEGER) AS n_names,
+       list_sort(list(DISTINCT {name}) FILTER (WHERE {name} IS NOT NULL)) AS names, CAST(count(*) AS BIGINT) AS n_rows
+FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M' AND {code} IS NOT NULL
+GROUP BY {code} HAVING count(DISTINCT {name}) >= 2""" for code, name in CLASSIFIER_PAIRS)
+
+DEPARTMENT_YEAR_FIGURES_SQL = f"""
+WITH m AS (
+  SELECT CASE WHEN MES_DOC BETWEEN 1 AND 12 AND ANO_DOC IS NOT NULL THEN ANO_DOC ELSE 0 END AS anio,
+         coalesce({S.code('DEPARTAMENTO_EJECUTORA', 2)}, '00') AS departamento,
+         CAST(round_even(coalesce({S.number('MONTO_PIA')}, 0), 2) AS DECIMAL(38,2)) AS pia,
+         CAST(round_even(coalesce({S.number('MONTO_PIM')}, 0), 2) AS DECIMAL(38,2)) AS pim,
+         CAST(round_even(coalesce({S.number('MONTO_RECAUDADO')}, 0), 2) AS DECIMAL(38,2)) AS rec
+  FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'
+)
+SELECT CAST(anio AS INTEGER) AS anio, departamento, CAST(count(*) AS BIGINT) AS rows,
+       CAST(sum(pia) AS DECIMAL(38,2)) AS pia, CAST(sum(pim) AS DECIMAL(38,2)) AS pim,
+       CAST(sum(rec) AS DECIMAL(38,2)) AS recaudado,
+       CASE WHEN sum(pim) > 0 THEN CAST(sum(rec) AS DOUBLE) / CAST(sum(pim) AS DOUBLE) * 100 END AS tasa
+FROM m GROUP BY 1, 2
+"""

@@ -164,3 +164,52 @@ SELECT CASE WHEN rule IN ('year_not_2022', 'month_range', 'decimal_negative', 'e
        CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage
 FROM u
 """
+
+_DAY_FIRST_SQL = ("try_strptime({c}, ['%d/%m/%Y', '%d/%m/%Y %H:%M:%S'])")
+
+VALIDITY_FINDINGS_SQL = """
+WITH c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE CORREO IS NOT NULL AND regexp_replace(CORREO, '^\\s+|\\s+$', '', 'g') <> ''
+      AND NOT regexp_full_match(lower(CORREO), '[a-z0-9._%+-]+@[a-z0-9.-]+\\.[a-z]{2,}')) AS email_format,
+    count(*) FILTER (WHERE IND_RESOL_ALCAL_ADJUNTO IS NULL OR IND_RESOL_ALCAL_ADJUNTO NOT IN ('A', 'P')) AS flag_domain,
+    count(*) FILTER (WHERE ESTADO_REGISTRO IS NULL OR ESTADO_REGISTRO <> 'A' OR ESTADO_REGISTRO_1 IS NULL
+      OR ESTADO_REGISTRO_1 <> 'A') AS record_state
+  FROM tax_survey
+), u AS (UNPIVOT c ON email_format, flag_domain, record_state INTO NAME rule VALUE affected)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage FROM u
+"""
+
+CONSISTENCY_FINDINGS_SQL = f"""
+WITH d AS (SELECT *, {_DAY_FIRST_SQL.format(c='FECHA_RESOL_ALCAL_ADJUNTO')} AS fr FROM tax_survey),
+c AS (
+  SELECT count(*) AS total,
+    count(*) FILTER (WHERE IND_RESOL_ALCAL_ADJUNTO = 'A' AND fr IS NULL) AS flag_without_date,
+    count(*) FILTER (WHERE fr IS NOT NULL AND (IND_RESOL_ALCAL_ADJUNTO IS NULL OR IND_RESOL_ALCAL_ADJUNTO <> 'A'))
+      AS date_without_flag,
+    count(*) FILTER (WHERE ANO_ESTADISTICA IS NULL OR ANO_ESTADISTICA_DESC IS NULL
+      OR ANO_ESTADISTICA <> ANO_ESTADISTICA_DESC) AS year_desc,
+    count(*) FILTER (WHERE IND_RESOL_ALCAL_ADJUNTO IS NULL OR IND_RESOL_ALCAL_ADJUNTO NOT IN ('A', 'P')) AS flag_domain
+  FROM d
+), u AS (UNPIVOT c ON flag_without_date, date_without_flag, year_desc, flag_domain INTO NAME rule VALUE affected)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage FROM u
+"""
+
+TIMELINESS_FINDINGS_SQL = f"""
+WITH d AS (
+  SELECT coalesce(try_strptime(USUARIO_CREACION_FECHA, '%Y-%m-%d %H:%M:%S'),
+                  {_DAY_FIRST_SQL.format(c='USUARIO_CREACION_FECHA')}) AS cr,
+         {_DAY_FIRST_SQL.format(c='RESPUESTA_FECHA')} AS ans, {_DAY_FIRST_SQL.format(c='FECHA_RESOL_ALCAL_ADJUNTO')} AS res
+  FROM tax_survey
+), c AS (
+  SELECT count(*) AS total, count(*) FILTER (WHERE cr IS NULL) AS creation_unparseable,
+    count(*) FILTER (WHERE ans < cr) AS answer_before_creation,
+    count(*) FILTER (WHERE res < cr) AS resolution_before_creation
+  FROM d
+), u AS (UNPIVOT c ON creation_unparseable, answer_before_creation, resolution_before_creation
+         INTO NAME rule VALUE affected)
+SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage FROM u
+"""
