@@ -136,20 +136,31 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def duplicate_groups(df: DataFrame, keys: Sequence[str], rule: str, dropna: bool = False) -> DataFrame:
     """Rows in repeated groups of `keys` (NULL equals NULL) and the surplus a dedup removes.
 
-    One row: rule, member_rows, surplus_rows, total. Partial aggregation collapses
-    hot groups before the shuffle.
+    One row: rule, member_rows, surplus_rows, total, percentage. Partial aggregation
+    collapses hot groups before the shuffle; the total is the sum of the group sizes,
+    so no second scan is needed (with `dropna`, rows with a NULL key are counted
+    in the total but form no group).
     """
     keyed = df.select(*[F.col(k) for k in keys])
+    has_null = None
     if dropna:
-        keyed = keyed.dropna(subset=list(keys))
-    groups = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_c"))
+        for k in keys:
+            c = F.col(k).isNull()
+            has_null = c if has_null is None else has_null | c
+        keyed = keyed.withColumns({k: F.when(~has_null, F.col(k)) for k in keys}).withColumn("_skip", has_null)
+    else:
+        keyed = keyed.withColumn("_skip", F.lit(False))
+    groups = keyed.groupBy(*keys, "_skip").agg(F.count(F.lit(1)).alias("_c"))
+    grouped = F.col("_c") > 1
+    if dropna:
+        grouped = grouped & ~F.col("_skip")
     found = groups.agg(
-        F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c"))), F.lit(0)).cast("long").alias("member_rows"),
-        F.coalesce(F.sum(F.when(F.col("_c") > 1, F.col("_c") - 1)), F.lit(0)).cast("long").alias("surplus_rows"),
+        F.coalesce(F.sum(F.when(grouped, F.col("_c"))), F.lit(0)).cast("long").alias("member_rows"),
+        F.coalesce(F.sum(F.when(grouped, F.col("_c") - 1)), F.lit(0)).cast("long").alias("surplus_rows"),
+        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("total"),
     )
-    total = df.agg(F.count(F.lit(1)).cast("long").alias("total"))
-    return found.crossJoin(total).select(F.lit(rule).alias("rule"), "member_rows", "surplus_rows", "total",
-                                         pct("member_rows", "total").alias("percentage"))
+    return found.select(F.lit(rule).alias("rule"), "member_rows", "surplus_rows", "total",
+                        pct("member_rows", "total").alias("percentage"))
 
 
 def code_name_conflicts(df: DataFrame, code: str, name: str) -> DataFrame:

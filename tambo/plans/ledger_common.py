@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import to_number, ubigeo_from_parts
-from tambo.sources.tables import LEDGER, read_table
+from tambo.sources.tables import LEDGER, read_table, with_stored_order
 
 AMOUNTS = ["MONTO_PIA", "MONTO_PIM", "MONTO_RECAUDADO"]
 LINEAGE = ["ARCHIVO_ORIGEN", "LINEA"]
@@ -16,8 +16,10 @@ LEVEL_NAMES = {"E": "GOBIERNO NACIONAL", "R": "GOBIERNOS REGIONALES", "M": "GOBI
 FIRST_YEAR, LAST_YEAR = 2012, 2026
 
 
-def ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, LEDGER)
+def ledger(spark: SparkSession, base_dir: str, stored_order: bool = False) -> DataFrame:
+    """The revenue ledger; with `stored_order`, `_file` and `_pos` (the row's place in storage) are kept."""
+    df = read_table(spark, base_dir, LEDGER)
+    return with_stored_order(df) if stored_order else df
 
 
 def municipal(df: DataFrame) -> DataFrame:
@@ -25,8 +27,8 @@ def municipal(df: DataFrame) -> DataFrame:
     return df.where(F.col("NIVEL_GOBIERNO") == "M")
 
 
-def municipal_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
-    return municipal(ledger(spark, base_dir))
+def municipal_ledger(spark: SparkSession, base_dir: str, stored_order: bool = False) -> DataFrame:
+    return municipal(ledger(spark, base_dir, stored_order))
 
 
 def typed_amounts(df: DataFrame) -> DataFrame:

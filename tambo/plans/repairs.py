@@ -22,7 +22,6 @@ from tambo.plans.ledger_common import (
 from tambo.plans.registry_audit import registry
 from tambo.plans.survey_audit import survey
 from tambo.sources.io import publish_table
-from tambo.sources.tables import with_stored_order
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +57,7 @@ def unreadable_amount_rows(df: DataFrame) -> DataFrame:
 
 def revenue_mark_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flag rows repeating another apart from lineage, and which copies a keep-first dedup removes."""
-    m = with_stored_order(municipal_ledger(spark, base_dir))
+    m = municipal_ledger(spark, base_dir, stored_order=True)
     keys = [c for c in m.columns if c not in LINEAGE + ["_file", "_pos"]]
     marked = clean.mark_duplicates(m, keys, LINEAGE, tie_break=["_file", "_pos"])
     return marked.select(*LINEAGE, "group_size", "is_member", "is_surplus")

@@ -15,7 +15,7 @@ from tambo.functions.columns import (
 )
 from tambo.functions import sql_text as S
 from tambo.operators import profile, reports
-from tambo.operators.quantiles import exact_quantiles
+from tambo.operators.quantiles import global_quantiles
 from tambo.operators.rules import (
     Rule, check_range, code_name_conflicts, duplicate_groups, evaluate_rules, violation,
 )
@@ -26,8 +26,9 @@ from tambo.plans.ledger_common import (
 # ---- rule catalogs ------------------------------------------------------------------------
 
 
-def accuracy_rules() -> list[Rule]:
-    pia, pim, rec = (F.col(a) for a in AMOUNTS)
+def accuracy_rules(amounts: list | None = None) -> list[Rule]:
+    """Accuracy rules on typed amount columns (or on the given amount expressions)."""
+    pia, pim, rec = amounts or [F.col(a) for a in AMOUNTS]
     return [
         Rule("pia_negative", "exactitud", violation(pia < 0), "ALTA"),
         Rule("pim_negative", "exactitud", violation(pim < 0), "ALTA"),
@@ -96,7 +97,7 @@ def integrity_findings(raw: DataFrame) -> DataFrame:
 def consistency_findings(raw: DataFrame) -> DataFrame:
     m = municipal(raw)
     rows = evaluate_rules(m, consistency_row_rules()).select("rule", "affected", "total", "unit")
-    total = m.agg(F.count(F.lit(1)).cast("long").alias("total"))
+    total = rows.select("total").limit(1)
     keyed = []
     for rule, code, name in [("fuente_names", "FUENTE_FINANCIAMIENTO", "FUENTE_FINANCIAMIENTO_NOMBRE"),
                              ("rubro_names", "RUBRO", "RUBRO_NOMBRE")]:
@@ -109,26 +110,35 @@ def consistency_findings(raw: DataFrame) -> DataFrame:
     return out.select("rule", "affected", "total", pct("affected", "total").alias("percentage"), "unit")
 
 
-def reasonableness_findings(raw: DataFrame) -> DataFrame:
-    df = typed_amounts(municipal(raw))
-    p99 = [exact_quantiles(df, a, [0.99], names=[f"_p99_{a}"]).drop("n") for a in ("MONTO_PIM", "MONTO_RECAUDADO")]
-    thresholds = p99[0].crossJoin(p99[1])
-    # One-row thresholds broadcast onto the rows (NULLs when there are no values).
-    with_t = df.crossJoin(F.broadcast(_one_row_or_nulls(thresholds)))
-    rate = F.when(F.col("MONTO_PIM") > 0, F.col("MONTO_RECAUDADO") / F.col("MONTO_PIM") * 100)
-    rules = [
-        Rule("pia_zero", "razonabilidad", violation(F.col("MONTO_PIA") == 0), "MEDIA"),
-        Rule("pim_above_p99", "razonabilidad", violation(F.col("MONTO_PIM") > F.col("_p99_MONTO_PIM")), "MEDIA"),
-        Rule("recaudado_above_p99", "razonabilidad",
-             violation(F.col("MONTO_RECAUDADO") > F.col("_p99_MONTO_RECAUDADO")), "MEDIA"),
+def reasonableness_rules(pim_p99: float | None, rec_p99: float | None, amounts: list | None = None) -> list[Rule]:
+    """Reasonableness rules; the two 99th-percentile thresholds are literals computed beforehand."""
+    pia, pim, rec = amounts or [F.col(a) for a in AMOUNTS]
+    rate = F.when(pim > 0, rec / pim * 100)
+
+    def above(v, t):
+        return violation(v > F.lit(t)) if t is not None else F.lit(False)
+
+    return [
+        Rule("pia_zero", "razonabilidad", violation(pia == 0), "MEDIA"),
+        Rule("pim_above_p99", "razonabilidad", above(pim, pim_p99), "MEDIA"),
+        Rule("recaudado_above_p99", "razonabilidad", above(rec, rec_p99), "MEDIA"),
         Rule("rate_range", "razonabilidad", violation((rate < 0) | (rate > 150)), "MEDIA"),
     ]
-    found = evaluate_rules(with_t, rules)
-    t = _one_row_or_nulls(thresholds)
-    return found.crossJoin(t).select(
-        "rule", "affected", "total", "percentage",
-        F.when(F.col("rule") == "pim_above_p99", F.col("_p99_MONTO_PIM"))
-         .when(F.col("rule") == "recaudado_above_p99", F.col("_p99_MONTO_RECAUDADO")).alias("threshold"))
+
+
+def p99_thresholds(typed: DataFrame) -> tuple[float | None, float | None]:
+    """Exact 99th percentiles of the modified budget and the collections, in one batched pass."""
+    qs = global_quantiles(typed, {"MONTO_PIM": [0.99], "MONTO_RECAUDADO": [0.99]})
+    return qs["MONTO_PIM"][1][0], qs["MONTO_RECAUDADO"][1][0]
+
+
+def reasonableness_findings(raw: DataFrame) -> DataFrame:
+    df = typed_amounts(municipal(raw))
+    pim_p99, rec_p99 = p99_thresholds(df)
+    found = evaluate_rules(df, reasonableness_rules(pim_p99, rec_p99))
+    threshold = (F.when(F.col("rule") == "pim_above_p99", F.lit(pim_p99))
+                 .when(F.col("rule") == "recaudado_above_p99", F.lit(rec_p99)).cast("double"))
+    return found.select("rule", "affected", "total", "percentage", threshold.alias("threshold"))
 
 
 def _one_row_or_nulls(one_row: DataFrame) -> DataFrame:
@@ -165,35 +175,35 @@ def null_profile(raw: DataFrame) -> DataFrame:
 
 
 def all_findings(raw: DataFrame) -> DataFrame:
-    """Every revenue rule as a finding row: dimension, rule, affected, total, unit, severity, scored."""
+    """Every revenue rule as a finding row: dimension, rule, affected, total, unit, severity, scored.
+
+    All row rules of the municipal rows share one aggregate (thresholds are
+    literals from one batched quantile pass); table-wide rules take another; the
+    grouped rules (duplicates, code/name conflicts, period coverage) one shuffle each.
+    """
     m = municipal(raw)
-    typed = typed_amounts(m)
-    parts = [
-        evaluate_rules(m, consistency_row_rules() + integrity_rules() + validity_scoped_rules()
-                       + [Rule(f"missing_{c}", "completitud", F.col(c).isNull(), "ALTA", unit="cells")
-                          for c in CRITICAL]),
-        evaluate_rules(typed, accuracy_rules()),
-        evaluate_rules(raw, validity_table_rules()),
-    ]
+    nums = [to_number(a) for a in AMOUNTS]
+    pim_p99, rec_p99 = p99_thresholds(typed_amounts(m))
+    row_rules = (consistency_row_rules() + integrity_rules() + validity_scoped_rules()
+                 + [Rule(f"missing_{c}", "completitud", F.col(c).isNull(), "ALTA", unit="cells") for c in CRITICAL]
+                 + accuracy_rules(nums) + reasonableness_rules(pim_p99, rec_p99, nums))
     std = ["dimension", "rule", "affected", "total", "severity", "unit", "scored"]
-    out = parts[0].select(*std)
-    for p in parts[1:]:
-        out = out.unionByName(p.select(*std))
-    cons = consistency_findings(raw).where(F.col("unit") == "keys").select(
-        F.lit("consistency").alias("dimension"), "rule", "affected", "total", F.lit("MEDIA").alias("severity"),
-        "unit", F.lit(True).alias("scored"))
-    reas = reasonableness_findings(raw).select(
-        F.lit("reasonableness").alias("dimension"), "rule", "affected", "total", F.lit("MEDIA").alias("severity"),
-        F.lit("rows").alias("unit"), F.lit(True).alias("scored"))
-    uniq = uniqueness_findings(raw).select(
-        F.lit("uniqueness").alias("dimension"), "rule", F.col("member_rows").alias("affected"), "total",
-        F.lit("MEDIA").alias("severity"), F.lit("rows").alias("unit"), F.lit(True).alias("scored"))
-    unscored_key = ["ANO_DOC", "SEC_EJEC", "RUBRO", "GENERICA", "ESPECIFICA_DET"]
-    uniq2 = duplicate_groups(m, unscored_key, "classifier_key").select(
-        F.lit("uniqueness").alias("dimension"), "rule", F.col("member_rows").alias("affected"), "total",
-        F.lit("BAJA").alias("severity"), F.lit("rows").alias("unit"), F.lit(False).alias("scored"))
+    rows = evaluate_rules(m, row_rules).select(*std)
+    out = rows.unionByName(evaluate_rules(raw, validity_table_rules()).select(*std))
+    total = rows.select("total").limit(1)
+    for rule, code, name in [("fuente_names", "FUENTE_FINANCIAMIENTO", "FUENTE_FINANCIAMIENTO_NOMBRE"),
+                             ("rubro_names", "RUBRO", "RUBRO_NOMBRE")]:
+        n = code_name_conflicts(m, code, name).agg(F.count(F.lit(1)).cast("long").alias("affected"))
+        out = out.unionByName(n.crossJoin(total).select(
+            F.lit("consistency").alias("dimension"), F.lit(rule).alias("rule"), "affected", "total",
+            F.lit("MEDIA").alias("severity"), F.lit("keys").alias("unit"), F.lit(True).alias("scored")))
+    no_lineage = [c for c in m.columns if c not in LINEAGE]
+    for keys, rule, scored in [(no_lineage, "exact", True), (BUSINESS_KEY, "business_key", True),
+                               (["ANO_DOC", "SEC_EJEC", "RUBRO", "GENERICA", "ESPECIFICA_DET"], "classifier_key", False)]:
+        out = out.unionByName(duplicate_groups(m, keys, rule).select(
+            F.lit("uniqueness").alias("dimension"), "rule", F.col("member_rows").alias("affected"), "total",
+            F.lit("MEDIA").alias("severity"), F.lit("rows").alias("unit"), F.lit(scored).alias("scored")))
     cov = period_coverage(raw)
-    total = m.agg(F.count(F.lit(1)).cast("long").alias("total"))
     timely = cov.agg(
         F.coalesce(F.sum(F.when(F.col("out_of_range"), F.col("n_rows"))), F.lit(0)).cast("long").alias("_oor"),
         F.count_if(F.col("absent")).cast("long").alias("_abs"),
@@ -211,7 +221,7 @@ def all_findings(raw: DataFrame) -> DataFrame:
                  F.lit("years").alias("unit"), F.lit(False).alias("scored")),
     ))).select(F.lit("timeliness").alias("dimension"), "rule", "affected", "total",
                F.lit("MEDIA").alias("severity"), "unit", "scored")
-    return out.unionByName(cons).unionByName(reas).unionByName(uniq).unionByName(uniq2).unionByName(tim)
+    return out.unionByName(tim)
 
 
 # ---- jobs ------------------------------------------------------------------------------------

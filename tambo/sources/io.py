@@ -98,14 +98,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, *keys: str) -> DataFrame:
     """Give a table with fewer partitions than task slots one partition per slot.
 
     Large inputs already have far more splits than slots and pass through untouched;
     a small single-file table would otherwise run every later stage on one core.
+    Hashing on `keys` (when given) keeps the split deterministic across task retries.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys) if keys else df.repartition(slots)
 
 
 def file_checksums(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
