@@ -13,21 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tambo.functions.columns import col_of, compose_key, full_match, normalize_code
+from tambo.functions.columns import compose_key, full_match, normalize_code
 from tambo.operators.profile import mode_per_group
 from tambo.operators.quantiles import exact_quantiles, global_quantiles, group_medians
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    r = right.select(*[F.col(k).alias(f"_rk_{i}") for i, k in enumerate(keys)],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for i, k in enumerate(keys):
-        c = left[k].eqNullSafe(r[f"_rk_{i}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how).drop(*[f"_rk_{i}" for i in range(len(keys))])
-
-
 # ---- duplicates ------------------------------------------------------------------------------
 
 
@@ -261,5 +251,3 @@ def outliers_zscore(df: DataFrame, col: str, by: Sequence[str], threshold: float
     return out.withColumn("z", z).withColumn("is_outlier", F.coalesce(F.abs(F.col("z")) > threshold, F.lit(False))
                                              ).select(*df.columns, "z", "is_outlier")
 
-
-__all__ = ["col_of"]

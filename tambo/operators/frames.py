@@ -8,8 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tambo.functions.columns import trim_ws
-
 
 def project(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
             rename: dict[str, str] | None = None) -> DataFrame:
@@ -110,7 +108,3 @@ def check_columns_present(df: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per required column: whether the frame has it."""
     have = set(df.columns)
     return df.sparkSession.createDataFrame([(c, c in have) for c in required], "column_name string, present boolean")
-
-
-def trimmed(c: str) -> Column:
-    return trim_ws(c)

@@ -31,14 +31,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _key_cond(left: DataFrame, right: DataFrame, keys: Sequence[str]):
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
              extra=None) -> DataFrame:
     """Null-safe equi-join on `keys`, keeping one copy of each key column."""

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tambo.functions.columns import col_of, full_match, is_blank, pct, to_number
+from tambo.functions.columns import col_of, full_match, is_blank, pct
 
 # The eight quality dimensions, in their reporting order.
 DIMENSIONS = [
@@ -178,10 +178,6 @@ def code_name_conflicts(df: DataFrame, code: str, name: str) -> DataFrame:
         F.col(code).alias("code"), F.col("n_names").cast("int").alias("n_names"), "names", "n_rows")
 
 
-def numeric_amount(c: str) -> Column:
-    return to_number(c)
-
-
 def check_dependency(df: DataFrame, key: str, dependent: str) -> DataFrame:
     """Keys with more than one distinct dependent value (counts keys, not rows)."""
     return code_name_conflicts(df, key, dependent)

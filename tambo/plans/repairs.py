@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import (
-    NUMBER_PATTERN, full_match, is_blank, normalize_code, normalize_text, parse_day_first,
+    NUMBER_PATTERN, full_match, is_blank, normalize_text, parse_day_first,
     parse_iso_then_day_first, trim_ws,
 )
 from tambo.operators import clean
@@ -213,5 +213,3 @@ def survey_impute_question_median(spark: SparkSession, base_dir: str) -> DataFra
     df = clean.fill_constant(df, {"RESPUESTA_TEXTO": "SIN RESPUESTA"})
     return df.select("RESPUESTA_ID", "PREGUNTA_ID", "RESPUESTA_DECIMAL", "RESPUESTA_ENTERO", "RESPUESTA_TEXTO")
 
-
-__all__ = ["normalize_code"]

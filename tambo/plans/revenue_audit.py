@@ -141,11 +141,6 @@ def reasonableness_findings(raw: DataFrame) -> DataFrame:
     return found.select("rule", "affected", "total", "percentage", threshold.alias("threshold"))
 
 
-def _one_row_or_nulls(one_row: DataFrame) -> DataFrame:
-    """Exactly one row: the given row, or NULLs when it is empty (global aggregates keep one row)."""
-    return one_row.agg(*[F.first(c).alias(c) for c in one_row.columns])
-
-
 def uniqueness_findings(raw: DataFrame) -> DataFrame:
     m = municipal(raw)
     no_lineage = [c for c in m.columns if c not in LINEAGE]

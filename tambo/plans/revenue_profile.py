@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambo.functions.columns import full_match, normalize_code, pct, to_money, to_number, trim_ws
+from tambo.functions.columns import full_match, normalize_code, to_money, to_number, trim_ws
 from tambo.functions import sql_text as S
 from tambo.operators import profile
 from tambo.operators.quantiles import approx_quantiles
 from tambo.operators.rules import code_name_conflicts
-from tambo.plans.ledger_common import AMOUNTS, FIRST_YEAR, LAST_YEAR, ledger, municipal, municipal_ledger, typed_amounts
+from tambo.plans.ledger_common import AMOUNTS, FIRST_YEAR, LAST_YEAR, ledger, municipal_ledger, typed_amounts
 from tambo.plans.revenue_audit import accuracy_rules
 
 VALID_DEPARTMENTS = [f"{i:02d}" for i in range(1, 26)]
@@ -144,13 +144,6 @@ def mart_revenue_by_department_year(spark: SparkSession, base_dir: str) -> DataF
     return department_year_figures(municipal_ledger(spark, base_dir))
 
 
-__all__ = [
-    "revenue_table_summary", "revenue_amount_stats", "revenue_rate_histogram", "revenue_box_stats",
-    "revenue_rubro_counts", "revenue_department_values_outside", "revenue_code_name_conflicts",
-    "revenue_sample_violations", "revenue_quantiles_approx", "revenue_distinct_entities_approx",
-    "top_entities_by_collected", "mart_revenue_by_department_year", "municipal", "pct",
-]
-
 
 # ---- reference SQL (DuckDB) for tests --------------------------------------------------------
 
