@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import UNKNOWN_LABEL
+from tambo.sources.io import materialize
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], attrs: Sequence[str]) -> DataFrame:
@@ -18,25 +19,24 @@ def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], attrs: Se
 
 
 def number_members(df: DataFrame, order: Sequence[str], id_col: str) -> DataFrame:
-    """Surrogate keys 1..n in `order`.
-
-    Dimension tables are one row per natural key, a few thousand rows, so a single
-    ordered window is cheap; facts use `sequential_ids` instead.
-    """
-    w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    return df.withColumn(id_col, F.row_number().over(w).cast("int"))
+    """Surrogate keys 1..n in `order` (NULLs first), numbered without a single-task window."""
+    return sequential_ids(df, [F.col(c).asc_nulls_first() for c in order], id_col).withColumn(
+        id_col, F.col(id_col).cast("int"))
 
 
-def sequential_ids(df: DataFrame, order: Sequence[str], id_col: str) -> DataFrame:
+def sequential_ids(df: DataFrame, order: Sequence, id_col: str) -> DataFrame:
     """Ids 1..n in `order` without funnelling the table through one task.
 
     The rows are range-partitioned and sorted; each partition's row count gives a
     running offset (one small row per partition), and a row's id is its partition
-    offset plus its position inside the partition.
+    offset plus its position inside the partition. Partition and position are
+    staged with the rows before they are counted, so both uses read the same
+    numbers whatever the runtime does to the shuffle's partitions.
     """
     sorted_df = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
     low_bits = (1 << 33) - 1
-    keyed = sorted_df.withColumn("_part", F.shiftright("_mid", 33)).withColumn("_pos", F.col("_mid").bitwiseAND(low_bits))
+    keyed = materialize(sorted_df.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
+        "_pos", F.col("_mid").bitwiseAND(low_bits)))
     counts = keyed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(w), F.lit(0))).select("_part", "_off")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tambo.plans import gold, mart, repairs, revenue_audit, revenue_profile
+from tambo.plans import gold, repairs, revenue_audit, revenue_profile
 
 
 def plan_text(df):
@@ -23,9 +23,15 @@ def test_scope_filter_and_pruning_reach_the_scan(spark, tiny):
     assert "ReadSchema: struct<NIVEL_GOBIERNO:string,MONTO_PIA:string,MONTO_PIM:string,MONTO_RECAUDADO:string>" in text
 
 
-def test_fact_ids_use_a_range_partitioned_sort(spark, tiny):
-    text = plan_text(mart.build_fact(spark, tiny))
-    assert "rangepartitioning" in text.lower()
+def test_sequential_ids_follow_the_sort_across_partitions(spark):
+    import random
+    from tambo.operators.mart import sequential_ids
+    keys = list(range(5000))
+    random.Random(3).shuffle(keys)
+    df = spark.createDataFrame([(k % 97, k) for k in keys], "a int, b int").repartition(13)
+    out = sequential_ids(df, ["a", "b"], "id").orderBy("id").collect()
+    assert [r.id for r in out] == list(range(1, 5001))
+    assert [(r.a, r.b) for r in out] == sorted((k % 97, k) for k in keys)
 
 
 def test_sample_violations_limit_each_rule_before_the_shuffle(spark, tiny):
