@@ -165,13 +165,12 @@ def validity(df: DataFrame) -> DataFrame:
     return evaluate_rules(df, validity_rules()).select("rule", "affected", "total", "percentage")
 
 
-def all_findings(df: DataFrame) -> DataFrame:
-    rules = row_rules(df)
-    return evaluate_rules(df, rules)
+def all_findings(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    return evaluate_rules(df, rules or row_rules(df))
 
 
-def distinct_report(df: DataFrame) -> DataFrame:
-    return reports.dimension_report_distinct(df, row_rules(df))
+def distinct_report(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
+    return reports.dimension_report_distinct(df, rules or row_rules(df))
 
 
 # ---- jobs ------------------------------------------------------------------------------------
@@ -210,8 +209,9 @@ def registry_validity_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def audit_registry(spark: SparkSession, base_dir: str) -> DataFrame:
     """Registry scorecard: summed rule counts per dimension beside distinct failing rows."""
     df = registry(spark, base_dir)
-    summed = reports.dimension_report(all_findings(df))
-    distinct = distinct_report(df).select(
+    rules = row_rules(df)
+    summed = reports.dimension_report(all_findings(df, rules))
+    distinct = distinct_report(df, rules).select(
         "dimension", F.col("failing_rows").alias("distinct_failing_rows"),
         F.col("failing_percentage").alias("distinct_percentage"), F.col("severity").alias("distinct_severity"))
     return summed.join(distinct, "dimension", "left")
