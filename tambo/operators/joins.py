@@ -29,7 +29,7 @@ def enrich(left: DataFrame, right: DataFrame, on: Sequence[str], validate: bool
            max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Many-to-one left join; raises when a right key repeats (the row count would change)."""
     if validate:
-        dup = right.groupBy(*on).count().where(F.col("count") > 1).limit(1).count()
+        dup = right.groupBy(*on).count().agg(F.count_if(F.col("count") > 1)).first()[0]
         if dup:
             raise ValueError(f"right side repeats its key {list(on)}")
     return join_small(left, right, list(on), "left", max_rows)

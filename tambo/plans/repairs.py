@@ -1,7 +1,7 @@
 """Single cleaning operations as jobs: typing, deduplication, imputation, repairs, outliers.
 
 Each job applies one operator of `tambo.operators.clean` to a landed table and
-returns row-grain results with the flags a reviewer needs.
+returns row-grain results with flags telling which rows were changed.
 """
 
 from __future__ import annotations

@@ -97,7 +97,7 @@ def integrity_findings(raw: DataFrame) -> DataFrame:
 def consistency_findings(raw: DataFrame) -> DataFrame:
     m = municipal(raw)
     rows = evaluate_rules(m, consistency_row_rules()).select("rule", "affected", "total", "unit")
-    total = rows.select("total").limit(1)
+    total = rows.agg(F.max("total").alias("total"))
     keyed = []
     for rule, code, name in [("fuente_names", "FUENTE_FINANCIAMIENTO", "FUENTE_FINANCIAMIENTO_NOMBRE"),
                              ("rubro_names", "RUBRO", "RUBRO_NOMBRE")]:
@@ -185,7 +185,7 @@ def all_findings(raw: DataFrame) -> DataFrame:
     std = ["dimension", "rule", "affected", "total", "severity", "unit", "scored"]
     rows = evaluate_rules(m, row_rules).select(*std)
     out = rows.unionByName(evaluate_rules(raw, validity_table_rules()).select(*std))
-    total = rows.select("total").limit(1)
+    total = rows.agg(F.max("total").alias("total"))
     for rule, code, name in [("fuente_names", "FUENTE_FINANCIAMIENTO", "FUENTE_FINANCIAMIENTO_NOMBRE"),
                              ("rubro_names", "RUBRO", "RUBRO_NOMBRE")]:
         n = code_name_conflicts(m, code, name).agg(F.count(F.lit(1)).cast("long").alias("affected"))

@@ -27,6 +27,7 @@ def test_compose_key_with_missing_fill(spark):
 
 
 def test_to_number_is_lenient(spark):
+    # Dirty amount texts made up for the test.
     df = one_col(spark, [" 239475.93 ", "S/D", "1.234,50", "nan", "", "-5", "1e3", "12 500", None])
     got = [r[0] for r in df.select(C.to_number("x")).collect()]
     assert got == [239475.93, None, None, None, None, -5.0, 1000.0, None, None]

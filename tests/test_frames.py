@@ -22,6 +22,7 @@ def test_date_window_bound_is_midnight(spark):
 
 
 def test_csv_files_stack_by_name_not_position(spark):
+    # Two made-up files whose headers list the same columns in another order, one with a byte-order mark.
     d = tempfile.mkdtemp(prefix="tambo-csv-")
     with open(os.path.join(d, "one.csv"), "w") as f:
         f.write("a,b\n1,2\n")
@@ -49,6 +50,7 @@ def test_values_outside_and_top_k(spark):
 
 
 def test_headers_and_presence(spark):
+    # A made-up header with a byte-order mark, padding and the wrongly decoded year name.
     df = spark.createDataFrame([(1, 2)], "`\ufeffAÃ‘O_DOC ` int, MES_DOC int")
     out = frames.normalize_headers(df, {"AÃ‘O_DOC": "ANO_DOC"}, required=["ANO_DOC"])
     assert out.columns == ["ANO_DOC", "MES_DOC"]

@@ -79,7 +79,7 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
     assert a == b
 
 
-def test_every_contract_column_set_on_odd_rows(spark, odd):
+def test_jobs_run_on_odd_rows(spark, odd):
     # The odd tables carry NULLs, repeated rows and repeated keys; the jobs must still run.
     for job in (revenue_profile.revenue_amount_stats, revenue_profile.revenue_box_stats,
                 repairs.revenue_impute_group_median, repairs.survey_impute_question_median,
