@@ -254,3 +254,29 @@ WITH c AS (
 SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
        {S.pct('affected', 'total')} AS percentage FROM u
 """
+
+SUM_PARTS_SQL = f"""
+WITH c AS (
+  SELECT count(*) AS total,
+    {", ".join(f"count(*) FILTER (WHERE abs(coalesce({p}_t, 0) - (coalesce({p}_m, 0) + coalesce({p}_h, 0))) > 0.01) AS {p}"
+               for p in ["pob", "emp", "reg", "ser", "cap", "vot", "seg", "aso"])},
+    count(*) FILTER (WHERE {" OR ".join(f"abs(coalesce({p}_t, 0) - (coalesce({p}_m, 0) + coalesce({p}_h, 0))) > 0.01"
+                                        for p in ["pob", "emp", "reg", "ser", "cap", "vot", "seg", "aso"])}) AS "ANY"
+  FROM muni_registry
+), u AS (UNPIVOT c ON pob, emp, reg, ser, cap, vot, seg, aso, "ANY" INTO NAME prefix VALUE affected)
+SELECT prefix, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
+       {S.pct('affected', 'total')} AS percentage FROM u
+"""
+
+UNIQUENESS_FINDINGS_SQL = f"""
+WITH w AS (SELECT COLUMNS(*), count(*) AS c FROM muni_registry GROUP BY ALL),
+k AS (SELECT {S.code('ubigeo', 6)} AS code, count(*) AS c FROM muni_registry WHERE ubigeo IS NOT NULL GROUP BY 1),
+t AS (SELECT count(*) AS total FROM muni_registry)
+SELECT rule, CAST(member_rows AS BIGINT) AS member_rows, CAST(surplus_rows AS BIGINT) AS surplus_rows,
+       CAST(total AS BIGINT) AS total, {S.pct('member_rows', 'total')} AS percentage FROM (
+  SELECT 'whole_row' AS rule, coalesce(sum(c) FILTER (WHERE c > 1), 0) AS member_rows,
+         coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) AS surplus_rows FROM w
+  UNION ALL
+  SELECT 'ubigeo', coalesce(sum(c) FILTER (WHERE c > 1), 0), coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) FROM k
+), t
+"""

@@ -404,3 +404,17 @@ SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS tota
   UNION ALL SELECT 'recaudado_above_p99', recaudado_above_p99, total, p_rec FROM c
   UNION ALL SELECT 'rate_range', rate_range, total, NULL FROM c)
 """
+
+PERIOD_COVERAGE_SQL = """
+WITH m AS (SELECT * FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M' AND ANO_DOC IS NOT NULL),
+o AS (SELECT ANO_DOC AS year, count(*) AS n_rows, count(DISTINCT MES_DOC) FILTER (WHERE MES_DOC BETWEEN 1 AND 12) AS n_months
+      FROM m GROUP BY 1),
+y AS (SELECT CAST(range AS INTEGER) AS year FROM range(2012, 2027) UNION SELECT year FROM o),
+c AS (SELECT y.year, coalesce(o.n_rows, 0) AS n_rows, coalesce(o.n_months, 0) AS n_months FROM y LEFT JOIN o USING (year)),
+a AS (SELECT avg(n_rows) AS mean_rows FROM c WHERE year BETWEEN 2012 AND 2026 AND n_rows > 0)
+SELECT CAST(year AS INTEGER) AS year, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_months AS INTEGER) AS n_months,
+       year NOT BETWEEN 2012 AND 2026 AS out_of_range, n_rows = 0 AS absent,
+       year BETWEEN 2012 AND 2026 AND n_rows > 0 AND n_months < 12 AS incomplete,
+       coalesce(year BETWEEN 2012 AND 2026 AND n_rows > 0 AND n_rows < mean_rows / 2, false) AS low_volume
+FROM c, a
+"""

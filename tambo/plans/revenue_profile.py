@@ -206,3 +206,25 @@ SELECT CAST(anio AS INTEGER) AS anio, departamento, CAST(count(*) AS BIGINT) AS
        CASE WHEN sum(pim) > 0 THEN CAST(sum(rec) AS DOUBLE) / CAST(sum(pim) AS DOUBLE) * 100 END AS tasa
 FROM m GROUP BY 1, 2
 """
+
+RATE_HISTOGRAM_SQL = f"""
+WITH m AS (
+  SELECT CASE WHEN {S.number('MONTO_PIM')} > 0 THEN {S.number('MONTO_RECAUDADO')} / {S.number('MONTO_PIM')} * 100 END AS r
+  FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'
+), b AS (SELECT least(CAST(floor(r / 5) AS INTEGER) + 1, 30) AS bin, count(*) AS n FROM m
+         WHERE r IS NOT NULL AND r BETWEEN 0 AND 150 GROUP BY 1)
+SELECT CAST(range AS INTEGER) AS bin, (range - 1) * 5.0 AS lower, range * 5.0 AS upper,
+       CAST(coalesce(n, 0) AS BIGINT) AS count
+FROM range(1, 31) LEFT JOIN b ON b.bin = range
+"""
+
+BOX_STATS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS amount, q1, med AS median, q3, q3 - q1 AS iqr,
+       min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS lower_whisker,
+       max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS upper_whisker,
+       CAST(count(*) FILTER (WHERE v < q1 - 1.5 * (q3 - q1)) AS BIGINT) AS outliers_low,
+       CAST(count(*) FILTER (WHERE v > q3 + 1.5 * (q3 - q1)) AS BIGINT) AS outliers_high
+FROM (SELECT {S.number(a)} AS v FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M') x,
+     (SELECT quantile_cont({S.number(a)}, 0.25) AS q1, quantile_cont({S.number(a)}, 0.5) AS med,
+             quantile_cont({S.number(a)}, 0.75) AS q3 FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M') q
+WHERE v IS NOT NULL GROUP BY q1, med, q3""" for a in AMOUNTS)

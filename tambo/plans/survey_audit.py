@@ -213,3 +213,12 @@ WITH d AS (
 SELECT rule, CAST(affected AS BIGINT) AS affected, CAST(total AS BIGINT) AS total,
        CASE WHEN total = 0 THEN 0.0 ELSE affected * 100.0 / total END AS percentage FROM u
 """
+
+UNIQUENESS_FINDINGS_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{rule}' AS rule, CAST(coalesce(sum(c) FILTER (WHERE c > 1), 0) AS BIGINT) AS member_rows,
+       CAST(coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) AS BIGINT) AS surplus_rows, CAST(sum(c) AS BIGINT) AS total,
+       CASE WHEN sum(c) = 0 THEN 0.0 ELSE coalesce(sum(c) FILTER (WHERE c > 1), 0) * 100.0 / sum(c) END AS percentage,
+       {scored} AS scored
+FROM (SELECT {keys}, count(*) AS c FROM tax_survey GROUP BY ALL)""" for rule, keys, scored in [
+    ("whole_row", "COLUMNS(*)", "true"), ("report_key", ", ".join(REPORT_KEY), "false"),
+    ("form_key", ", ".join(FORM_KEY), "false"), ("cleaning_key", ", ".join(CLEANING_KEY), "false")])
