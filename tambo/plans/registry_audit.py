@@ -280,3 +280,27 @@ SELECT rule, CAST(member_rows AS BIGINT) AS member_rows, CAST(surplus_rows AS BI
   SELECT 'ubigeo', coalesce(sum(c) FILTER (WHERE c > 1), 0), coalesce(sum(c - 1) FILTER (WHERE c > 1), 0) FROM k
 ), t
 """
+
+NULL_PROFILE_SQL = f"""
+WITH c AS (SELECT count(*) - count(COLUMNS(*)) FROM muni_registry),
+u AS (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE missing),
+t AS (SELECT count(*) AS total FROM muni_registry),
+r AS (SELECT *, row_number() OVER (ORDER BY missing DESC, column_name) AS rank FROM u)
+SELECT column_name, CAST(missing AS BIGINT) AS missing, CAST(total AS BIGINT) AS total,
+       {S.pct('missing', 'total')} AS percentage, CAST(rank AS INTEGER) AS rank, rank <= 20 AS top20,
+       CASE WHEN {S.pct('missing', 'total')} > 10
+                 OR (column_name IN ('idmunici', 'ubigeo', 'ccdd', 'ccpp', 'ccdi') AND missing > 0) THEN 'ALTA'
+            WHEN {S.pct('missing', 'total')} > 5 THEN 'MEDIA' ELSE 'BAJA' END AS severity
+FROM r, t
+"""
+
+NEGATIVE_PROFILE_SQL = f"""
+WITH c AS (SELECT sum(CASE WHEN COLUMNS(lambda c: c NOT IN ('tipomuni', 'anio', 'idmunici', 'ubigeo', 'ccdd', 'ccpp',
+                                                          'ccdi', 'departamento', 'provincia', 'distrito', 'obs_general'))
+                            < 0 THEN 1 ELSE 0 END) FROM muni_registry),
+u AS (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE negatives),
+t AS (SELECT count(*) AS total FROM muni_registry)
+SELECT column_name, CAST(negatives AS BIGINT) AS negatives, CAST(total AS BIGINT) AS total,
+       {S.pct('negatives', 'total')} AS percentage
+FROM u, t WHERE negatives > 0
+"""

@@ -213,3 +213,18 @@ def survey_impute_question_median(spark: SparkSession, base_dir: str) -> DataFra
     df = clean.fill_constant(df, {"RESPUESTA_TEXTO": "SIN RESPUESTA"})
     return df.select("RESPUESTA_ID", "PREGUNTA_ID", "RESPUESTA_DECIMAL", "RESPUESTA_ENTERO", "RESPUESTA_TEXTO")
 
+
+
+# ---- reference SQL (DuckDB) for tests --------------------------------------------------------
+
+DEDUP_BUSINESS_KEY_SQL = """
+WITH m AS (SELECT * FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
+f AS (SELECT ANO_DOC, MES_DOC, SEC_EJEC, RUBRO, FUENTE_FINANCIAMIENTO, GENERICA, SUBGENERICA,
+             min({'a': ARCHIVO_ORIGEN, 'l': LINEA}) AS f FROM m GROUP BY ALL)
+SELECT DISTINCT m.* FROM m JOIN f
+  ON m.ANO_DOC IS NOT DISTINCT FROM f.ANO_DOC AND m.MES_DOC IS NOT DISTINCT FROM f.MES_DOC
+ AND m.SEC_EJEC IS NOT DISTINCT FROM f.SEC_EJEC AND m.RUBRO IS NOT DISTINCT FROM f.RUBRO
+ AND m.FUENTE_FINANCIAMIENTO IS NOT DISTINCT FROM f.FUENTE_FINANCIAMIENTO
+ AND m.GENERICA IS NOT DISTINCT FROM f.GENERICA AND m.SUBGENERICA IS NOT DISTINCT FROM f.SUBGENERICA
+ AND m.ARCHIVO_ORIGEN = f.f.a AND m.LINEA = f.f.l
+"""

@@ -418,3 +418,16 @@ SELECT CAST(year AS INTEGER) AS year, CAST(n_rows AS BIGINT) AS n_rows, CAST(n_m
        coalesce(year BETWEEN 2012 AND 2026 AND n_rows > 0 AND n_rows < mean_rows / 2, false) AS low_volume
 FROM c, a
 """
+
+NULL_PROFILE_SQL = f"""
+WITH m AS (SELECT * FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
+c AS (SELECT count(*) - count(COLUMNS(*)) FROM m),
+u AS (UNPIVOT c ON COLUMNS(*) INTO NAME column_name VALUE missing),
+t AS (SELECT count(*) AS total FROM m)
+SELECT column_name, CAST(missing AS BIGINT) AS missing, CAST(total AS BIGINT) AS total,
+       {S.pct('missing', 'total')} AS percentage, column_name IN ({", ".join(f"'{c}'" for c in CRITICAL)}) AS critical,
+       CASE WHEN column_name IN ({", ".join(f"'{c}'" for c in CRITICAL)}) AND missing > 0 THEN 'CRÍTICO'
+            WHEN {S.pct('missing', 'total')} > 10 THEN 'CRÍTICO'
+            WHEN {S.pct('missing', 'total')} > 2 THEN 'MODERADO' ELSE 'ACEPTABLE' END AS severity
+FROM u, t
+"""
