@@ -15,6 +15,7 @@ from tambo.functions.columns import (
     NUMBER_PATTERN, full_match, is_blank, normalize_text, parse_day_first,
     parse_iso_then_day_first, trim_ws,
 )
+from tambo.functions import sql_text as S
 from tambo.operators import clean
 from tambo.plans.ledger_common import (
     AMOUNTS, BUSINESS_KEY, LINEAGE, ledger, municipal_ledger, typed_amounts,
@@ -228,3 +229,17 @@ SELECT DISTINCT m.* FROM m JOIN f
  AND m.GENERICA IS NOT DISTINCT FROM f.GENERICA AND m.SUBGENERICA IS NOT DISTINCT FROM f.SUBGENERICA
  AND m.ARCHIVO_ORIGEN = f.f.a AND m.LINEA = f.f.l
 """
+
+# String columns of the ledger other than the amounts and the file name.
+_TEXT_COLUMNS = ["NIVEL_GOBIERNO", "NIVEL_GOBIERNO_NOMBRE", "SECTOR", "PLIEGO", "SEC_EJEC", "EJECUTORA",
+                 "EJECUTORA_NOMBRE", "DEPARTAMENTO_EJECUTORA", "DEPARTAMENTO_EJECUTORA_NOMBRE", "PROVINCIA_EJECUTORA",
+                 "PROVINCIA_EJECUTORA_NOMBRE", "DISTRITO_EJECUTORA", "DISTRITO_EJECUTORA_NOMBRE",
+                 "FUENTE_FINANCIAMIENTO", "FUENTE_FINANCIAMIENTO_NOMBRE", "RUBRO", "RUBRO_NOMBRE", "TIPO_RECURSO",
+                 "GENERICA", "GENERICA_NOMBRE", "SUBGENERICA", "SUBGENERICA_NOMBRE", "SUBGENERICA_DET", "ESPECIFICA",
+                 "ESPECIFICA_DET"]
+
+TYPED_LEDGER_SQL = "SELECT * REPLACE (" + ", ".join(
+    [f"CASE WHEN {S.trimmed(c)} = '' THEN NULL ELSE {c} END AS {c}" for c in _TEXT_COLUMNS]
+    + [f"{S.number(a)} AS {a}" for a in AMOUNTS]) + "), CAST(" + " + ".join(
+    f"(CASE WHEN {a} IS NOT NULL AND {S.trimmed(a)} <> '' AND {S.number(a)} IS NULL THEN 1 ELSE 0 END)"
+    for a in AMOUNTS) + " AS INTEGER) AS bad_amounts FROM revenue_ledger"
