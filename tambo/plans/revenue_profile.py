@@ -228,3 +228,20 @@ FROM (SELECT {S.number(a)} AS v FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M')
      (SELECT quantile_cont({S.number(a)}, 0.25) AS q1, quantile_cont({S.number(a)}, 0.5) AS med,
              quantile_cont({S.number(a)}, 0.75) AS q3 FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M') q
 WHERE v IS NOT NULL GROUP BY q1, med, q3""" for a in AMOUNTS)
+
+SAMPLE_VIOLATIONS_SQL = f"""
+WITH m AS (
+  SELECT ARCHIVO_ORIGEN, LINEA, SEC_EJEC, MONTO_PIA, MONTO_PIM, MONTO_RECAUDADO, {S.number('MONTO_PIA')} AS pia,
+         {S.number('MONTO_PIM')} AS pim, {S.number('MONTO_RECAUDADO')} AS rec
+  FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'
+), r AS (
+  SELECT 'pia_negative' AS rule, * FROM m WHERE pia < 0
+  UNION ALL SELECT 'pim_negative', * FROM m WHERE pim < 0
+  UNION ALL SELECT 'recaudado_negative', * FROM m WHERE rec < 0
+  UNION ALL SELECT 'pim_below_pia', * FROM m WHERE pim < pia AND pia > 0
+  UNION ALL SELECT 'recaudado_over_2x_pim', * FROM m WHERE rec > 2 * pim AND pim > 0
+)
+SELECT rule, CAST(row_number() OVER (PARTITION BY rule ORDER BY ARCHIVO_ORIGEN, LINEA) AS INTEGER) AS position,
+       ARCHIVO_ORIGEN, LINEA, SEC_EJEC, MONTO_PIA, MONTO_PIM, MONTO_RECAUDADO
+FROM r QUALIFY position <= 5
+"""

@@ -210,3 +210,20 @@ def test_time_dimension(spark, tiny):
         exp.append((i, dt.date(a, m, 1), a, m, names[m - 1], names[m - 1][:3], f"T{(m - 1) // 3 + 1}",
                     f"S{(m - 1) // 6 + 1}", f"B{(m - 1) // 2 + 1}"))
     assert got == sorted(exp)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_table_summary_matches_pandas(spark, request, folder):
+    from tambo.plans import revenue_profile
+    base = request.getfixturevalue(folder)
+    df = pd.read_parquet(f"{base}/revenue_ledger.parquet")
+    got = {r.column_name: r for r in revenue_profile.revenue_table_summary(spark, base).collect()}
+    assert list(got) == list(df.columns)
+    for c in df.columns:
+        vals = [v for v in df[c].tolist() if v is not None and not (isinstance(v, float) and math.isnan(v))]
+        r = got[c]
+        assert (r.rows, r.non_null, r.distinct_values) == (len(df), len(vals), len(set(vals)))
+        if vals:
+            lo, hi = min(vals), max(vals)
+            assert (r.min_value, r.max_value) == (str(int(lo)) if r.data_type != "string" else lo,
+                                                  str(int(hi)) if r.data_type != "string" else hi)
