@@ -137,3 +137,60 @@ def test_landing_status_matches_pandas(spark, request, folder):
         oks = g[g.estado == "ok"].sort_values(["fecha_descarga", "checksum_sha256"])
         last = oks.checksum_sha256.iloc[-1] if len(oks) else None
         assert got[n] == (len(g), len(oks), last)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_approximate_quantiles_within_rank_bound(spark, request, folder):
+    from tambo.plans import revenue_profile
+    base = request.getfixturevalue(folder)
+    df = pd.read_parquet(f"{base}/revenue_ledger.parquet")
+    df = df[(df.NIVEL_GOBIERNO == "M") & df.ANO_DOC.notna()]
+    num = re.compile(r"[+-]?\d+(\.\d+)?([eE][+-]?\d+)?")
+    df = df.assign(v=[float(x.strip()) if x is not None and num.fullmatch(x.strip()) else None
+                      for x in df.MONTO_RECAUDADO])
+    for r in revenue_profile.revenue_quantiles_approx(spark, base).collect():
+        vals = sorted(v for v in df[df.ANO_DOC == r.year].v if v is not None and not math.isnan(v))
+        assert r.n == len(vals)
+        for p, q in [(0.25, r.q25), (0.5, r.q50), (0.75, r.q75), (0.99, r.q99)]:
+            if not vals:
+                assert q is None
+                continue
+            ranks = [i + 1 for i, v in enumerate(vals) if v == q]
+            assert ranks and any(abs(k - p * len(vals)) <= 0.01 * len(vals) + 1 for k in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_approximate_distinct_entities_within_bound(spark, request, folder):
+    from tambo.plans import revenue_profile
+    base = request.getfixturevalue(folder)
+    df = pd.read_parquet(f"{base}/revenue_ledger.parquet")
+    df = df[df.ANO_DOC.notna()]
+    for r in revenue_profile.revenue_distinct_entities_approx(spark, base).collect():
+        g = df[(df.ANO_DOC == r.year) & ((df.NIVEL_GOBIERNO == r.NIVEL_GOBIERNO) if r.NIVEL_GOBIERNO is not None
+                                         else df.NIVEL_GOBIERNO.isna())]
+        exact = len({x.strip() for x in g.SEC_EJEC if x is not None and x.strip()})
+        assert r.rows == len(g)
+        assert r.entities == exact if exact < 20 else abs(r.entities - exact) <= 0.1 * exact
+
+
+@pytest.mark.parametrize("folder", ["sf", "odd"])
+def test_manifest_matches_pandas(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    log = pd.read_parquet(f"{base}/snapshot_files.parquet").drop_duplicates()
+    cat = pd.read_parquet(f"{base}/resource_catalog.parquet")
+    sid = sorted(log.snapshot_id.unique())[1]
+    got = {r.nombre_recurso: r for r in landing.file_manifest(spark, base, sid).collect()}
+    run = log[log.snapshot_id == sid]
+    for c in cat.itertuples():
+        rows = run[run.nombre_recurso == c.nombre_recurso]
+        ok = rows[rows.estado == "ok"].sort_values(["fecha_descarga", "checksum_sha256"])
+        err = rows[rows.estado != "ok"].sort_values(["fecha_descarga", "mensaje"], ascending=[False, True])
+        g = got[c.nombre_recurso]
+        if len(ok):
+            best = ok.iloc[-1]
+            assert (g.estado, g.checksum_sha256, g.mensaje) == ("ok", best.checksum_sha256, best.mensaje)
+        elif len(err):
+            best = err.iloc[0]
+            assert (g.estado, g.checksum_sha256, g.tamanio_bytes, g.mensaje) == ("error", None, None, best.mensaje)
+        else:
+            assert (g.estado, g.mensaje, g.codigo_http, g.archivo_bronze) == ("error", "missing", None, None)
