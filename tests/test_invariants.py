@@ -85,3 +85,23 @@ def test_jobs_run_on_odd_rows(spark, odd):
                 repairs.revenue_impute_group_median, repairs.survey_impute_question_median,
                 gold.survey_entity_references, mart.build_entity_dimension):
         job(spark, odd).collect()
+
+
+def test_every_cleaning_tier_log_reconciles(spark, tiny):
+    from tambo.plans.ledger_common import ledger
+    from tambo.plans.registry_audit import registry
+    from tambo.plans.survey_audit import survey
+    tiers = [(ledger, silver.revenue_simple_steps()), (ledger, silver.revenue_intermediate_steps()),
+             (ledger, silver.revenue_advanced_steps()), (registry, silver.registry_simple_steps()),
+             (registry, silver.registry_intermediate_steps()), (registry, silver.registry_advanced_steps()),
+             (survey, silver.survey_simple_steps()), (survey, silver.survey_intermediate_steps()),
+             (survey, silver.survey_advanced_steps(2026))]
+    for load, steps in tiers:
+        run = silver._run(load(spark, tiny), steps)
+        n_out = run.result.count()
+        rows = run.log_rows()
+        assert rows[0][5] == load(spark, tiny).count()
+        assert rows[-1][6] == n_out
+        for before, after in zip(rows, rows[1:]):
+            assert before[6] == after[5]
+        assert rows[0][5] - sum(r[3] for r in rows if r[4] == "drop") == n_out
