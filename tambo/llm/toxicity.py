@@ -76,7 +76,7 @@ def fit(texts: list[str], toxic: np.ndarray, rounds: int = 80, rarest: int = 3)
         of_word = np.bincount(owner, weights=(weight[:-1] * ratio)[column], minlength=len(numbers))
         score = np.bincount(doc, weights=of_word[word], minlength=len(texts)) + weight[-1]
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - toxic) / len(texts)
-        slope = np.append(per_slot(error) * ratio + 1e-5 * weight[:-1], error.sum())
+        slope = np.append(per_slot(error) * ratio + 0.01 * weight[:-1], error.sum())
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         weight -= 0.03 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-6)
     out[used] = weight[:-1] * ratio

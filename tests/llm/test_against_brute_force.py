@@ -194,11 +194,11 @@ def test_top_products_are_exact(spark, tiny):
     assert topk.top_products(ready.limit(0), ready, 5).count() == 0
 
 
-def test_toxicity_on_held_out_documents(spark, sf):
-    docs, labels = (spark.read.parquet(f"{sf}/{t}.parquet") for t in ("documents", "labels"))
+def test_toxicity_on_held_out_documents(spark, data_root):
+    docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     scored = toxicity.score_documents(docs, *toxicity.train(docs, labels)).join(labels, "doc_id").where("held_out")
     right = scored.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("double"))).first()[0]
-    assert right > 0.9
+    assert right > 0.95
     nothing = toxicity.score_documents(spark.createDataFrame(ODD, "doc_id long, text string, source string"),
                                        *toxicity.train(docs, labels.limit(0)))
     assert nothing.where("predicted = 1").count() == 0 and nothing.count() == len(ODD)
