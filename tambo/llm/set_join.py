@@ -179,7 +179,7 @@ def verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Data
                         F.col("b.doc_id").alias("b_id"), F.col("b.part").alias("b_part"))
     ends = F.explode(F.array(F.struct("a.doc_id", "a.part"), F.struct("b.doc_id", "b.part")))
     needed = staged(pairs.select(ends.alias("end")).select("end.*").distinct())
-    held = staged(join_small(texts, needed, ["doc_id", "part"], "inner"))
+    held = join_small(texts, needed, ["doc_id", "part"], "inner")
     for side in ("a", "b"):
         flat = flat.join(held.select(F.col("doc_id").alias(f"{side}_id"), F.col("part").alias(f"{side}_part"),
                                      F.col("text").alias(f"text_{side}")), [f"{side}_id", f"{side}_part"])
@@ -224,8 +224,8 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
     known = staged(summaries(texts, words))
     firsts = staged(known.where("size > 0").groupBy("key_a", "key_b").agg(
         F.min(F.struct("doc_id", "part", "size", *SKETCHES)).alias("s")).select("key_a", "key_b", "s.*"))
-    rare = prefixes(texts.join(firsts.select("doc_id", "part"), ["doc_id", "part"]), words, percent,
-                    token_rarity(texts, words))
+    copies = staged(known.select("doc_id", "part").join(firsts, ["doc_id", "part"], "left_anti"))
+    rare = prefixes(join_small(texts, copies, ["doc_id", "part"], "left_anti"), words, percent, token_rarity(texts, words))
     bucket = Window.partitionBy("token")
     hub = F.max(F.struct("common", "doc_id", "part")).over(bucket)
     shared = staged(rare.withColumn("hub", hub).withColumn("_n", F.count("*").over(bucket)).where("_n > 1").select(
