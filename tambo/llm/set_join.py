@@ -221,8 +221,8 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
     (doc_id, part) are grouped together.
     """
     node = F.struct("doc_id", "part")
-    known = staged(summaries(texts, words))
-    firsts = staged(known.where("size > 0").groupBy("key_a", "key_b").agg(
+    known = materialize(summaries(texts, words))
+    firsts = materialize(known.where("size > 0").groupBy("key_a", "key_b").agg(
         F.min(F.struct("doc_id", "part", "size", *SKETCHES)).alias("s")).select("key_a", "key_b", "s.*"))
     copies = staged(known.select("doc_id", "part").join(firsts, ["doc_id", "part"], "left_anti"))
     rare = prefixes(join_small(texts, copies, ["doc_id", "part"], "left_anti"), words, percent, token_rarity(texts, words))
@@ -230,7 +230,7 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
     hub = F.max(F.struct("common", "doc_id", "part")).over(bucket)
     shared = staged(rare.withColumn("hub", hub).withColumn("_n", F.count("*").over(bucket)).where("_n > 1").select(
         "token", node.alias("node"), "place", F.struct("hub.doc_id", "hub.part").alias("hub")))
-    facts = staged(firsts.select(node.alias("node"), F.struct("doc_id", "part", "size", *SKETCHES).alias("fact")))
+    facts = firsts.select(node.alias("node"), F.struct("doc_id", "part", "size", *SKETCHES).alias("fact"))
 
     def with_facts(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
@@ -238,7 +238,8 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
         return pairs.select(F.col("fact_a").alias("a"), F.col("fact_b").alias("b"))
 
     to_hub = with_facts(shared.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
-    links = staged(verify(staged(to_hub.where(may_be_alike("a", "b", percent))), texts, words, percent))
+    compared = staged(to_hub.where(may_be_alike("a", "b", percent)))
+    links = staged(verify(compared, texts, words, percent))
     roots = components(links)
 
     # Whatever shares a token but isn't connected yet is compared pair by pair.
@@ -255,6 +256,9 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
                   & ((F.col("root_b") == F.col("main")) | (F.col("root_a") < F.col("root_b")))
                   & (reach * (100 + percent) >= (F.col("a.size") + F.col("b.size")) * percent)
                   & may_be_alike("a", "b", percent)).select("a", "b").distinct()
+    ends = [F.struct(f"{x}.doc_id", f"{x}.part") for x in ("a", "b")]
+    pair = F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    rest = rest.withColumn("pair", pair).join(compared.select(pair.alias("pair")), "pair", "left_anti").drop("pair")
     links = links.union(verify(staged(rest), texts, words, percent))
     roots = components(links)
 
