@@ -33,7 +33,7 @@ def distinct_words(text: str) -> set[str]:
 def n_grams(words: list[str], shortest: int = 3, longest: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """All character n-grams of many words, their ends marked by a space: the word's number and the n-gram's slot."""
     codes = np.frombuffer("".join([f" {w} " for w in words]).encode("utf-32-le"), dtype="<u4").astype(np.uint64)
-    word = np.repeat(np.arange(len(words)), [len(w) + 2 for w in words])
+    word = np.repeat(np.arange(len(words), dtype=np.int32), [len(w) + 2 for w in words])
     h, owners, slots = np.zeros(len(codes), np.uint64), [], []
     for n in range(1, longest + 1):
         h = (h[:len(codes) - n + 1] + codes[n - 1:]) * np.uint64(0x9E3779B97F4A7C15)
@@ -41,7 +41,7 @@ def n_grams(words: list[str], shortest: int = 3, longest: int = 5) -> tuple[np.n
         if n >= shortest:
             inside = word[:len(h)] == word[n - 1:]
             owners.append(word[:len(h)][inside])
-            slots.append((h[inside] % np.uint64(SLOTS)).astype(np.int64))
+            slots.append((h[inside] % np.uint64(SLOTS)).astype(np.int32))
     return np.concatenate(owners), np.concatenate(slots)
 
 
