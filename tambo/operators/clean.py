@@ -14,8 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import compose_key, full_match, normalize_code
+from tambo.operators.joins import join_small
 from tambo.operators.profile import mode_per_group
 from tambo.operators.quantiles import exact_quantiles, global_quantiles, group_medians
+from tambo.sources.io import materialize
 
 
 # ---- duplicates ------------------------------------------------------------------------------
@@ -74,7 +76,7 @@ def impute_group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str],
     by = list(by)
     flags = flags or {}
     meds = group_medians(df.dropna(subset=by), cols, by)
-    out = df.join(meds, by, "left")
+    out = join_small(df, materialize(meds), by)
     out = out.withColumns({f: F.col(c).isNull() for c, f in flags.items()})
     out = out.withColumns({c: F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(fallback)) for c in cols})
     return out.select(*df.columns, *[f for f in flags.values() if f not in df.columns])
@@ -118,7 +120,7 @@ def repair_negatives_cols(df: DataFrame, cols: Sequence[str], by: Sequence[str])
         pass_df = df.withColumns({f"_med_{c}": F.lit(qs[c][1][0]).cast("double") for c in cols})
     else:
         meds = group_medians(df.dropna(subset=by), cols, by, where={c: F.col(c) >= 0 for c in cols})
-        pass_df = df.join(meds, by, "left")
+        pass_df = join_small(df, materialize(meds), by)
     out = pass_df.withColumns({c: F.when(F.col(c) < 0, F.coalesce(F.col(f"_med_{c}"), F.lit(0.0))).otherwise(F.col(c))
                                for c in cols})
     return out.select(*df.columns)
@@ -136,7 +138,7 @@ def repair_negatives(df: DataFrame, col: str, by: Sequence[str] = (), strategy:
         nonneg = df.where(F.col(col) >= 0)
         if by:
             med = exact_quantiles(nonneg.dropna(subset=by), col, [0.5], by, names=["_med"]).drop("n")
-            out = df.join(med, by, "left")
+            out = join_small(df, materialize(med), by)
         else:
             q = global_quantiles(nonneg, {col: [0.5]})[col][1][0]
             out = df.withColumn("_med", F.lit(q).cast("double"))
@@ -246,7 +248,7 @@ def outliers_zscore(df: DataFrame, col: str, by: Sequence[str], threshold: float
     """Add z = (value - group mean) / group sample deviation and is_outlier = |z| > threshold."""
     by = list(by)
     stats = df.dropna(subset=by).groupBy(*by).agg(F.avg(col).alias("_mean"), F.stddev_samp(col).alias("_sd"))
-    out = df.join(stats, by, "left")
+    out = join_small(df, materialize(stats), by)
     z = F.when((F.col("_sd").isNotNull()) & (F.col("_sd") != 0), (F.col(col) - F.col("_mean")) / F.col("_sd"))
     return out.withColumn("z", z).withColumn("is_outlier", F.coalesce(F.abs(F.col("z")) > threshold, F.lit(False))
                                              ).select(*df.columns, "z", "is_outlier")

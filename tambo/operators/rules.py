@@ -75,8 +75,8 @@ def check_pattern(c: str | Column, pattern: str, on_null: bool = True) -> Column
 
 
 def check_parseable(c: str | Column, parsed: Column) -> Column:
-    """Text present and not blank, yet it does not parse."""
-    return ~is_blank(c) & parsed.isNull()
+    """Text that does not parse; a missing one fails too."""
+    return is_blank(c) | parsed.isNull()
 
 
 def check_compare(left: str | Column, op: str, right: str | Column, when: Column | None = None) -> Column:

@@ -21,7 +21,7 @@ from tambo.sources.tables import LANDING_LOG, LEDGER_LINES, table_path
 LEDGER_KEY = ["ARCHIVO_ORIGEN", "LINEA"]
 
 
-def _stream_of(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
+def _stream_of(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A table read as a stream: new files under its path become new micro-batches.
 
     A table stored as a folder is streamed as is; a table stored as a single local
@@ -68,11 +68,8 @@ def landing_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = f"{state}/result"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch finds its complete result already written and keeps it.
-        try:
-            batch.write.mode("errorifexists").parquet(f"{out}/batch={batch_id:012d}")
-        except AnalysisException:
-            pass
+        # A batch that is replayed after a stop writes its rows again; equal rows count once on reading.
+        batch.write.mode("append").parquet(f"{out}/batch={batch_id:012d}")
 
     q = (landing_status(_stream_of(spark, base_dir, LANDING_LOG)).writeStream.outputMode("complete")
          .option("checkpointLocation", f"{state}/checkpoint").foreachBatch(publish)
@@ -80,27 +77,23 @@ def landing_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     q.awaitTermination()
     versions = spark.read.parquet(out)
     latest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == latest).drop("batch")
+    return versions.where(F.col("batch") == latest).drop("batch").distinct()
 
 
 def ledger_lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse landed ledger files as they arrive and append them to the consolidated ledger.
 
-    Whole files arrive together, so each batch carries its files' headers. Files
-    already in the table are skipped, and the table is read keyed by (file, line),
-    so a replayed batch or a file landed twice never adds rows twice.
+    A file's lines may arrive in several parts, its header in any of them. So the raw lines are kept, and the files
+    that a batch brings lines of are parsed whole. The table is read keyed by (file, line): a replayed batch, a file
+    parsed again or one landed twice never adds rows twice.
     """
     state = _state_dir(spark, "ledger_lines", base_dir)
-    table = f"{state}/table"
+    table, lines = f"{state}/table", f"{state}/lines"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch)
-        try:
-            seen = spark.read.parquet(table).select("ARCHIVO_ORIGEN").distinct()
-            parsed = parsed.join(seen, "ARCHIVO_ORIGEN", "left_anti")
-        except AnalysisException:
-            pass
-        parsed.write.mode("append").parquet(table)
+        batch.write.mode("append").parquet(lines)
+        known = spark.read.parquet(lines).dropDuplicates(["archivo", "linea"])
+        parse_lines(known.join(batch.select("archivo").distinct(), "archivo", "left_semi")).write.mode("append").parquet(table)
 
     q = (_stream_of(spark, base_dir, LEDGER_LINES).writeStream.option("checkpointLocation", f"{state}/checkpoint")
          .foreachBatch(append).trigger(availableNow=True).start())
