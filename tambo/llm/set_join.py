@@ -27,6 +27,10 @@ SKETCH = 4
 
 SKETCHES = [f"sketch{i}" for i in range(SKETCH)]
 
+#: Words of the second, finer sketch. The short one tells little about sets with more tokens than it has bits, so these
+#: have a fine one too.
+FINE = 32
+
 
 def token_sets(texts: Sequence[str], words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct tokens of each text: the text's number, ascending, and the token's hash.
@@ -70,8 +74,15 @@ def in_parts(texts: pd.Series, size: int = 1 << 21) -> Iterator[slice]:
         begin = end
 
 
+def parities(owner: np.ndarray, token: np.ndarray, sets: int, words: int) -> np.ndarray:
+    """A parity sketch of 64 * `words` bits for each set, as 64-bit integers."""
+    cell = (token >> np.uint64(40)).astype(np.int64) % (64 * words)
+    odd = np.bincount(owner * (64 * words) + cell, minlength=sets * 64 * words) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(sets, 64 * words), axis=1).view(np.int64)
+
+
 def summaries(texts: DataFrame, words: int) -> DataFrame:
-    """For each text (doc_id, part, text): the size of its set, a 128-bit key that equal sets share, a parity sketch.
+    """For each text (doc_id, part, text): the size of its set, a 128-bit key that equal sets share, parity sketches.
 
     Bit c of the sketch tells whether an odd number of the set's tokens fall into cell c. Two sets differ in at least
     as many tokens as their sketches differ in bits.
@@ -88,15 +99,19 @@ def summaries(texts: DataFrame, words: int) -> DataFrame:
                 np.cumsum(mixed(token ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
                 end = np.cumsum(size)
                 keys = (sums[:, end] - sums[:, end - size]).view(np.int64)
-                cells = np.bincount(owner * (64 * SKETCH) + (token >> np.uint64(40)).astype(np.int64) % (64 * SKETCH),
-                                    minlength=n * 64 * SKETCH) & 1
-                bits = np.packbits(cells.astype(np.uint8).reshape(n, -1), axis=1).view(np.int64)
+                bits = parities(owner, token, n, SKETCH)
+                large = size > 64 * SKETCH
+                of_large = large[owner]
+                fine = np.full(n, None, dtype=object)
+                for row, words_of in zip(np.flatnonzero(large), parities(
+                        (np.cumsum(large) - 1)[owner[of_large]], token[of_large], int(large.sum()), FINE)):
+                    fine[row] = words_of
                 out = {"doc_id": rows["doc_id"].to_numpy(), "part": rows["part"].to_numpy(), "size": size,
                        "key_a": keys[0], "key_b": keys[1]}
-                yield pd.DataFrame(out | {c: bits[:, i] for i, c in enumerate(SKETCHES)})
+                yield pd.DataFrame(out | {c: bits[:, i] for i, c in enumerate(SKETCHES)} | {"fine": fine})
 
     return texts.mapInPandas(summarize, "doc_id long, part int, size int, key_a long, key_b long, "
-                             + ", ".join(f"{c} long" for c in SKETCHES))
+                             + ", ".join(f"{c} long" for c in SKETCHES) + ", fine array<long>")
 
 
 def token_rarity(texts: DataFrame, words: int) -> np.ndarray:
@@ -119,7 +134,7 @@ def token_rarity(texts: DataFrame, words: int) -> np.ndarray:
 def prefixes(texts: DataFrame, words: int, percent: int, rarity: np.ndarray) -> DataFrame:
     """The rarest tokens of each text, as many as a set `percent` % alike must share one of.
 
-    Returns token, doc_id, part, place (of the token in its set's order) and common: how common the set's tokens are.
+    Returns token, place (of the token in its set's order), doc_id, part and common: how common the set's tokens are.
     """
     small = np.minimum(rarity, np.iinfo(np.int32).max).astype(np.int32)
 
@@ -137,11 +152,12 @@ def prefixes(texts: DataFrame, words: int, percent: int, rarity: np.ndarray) ->
                 common = np.bincount(owner, weights=count, minlength=len(size)) / np.maximum(size, 1)
                 row = pa.array(owner[keep] + part.start)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(token[order][keep].view(np.int64)), batch.column("doc_id").take(row),
-                     batch.column("part").take(row), pa.array(place[keep].astype(np.int32)),
-                     pa.array(common[owner[keep]].astype(np.float32))], ["token", "doc_id", "part", "place", "common"])
+                    [pa.array(token[order][keep].view(np.int64)), pa.array(place[keep].astype(np.int32)),
+                     batch.column("doc_id").take(row), batch.column("part").take(row),
+                     pa.array(common[owner[keep]].astype(np.float32))], ["token", "place", "doc_id", "part", "common"])
 
-    return texts.mapInArrow(emit, "token long, doc_id long, part int, place int, common float")
+    # What changes from row to row stands first: the rest then compresses to next to nothing in the shuffle.
+    return texts.mapInArrow(emit, "token long, place int, doc_id long, part int, common float")
 
 
 def may_be_alike(a: str, b: str, percent: int) -> Column:
@@ -152,6 +168,18 @@ def may_be_alike(a: str, b: str, percent: int) -> Column:
             & (differ * (100 + percent) <= (x + y) * (100 - percent)))
 
 
+def still_alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs of large sets (a, b) whose fine sketches show that they can't be `percent` % alike."""
+    fine = known.where("fine IS NOT NULL").select(F.struct("doc_id", "part").alias("_node"), "fine")
+    for side in ("a", "b"):
+        own = fine.select(F.col("_node").alias(f"_node_{side}"), F.col("fine").alias(f"_fine_{side}"))
+        pairs = pairs.join(own, F.struct(f"{side}.doc_id", f"{side}.part") == F.col(f"_node_{side}"), "left")
+    differ = F.aggregate(F.zip_with("_fine_a", "_fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                         lambda total, n: total + n)
+    possible = differ * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+    return pairs.where(F.coalesce(possible, F.lit(True))).select("a", "b").distinct()
+
+
 def verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Keep the pairs (a, b) of texts that are `percent` % alike. Texts are fetched for these pairs only.
 
@@ -239,7 +267,7 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
 
     to_hub = with_facts(shared.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct())
     compared = staged(to_hub.where(may_be_alike("a", "b", percent)))
-    links = staged(verify(compared, texts, words, percent))
+    links = staged(verify(staged(still_alike(compared, known, percent)), texts, words, percent))
     roots = components(links)
 
     # Whatever shares a token but isn't connected yet is compared pair by pair.
@@ -259,7 +287,7 @@ def similar_groups(texts: DataFrame, words: int, percent: int = 75) -> DataFrame
     ends = [F.struct(f"{x}.doc_id", f"{x}.part") for x in ("a", "b")]
     pair = F.struct(F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
     rest = rest.withColumn("pair", pair).join(compared.select(pair.alias("pair")), "pair", "left_anti").drop("pair")
-    links = links.union(verify(staged(rest), texts, words, percent))
+    links = links.union(verify(staged(still_alike(rest, known, percent)), texts, words, percent))
     roots = components(links)
 
     grouped = rejoin(firsts.select("key_a", "key_b", node.alias("node")), roots.withColumnRenamed("a", "node"), ["node"])
