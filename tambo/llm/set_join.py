@@ -27,9 +27,9 @@ SKETCH = 4
 
 SKETCHES = [f"sketch{i}" for i in range(SKETCH)]
 
-#: Words of the second, finer sketch. The short one tells little about sets with more tokens than it has bits, so these
-#: have a fine one too.
-FINE = 32
+#: A sketch tells little about sets with many more tokens than it has bits, so large sets have finer ones too: for each,
+#: the tokens above which a set has it, and its 64-bit words.
+FINE = {"fine": (64 * SKETCH, 32), "finest": (2_048, 512)}
 
 
 def token_sets(texts: Sequence[str], words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -100,18 +100,19 @@ def summaries(texts: DataFrame, words: int) -> DataFrame:
                 end = np.cumsum(size)
                 keys = (sums[:, end] - sums[:, end - size]).view(np.int64)
                 bits = parities(owner, token, n, SKETCH)
-                large = size > 64 * SKETCH
-                of_large = large[owner]
-                fine = np.full(n, None, dtype=object)
-                for row, words_of in zip(np.flatnonzero(large), parities(
-                        (np.cumsum(large) - 1)[owner[of_large]], token[of_large], int(large.sum()), FINE)):
-                    fine[row] = words_of
+                fine = {name: np.full(n, None, dtype=object) for name in FINE}
+                for name, (least, length) in FINE.items():
+                    large = size > least
+                    own = large[owner]
+                    sketches = parities((np.cumsum(large) - 1)[owner[own]], token[own], int(large.sum()), length)
+                    for row, sketch in zip(np.flatnonzero(large), sketches):
+                        fine[name][row] = sketch
                 out = {"doc_id": rows["doc_id"].to_numpy(), "part": rows["part"].to_numpy(), "size": size,
                        "key_a": keys[0], "key_b": keys[1]}
-                yield pd.DataFrame(out | {c: bits[:, i] for i, c in enumerate(SKETCHES)} | {"fine": fine})
+                yield pd.DataFrame(out | {c: bits[:, i] for i, c in enumerate(SKETCHES)} | fine)
 
     return texts.mapInPandas(summarize, "doc_id long, part int, size int, key_a long, key_b long, "
-                             + ", ".join(f"{c} long" for c in SKETCHES) + ", fine array<long>")
+                             + ", ".join(f"{c} long" for c in SKETCHES) + "".join(f", {c} array<long>" for c in FINE))
 
 
 def token_rarity(texts: DataFrame, words: int) -> np.ndarray:
@@ -169,15 +170,17 @@ def may_be_alike(a: str, b: str, percent: int) -> Column:
 
 
 def still_alike(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """Leave out pairs of large sets (a, b) whose fine sketches show that they can't be `percent` % alike."""
-    fine = known.where("fine IS NOT NULL").select(F.struct("doc_id", "part").alias("_node"), "fine")
-    for side in ("a", "b"):
-        own = fine.select(F.col("_node").alias(f"_node_{side}"), F.col("fine").alias(f"_fine_{side}"))
-        pairs = pairs.join(own, F.struct(f"{side}.doc_id", f"{side}.part") == F.col(f"_node_{side}"), "left")
-    differ = F.aggregate(F.zip_with("_fine_a", "_fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
-                         lambda total, n: total + n)
-    possible = differ * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
-    return pairs.where(F.coalesce(possible, F.lit(True))).select("a", "b").distinct()
+    """Leave out pairs of large sets (a, b) whose finer sketches show that they can't be `percent` % alike."""
+    for name in FINE:
+        fine = known.where(F.col(name).isNotNull()).select(F.struct("doc_id", "part").alias("_node"), name)
+        for side in ("a", "b"):
+            own = fine.select(F.col("_node").alias(f"_node_{side}"), F.col(name).alias(f"_fine_{side}"))
+            pairs = pairs.join(own, F.struct(f"{side}.doc_id", f"{side}.part") == F.col(f"_node_{side}"), "left")
+        differ = F.aggregate(F.zip_with("_fine_a", "_fine_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0),
+                             lambda total, n: total + n)
+        possible = differ * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+        pairs = pairs.where(F.coalesce(possible, F.lit(True))).select("a", "b")
+    return pairs.distinct()
 
 
 def verify(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
