@@ -1,29 +1,182 @@
-"""Remove lines that repeat an earlier line of the corpus, word for word or nearly."""
+"""Remove lines that repeat an earlier line of the corpus, word for word or nearly.
+
+An exact join of word sets. Each line's words are ordered from rare to common. Two alike lines must then share one of
+their first few words (the prefix), and lines that share one are tested by length, by the word's position and by a parity
+sketch, none of which loses a match. What remains is compared word by word.
+
+A line needs only one earlier match to go. So under each word a line first meets the `NEAREST` lines before it, which
+settles most lines of a large group of near copies. Only lines still unsettled meet all others under the word.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambo.llm.common import WORD, rejoin
-from tambo.llm.set_join import similar_groups
+from tambo.llm.common import RARITY_CELLS, mixed, rejoin, staged, word_hashes
+from tambo.llm.set_join import in_parts, parities
+from tambo.operators.joins import join_small
+from tambo.sources.io import materialize
 
 #: Lines with fewer words are never removed: headings, closing brackets and greetings repeat without being copies.
 LEAST_WORDS = 8
 
+#: Lines before it that a line meets first, under each word of its prefix.
+NEAREST = 16
+
+#: Lines under one word that a task sorts together, about; the lines of a more common word are dealt out to several.
+TOGETHER = 100_000
+
+SPACES = r"[\x20\x09-\x0D]+"
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def word_counts(docs: DataFrame) -> np.ndarray:
+    """How often the words of each hash cell occur in all texts. The table's size is fixed."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(RARITY_CELLS, dtype=np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                words, _ = word_hashes(text.encode("utf-8", "replace"))
+                total += np.bincount((words % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
+        cell = np.flatnonzero(total)
+        yield pd.DataFrame({"cell": cell.astype(np.int32), "n": total[cell]})
+
+    found = docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    table = np.zeros(RARITY_CELLS, dtype=np.int64)
+    table[found["cell"].to_numpy(dtype=np.int64)] = found["n"].to_numpy()
+    return table
+
+
+def word_sets(texts: Sequence[str], least_words: int, rank: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Lines of at least `least_words` words: the text and the place there of each line, then, for each distinct word of
+    a line, the line's number and the word's hash. Lines come in order, their words from rare to common."""
+    raw = [t.encode("utf-8", "replace") for t in texts]
+    whole = b"\n".join(raw)
+    words, places = word_hashes(whole)
+    breaks = np.flatnonzero(np.frombuffer(whole, dtype=np.uint8) == 10)
+    line = np.searchsorted(breaks, places)
+    long = np.bincount(line, minlength=len(breaks) + 1) >= least_words
+    first = np.searchsorted(breaks, np.cumsum([0] + [len(r) + 1 for r in raw[:-1]]))
+    number = np.flatnonzero(long)
+    text = np.searchsorted(first, number, side="right") - 1
+    own = long[line]
+    owner, word = (np.cumsum(long) - 1)[line[own]], words[own]
+    # One sort by line, rank of the word's cell and hash: the leading bits of each, packed into 64.
+    bits = max(1, len(number).bit_length())
+    cell_bits = (RARITY_CELLS - 1).bit_length()
+    order = np.argsort((owner.astype(np.uint64) << np.uint64(64 - bits))
+                       | (rank[word % np.uint64(RARITY_CELLS)] << np.uint64(64 - bits - cell_bits))
+                       | (word >> np.uint64(bits + cell_bits)))
+    owner, word = owner[order], word[order]
+    new = np.ones(len(owner), dtype=bool)
+    new[1:] = (owner[1:] != owner[:-1]) | (word[1:] != word[:-1])
+    return text, number - first[text], owner[new], word[new]
+
+
+def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
+    """For each long line: its number of distinct words, a 128-bit key that equal sets share, a parity sketch, and its
+    prefix, the rarest words, with `shares`: how many tasks the lines under each are dealt out to."""
+    counts = word_counts(docs)
+    rank = np.empty(RARITY_CELLS, dtype=np.uint64)
+    rank[np.argsort(counts, kind="stable")] = np.arange(RARITY_CELLS, dtype=np.uint64)
+    dealt = (counts // TOGETHER + 1).astype(np.int32)
+
+    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pd.Series(batch.column("text").to_pylist(), dtype=object)
+            ids = batch.column("doc_id")
+            for part in in_parts(texts):
+                text, place, owner, word = word_sets(texts[part].tolist(), least_words, rank)
+                size = np.bincount(owner, minlength=len(text))
+                end = np.cumsum(size)
+                sums = np.zeros((2, len(word) + 1), np.uint64)
+                np.cumsum(mixed(word + np.uint64(1)), out=sums[0, 1:])
+                np.cumsum(mixed(word ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
+                keys = (sums[:, end] - sums[:, end - size]).view(np.int64)
+                length = size - -(-size * percent // 100) + 1
+                prefix = word[np.arange(len(word)) - (end - size)[owner] < length[owner]]
+                offsets = pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [ids.take(pa.array(text + part.start)), pa.array(place.astype(np.int32)), pa.array(size.astype(np.int32)),
+                     pa.array(keys[0]), pa.array(keys[1]), pa.array(parities(owner, word, len(text), 1)[:, 0]),
+                     pa.ListArray.from_arrays(offsets, pa.array(prefix.view(np.int64))),
+                     pa.ListArray.from_arrays(offsets, pa.array(dealt[prefix % np.uint64(RARITY_CELLS)]))],
+                    ["doc_id", "part", "size", "key_a", "key_b", "sketch", "prefix", "shares"])
+
+    return docs.mapInArrow(summarize, "doc_id long, part int, size int, key_a long, key_b long, sketch long, "
+                                      "prefix array<long>, shares array<int>")
+
+
+def may_match(line: Column, other: Column, percent: int) -> Column:
+    """Whether `other` is earlier and can be `percent` % alike, by both lengths, the shared word's places and sketches."""
+    total = line["size"] + other["size"]
+    reach = F.least(line["size"] - line["place"], other["size"] - other["place"])
+    differ = F.bit_count(line["sketch"].bitwiseXOR(other["sketch"]))
+    return ((F.struct(other["doc_id"], other["part"]) < F.struct(line["doc_id"], line["part"]))
+            & (reach * (100 + percent) >= total * percent) & (differ * (100 + percent) <= total * (100 - percent)))
+
+
+def matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The lines (doc_id, part) of `pairs` (line, other) whose word sets are `percent` % alike; compares the words."""
+    pairs = staged(pairs.distinct())
+    ends = staged(pairs.select(F.explode(F.array("line", "other")).alias("end")).select("end.*").distinct())
+    words = F.array_distinct(F.array_remove(F.split(F.translate("text", CAPITALS, SMALL), SPACES), ""))
+    held = staged(join_small(lines, ends, ["doc_id", "part"], "inner").select(
+        F.struct("doc_id", "part").alias("node"), words.alias("words")))
+    for side in ("line", "other"):
+        pairs = pairs.join(held.select(F.col("node").alias(side), F.col("words").alias(f"words_{side}")), side)
+    both = F.size(F.array_intersect("words_line", "words_other"))
+    alike = both * (100 + percent) >= (F.size("words_line") + F.size("words_other")) * percent
+    return staged(pairs.where(alike).select("line.*").distinct())
+
 
 def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
     """For each document (doc_id, text) with such lines: doc_id and `repeats`, the numbers (from 0) of the lines to go.
 
-    A line goes if it belongs to a group of lines whose word sets are `percent` % alike and another line of the group
-    comes earlier, by doc_id and then by place.
+    A line goes if an earlier line, by doc_id and then by place, has a word set at least `percent` % alike.
     """
-    lines = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n", -1)).alias("part", "text"))
-    long_enough = F.col("text").rlike(rf"(?:{WORD}[\x20\x09-\x0D]+){{{least_words - 1}}}{WORD}")
-    groups = similar_groups(lines.where(long_enough), 1, percent)
-    return groups.where((F.col("root_id") != F.col("doc_id")) | (F.col("root_part") != F.col("part"))).groupBy(
-        "doc_id").agg(F.collect_set("part").alias("repeats"))
+    docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text")
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("part", "text"))
+    known = materialize(summaries(docs, percent, least_words))
+    node = F.struct("doc_id", "part")
+
+    # Lines with equal sets: the first stays in the race, the others go.
+    groups = known.groupBy("key_a", "key_b").agg(F.min(node).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = staged(rejoin(known.select("doc_id", "part", "key_a", "key_b"), groups, ["key_a", "key_b"], "inner").where(
+        node != F.col("first")).select("doc_id", "part"))
+    firsts = join_small(known.drop("key_a", "key_b"), copies, ["doc_id", "part"], "left_anti")
+
+    entry = F.struct("doc_id", "part", "size", "place", "sketch")
+    under = firsts.select("doc_id", "part", "size", "sketch", F.posexplode(F.arrays_zip("prefix", "shares")).alias("place", "_w")).select(
+        F.col("_w.prefix").alias("word"), F.pmod(F.xxhash64("doc_id", "part"), F.col("_w.shares")).cast("int").alias("share"),
+        F.col("_w.shares").alias("shares"), entry.alias("line"))
+    same = Window.partitionBy("word", "share")
+    by_place = same.orderBy("line.doc_id", "line.part")
+    met = under.withColumn("before", F.collect_list("line").over(by_place.rowsBetween(-NEAREST, -1))).withColumn(
+        "at", F.row_number().over(by_place)).withColumn(
+        "n", F.count("*").over(by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    crowded = (F.col("n") > NEAREST + 1) | (F.col("shares") > 1)
+    near = F.filter("before", lambda other: may_match(F.col("line"), other, percent))
+    met = materialize(met.select(F.when(crowded, F.struct("word", "share", "at")).alias("spot"), "line", near.alias("near"))
+                      .where(F.col("spot").isNotNull() | (F.size("near") > 0)))
+    ends = [F.struct(f"{end}.doc_id", f"{end}.part").alias(end) for end in ("line", "other")]
+    close = matched(met.select("line", F.explode("near").alias("other")).select(*ends), lines, percent)
+
+    rest = met.where("spot IS NOT NULL").select("spot.*", "line")
+    unsettled = join_small(rest.select("*", "line.doc_id", "line.part"), close, ["doc_id", "part"], "left_anti")
+    others = rest.select(F.col("word").alias("_word"), F.col("share").alias("_share"), F.col("at").alias("_at"),
+                         F.col("line").alias("other"))
+    not_met = (F.col("share") != F.col("_share")) | (F.col("at") - F.col("_at") > NEAREST)
+    far = matched(unsettled.join(others, (F.col("word") == F.col("_word")) & not_met & may_match(
+        F.col("line"), F.col("other"), percent)).select(*ends), lines, percent)
+    return copies.union(close).union(far).groupBy("doc_id").agg(F.collect_set("part").alias("repeats"))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:

@@ -127,20 +127,32 @@ def test_near_duplicates_of_a_chain_of_edits(spark):
     assert {r.doc_id: r.component_id for r in got} == {k: 0 if k < 100 else 100 for k, _ in rows}
 
 
+def without_repeats(docs):
+    """Every text without the lines that an earlier line matches, by comparing all pairs of lines."""
+    lines = sorted((i, n, frozenset(w.lower() for w in WORDS.findall(line))) for i, t in texts(docs) for n, line in
+                   enumerate(t.split("\n")) if len(WORDS.findall(line)) >= line_dedup.LEAST_WORDS)
+    go = {(j, m) for j, m, b in lines for i, n, a in lines
+          if (i, n) < (j, m) and 100 * len(a & b) >= 80 * len(a | b)}
+    return {(i, "\n".join(line for n, line in enumerate(t.split("\n")) if (i, n) not in go)) for i, t in texts(docs)}
+
+
 def test_line_dedup_removes_later_matches(docs):
-    lines = [(i, n, set(w.lower() for w in WORDS.findall(line))) for i, t in texts(docs) for n, line in
-             enumerate(t.split("\n")) if len(WORDS.findall(line)) >= line_dedup.LEAST_WORDS]
-    root = {(i, n): (i, n) for i, n, _ in lines}
-    for i, n, a in lines:
-        for j, m, b in lines:
-            if (i, n) < (j, m) and root[i, n] != root[j, m] and 100 * len(a & b) >= 80 * len(a | b):
-                low, high = sorted((root[i, n], root[j, m]))
-                root = {k: low if v == high else v for k, v in root.items()}
-    want = {(i, "\n".join(line for n, line in enumerate(t.split("\n")) if root.get((i, n), (i, n)) == (i, n)))
-            for i, t in texts(docs)}
     got = line_dedup.remove_repeated_lines(docs)
     assert set(docs.columns) | {"lines_removed"} == set(got.columns)
-    assert {(r.doc_id, r.text or "") for r in got.collect()} == want and got.count() == docs.count()
+    assert {(r.doc_id, r.text or "") for r in got.collect()} == without_repeats(docs) and got.count() == docs.count()
+
+
+@pytest.mark.parametrize("together", [line_dedup.TOGETHER, 30])
+def test_line_dedup_under_crowded_words(spark, monkeypatch, together):
+    """Lines that share words with more lines than they meet at first, and match only a distant one."""
+    monkeypatch.setattr(line_dedup, "TOGETHER", together)
+    rng = np.random.default_rng(3)
+    pool = [f"w{i}" for i in range(24)]
+    made = [" ".join(rng.choice(pool, 12, replace=False)) for _ in range(400)]
+    docs = spark.createDataFrame([(i // 4, "\n".join(made[i:i + 4])) for i in range(0, 400, 4)], "doc_id long, text string")
+    want = without_repeats(docs)
+    got = {(r.doc_id, r.text) for r in line_dedup.remove_repeated_lines(docs).collect()}
+    assert got == want and want != set(texts(docs))
 
 
 def test_secrets(spark, docs, tmp_path):
