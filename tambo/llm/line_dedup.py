@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambo.llm.common import RARITY_CELLS, mixed, rejoin, staged, word_hashes
+from tambo.llm.common import mixed, rejoin, staged, word_hashes
 from tambo.llm.set_join import in_parts, parities
 from tambo.operators.joins import join_small
 from tambo.sources.io import materialize
 
+#: Cells of the table that orders words by how common they are. Its size is fixed, so every task can have it.
+CELLS = 1 << 20
+
 #: Lines with fewer words are never removed: headings, closing brackets and greetings repeat without being copies.
 LEAST_WORDS = 8
 
@@ -39,16 +42,16 @@ CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 def word_counts(docs: DataFrame) -> np.ndarray:
     """How often the words of each hash cell occur in all texts. The table's size is fixed."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(RARITY_CELLS, dtype=np.int64)
+        total = np.zeros(CELLS, dtype=np.int64)
         for batch in batches:
             for text in batch["text"]:
                 words, _ = word_hashes(text.encode("utf-8", "replace"))
-                total += np.bincount((words % np.uint64(RARITY_CELLS)).astype(np.int64), minlength=RARITY_CELLS)
+                np.add.at(total, (words % np.uint64(CELLS)).astype(np.int64), 1)
         cell = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cell.astype(np.int32), "n": total[cell]})
 
     found = docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    table = np.zeros(RARITY_CELLS, dtype=np.int64)
+    table = np.zeros(CELLS, dtype=np.int64)
     table[found["cell"].to_numpy(dtype=np.int64)] = found["n"].to_numpy()
     return table
 
@@ -69,9 +72,9 @@ def word_sets(texts: Sequence[str], least_words: int, rank: np.ndarray) -> tuple
     owner, word = (np.cumsum(long) - 1)[line[own]], words[own]
     # One sort by line, rank of the word's cell and hash: the leading bits of each, packed into 64.
     bits = max(1, len(number).bit_length())
-    cell_bits = (RARITY_CELLS - 1).bit_length()
+    cell_bits = (CELLS - 1).bit_length()
     order = np.argsort((owner.astype(np.uint64) << np.uint64(64 - bits))
-                       | (rank[word % np.uint64(RARITY_CELLS)] << np.uint64(64 - bits - cell_bits))
+                       | (rank[word % np.uint64(CELLS)].astype(np.uint64) << np.uint64(64 - bits - cell_bits))
                        | (word >> np.uint64(bits + cell_bits)))
     owner, word = owner[order], word[order]
     new = np.ones(len(owner), dtype=bool)
@@ -81,13 +84,17 @@ def word_sets(texts: Sequence[str], least_words: int, rank: np.ndarray) -> tuple
 
 def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
     """For each long line: its number of distinct words, a 128-bit key that equal sets share, a parity sketch, and its
-    prefix, the rarest words, with `shares`: how many tasks the lines under each are dealt out to."""
+    prefix, the rarest words. Words that occur only once in the corpus are left out of it; `skipped` counts them.
+    `shares` tells to how many tasks the lines under a word are dealt out."""
     counts = word_counts(docs)
-    rank = np.empty(RARITY_CELLS, dtype=np.uint64)
-    rank[np.argsort(counts, kind="stable")] = np.arange(RARITY_CELLS, dtype=np.uint64)
-    dealt = (counts // TOGETHER + 1).astype(np.int32)
+    order = np.argsort(counts, kind="stable")
+    rank = np.empty(CELLS, dtype=np.int32)
+    rank[order] = np.arange(CELLS, dtype=np.int32)
+    once = int((counts <= 1).sum())
+    tables = docs.sparkSession.sparkContext.broadcast((rank, (counts[order] // TOGETHER + 1).astype(np.int32)))
 
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rank, shares = tables.value
         for batch in batches:
             texts = pd.Series(batch.column("text").to_pylist(), dtype=object)
             ids = batch.column("doc_id")
@@ -99,17 +106,22 @@ def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
                 np.cumsum(mixed(word + np.uint64(1)), out=sums[0, 1:])
                 np.cumsum(mixed(word ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
                 keys = (sums[:, end] - sums[:, end - size]).view(np.int64)
-                length = size - -(-size * percent // 100) + 1
-                prefix = word[np.arange(len(word)) - (end - size)[owner] < length[owner]]
-                offsets = pa.array(np.concatenate(([0], np.cumsum(length))).astype(np.int32))
+                rarest = np.arange(len(word)) - (end - size)[owner] < (size - -(-size * percent // 100) + 1)[owner]
+                owner_p, prefix = owner[rarest], word[rarest]
+                common = rank[prefix % np.uint64(CELLS)]
+                kept = common >= once
+                held = np.bincount(owner_p[kept], minlength=len(text))
+                offsets = pa.array(np.concatenate(([0], np.cumsum(held))).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(text + part.start)), pa.array(place.astype(np.int32)), pa.array(size.astype(np.int32)),
+                    [ids.take(pa.array(text + part.start)), pa.array(place.astype(np.int32)),
+                     pa.array(size.astype(np.int32)),
                      pa.array(keys[0]), pa.array(keys[1]), pa.array(parities(owner, word, len(text), 1)[:, 0]),
-                     pa.ListArray.from_arrays(offsets, pa.array(prefix.view(np.int64))),
-                     pa.ListArray.from_arrays(offsets, pa.array(dealt[prefix % np.uint64(RARITY_CELLS)]))],
-                    ["doc_id", "part", "size", "key_a", "key_b", "sketch", "prefix", "shares"])
+                     pa.array(np.bincount(owner_p[~kept], minlength=len(text)).astype(np.int32)),
+                     pa.ListArray.from_arrays(offsets, pa.array(prefix[kept].view(np.int64))),
+                     pa.ListArray.from_arrays(offsets, pa.array(shares[common[kept]]))],
+                    ["doc_id", "part", "size", "key_a", "key_b", "sketch", "skipped", "prefix", "shares"])
 
-    return docs.mapInArrow(summarize, "doc_id long, part int, size int, key_a long, key_b long, sketch long, "
+    return docs.mapInArrow(summarize, "doc_id long, part int, size int, key_a long, key_b long, sketch long, skipped int, "
                                       "prefix array<long>, shares array<int>")
 
 
@@ -153,16 +165,20 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_
         node != F.col("first")).select("doc_id", "part"))
     firsts = join_small(known.drop("key_a", "key_b"), copies, ["doc_id", "part"], "left_anti")
 
-    entry = F.struct("doc_id", "part", "size", "place", "sketch")
-    under = firsts.select("doc_id", "part", "size", "sketch", F.posexplode(F.arrays_zip("prefix", "shares")).alias("place", "_w")).select(
-        F.col("_w.prefix").alias("word"), F.pmod(F.xxhash64("doc_id", "part"), F.col("_w.shares")).cast("int").alias("share"),
-        F.col("_w.shares").alias("shares"), entry.alias("line"))
+    # Lines under a very common word are dealt out to shares 1, 2, ...; share 0 holds all lines of any other word.
+    share = F.when(F.col("_w.shares") == 1, 0).otherwise(F.pmod(F.xxhash64("doc_id", "part"), F.col("_w.shares")) + 1)
+    words = F.posexplode(F.arrays_zip("prefix", "shares")).alias("place", "_w")
+    under = firsts.select("doc_id", "part", "size", "sketch", "skipped", words).select(
+        F.col("_w.prefix").alias("word"), share.cast("int").alias("share"), "doc_id", "part", "size",
+        (F.col("place") + F.col("skipped")).alias("place"), "sketch")
+    under = under.repartition("word", "share").select(
+        "word", "share", F.struct("doc_id", "part", "size", "place", "sketch").alias("line"))
     same = Window.partitionBy("word", "share")
     by_place = same.orderBy("line.doc_id", "line.part")
     met = under.withColumn("before", F.collect_list("line").over(by_place.rowsBetween(-NEAREST, -1))).withColumn(
         "at", F.row_number().over(by_place)).withColumn(
         "n", F.count("*").over(by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    crowded = (F.col("n") > NEAREST + 1) | (F.col("shares") > 1)
+    crowded = (F.col("n") > NEAREST + 1) | (F.col("share") > 0)
     near = F.filter("before", lambda other: may_match(F.col("line"), other, percent))
     met = materialize(met.select(F.when(crowded, F.struct("word", "share", "at")).alias("spot"), "line", near.alias("near"))
                       .where(F.col("spot").isNotNull() | (F.size("near") > 0)))
