@@ -16,9 +16,9 @@ A hot group is thus spread over `buckets` tasks, and repeated values collapse
 in the partial aggregation of step 3. Results interpolate linearly between the
 order statistics at position p * (n - 1), as pandas and `percentile` do.
 
-Whole-table quantiles take a shorter road with the same bounds: the cut points and
-slice counts are a few hundred numbers, so they go through the driver, and only the
-(value, count) pairs of the slices that hold a wanted rank are fetched.
+Whole-table quantiles take a shorter road: sketch values near the wanted ranks and the row
+counts at and between them are a few numbers, so they go through the driver, and only the
+(value, count) pairs of the short stretches that hold a wanted rank are fetched.
 Groups are checked first: when the largest group is below `GROUP_LIMIT` rows,
 Spark's exact `percentile` aggregate runs per group in one pass.
 """
@@ -62,7 +62,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
     vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
     if not by:
-        return _global_quantiles(vals, probs, names, buckets, accuracy)
+        return _global_quantiles(vals, probs, names)
     largest = vals.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
     if largest <= GROUP_LIMIT:
         # Every group is small enough for an exact in-task percentile.
@@ -142,186 +142,90 @@ MAX_COLLECT = 200_000
 GROUP_LIMIT = 2_000_000
 
 
-def _slice_of(v, cuts: list[float]):
-    """Binary search over literal cut points: the number of cuts strictly below `v`."""
-    def node(lo: int, hi: int):
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(v <= F.lit(cuts[mid]), node(lo, mid)).otherwise(node(mid + 1, hi))
-    return node(0, len(cuts))
-
-
-def _in_range(v, lo, hi):
-    c = F.lit(True)
+def _between(v: Column, lo: float | None, hi: float | None) -> Column:
+    """Whether `v` lies strictly between two bounds; None stands for no bound."""
+    inside = v.isNotNull()
     if lo is not None:
-        c = c & (v > F.lit(lo))
-    if hi is not None:
-        c = c & (v <= F.lit(hi))
-    return c
+        inside = inside & (v > F.lit(lo))
+    return inside if hi is None else inside & (v < F.lit(hi))
 
 
-def _select_ranks(long_vals: DataFrame, tasks: dict, buckets: int, accuracy: int) -> dict:
-    """Exact order statistics for several value series at once.
+def _select_ranks(df: DataFrame, tasks: list[tuple], accuracy: int) -> dict:
+    """Exact order statistics of several columns: {(column, rank): value}.
 
-    `long_vals` has columns `_k` (series id) and `_v`; `tasks` maps a series id to
-    (lo, hi, ranks): the 0-based ranks wanted among its values in (lo, hi].
-    Each round costs three jobs whatever the number of series and reads bounded
-    summaries only: sketch cut points, row counts per slice, and the (value, count)
-    pairs of the slices holding a wanted rank. A slice still too large is refined
-    in another round, so nothing unbounded reaches the driver.
+    A task is (column, lo, hi, skipped, n, ranks): the 0-based ranks wanted of a column whose values strictly between
+    `lo` and `hi` number `n` and come after `skipped` smaller ones. Each round takes sketch values near the wanted
+    ranks, then counts the rows equal to each and between them. A rank that falls on a sketch value is found, however
+    many rows repeat it. One that falls between two is looked up among the (value, count) pairs there, or the next
+    round narrows a stretch with more than `MAX_COLLECT` rows. Every round leaves out the values it has counted.
     """
-    k, v = F.col("_k"), F.col("_v")
-    scope = None
-    for key, (lo, hi, _) in tasks.items():
-        c = (k == F.lit(key)) & _in_range(v, lo, hi)
-        scope = c if scope is None else scope | c
-    rng = long_vals.where(scope)
-    grid = [i / buckets for i in range(1, buckets)]
-    cuts = {r[0]: r[1] for r in rng.groupBy("_k").agg(F.percentile_approx(v, grid, accuracy)).collect()}
-    slice_expr = None
-    for key, cs in cuts.items():
-        e = _slice_of(v, cs)
-        slice_expr = F.when(k == F.lit(key), e) if slice_expr is None else slice_expr.when(k == F.lit(key), e)
-    counts = {(r[0], r[1]): r[2] for r in rng.groupBy("_k", slice_expr.alias("_b")).agg(F.count(F.lit(1))).collect()}
-
-    out: dict = {}
-    fetch, refine = [], {}
-    for key, (lo, hi, ranks) in tasks.items():
-        cs = cuts.get(key) or []
-        starts, acc = [], 0
-        for b in range(len(cs) + 1):
-            starts.append(acc)
-            acc += counts.get((key, b), 0)
-        for r in ranks:
-            b = max(i for i in range(len(cs) + 1) if starts[i] <= r and counts.get((key, i), 0) > 0)
-            b_lo = lo if b == 0 else cs[b - 1]
-            b_hi = hi if b == len(cs) else cs[b]
-            n_b = counts[(key, b)]
-            if n_b <= MAX_COLLECT or (b_lo is not None and b_lo == b_hi):
-                fetch.append((key, b_lo, b_hi, r, starts[b]))
-            else:
-                t = refine.setdefault((key, b_lo, b_hi), [])
-                t.append((r, starts[b]))
-    if fetch:
-        cond = None
-        for key, b_lo, b_hi, _, _ in {(f[0], f[1], f[2], 0, 0) for f in fetch}:
-            c = (k == F.lit(key)) & _in_range(v, b_lo, b_hi)
-            cond = c if cond is None else cond | c
-        pairs = sorted((r[0], r[1], r[2]) for r in
-                       rng.where(cond).groupBy("_k", "_v").agg(F.count(F.lit(1))).collect())
-        for key, b_lo, b_hi, r, start in fetch:
-            run = start
-            for kk, x, c in pairs:
-                if kk != key or not ((b_lo is None or x > b_lo) and (b_hi is None or x <= b_hi)):
-                    continue
-                if run <= r < run + c:
-                    out[(key, r)] = x
-                    break
-                run += c
-    for (key, b_lo, b_hi), rs in refine.items():
-        sub = _select_ranks(long_vals, {key: (b_lo, b_hi, [r - st for r, st in rs])}, buckets, accuracy)
-        for r, st in rs:
-            out[(key, r)] = sub[(key, r - st)]
-    return out
-
-
-def _rank_plan(n: int, probs: Sequence[float]):
-    plan = []
-    for p in probs:
-        if n == 0:
-            plan.append(None)
-            continue
-        pos = p * (n - 1)
-        r0 = int(pos // 1)
-        frac = pos - r0
-        plan.append((r0, min(r0 + 1 if frac > 0 else r0, n - 1), frac))
-    return plan
-
-
-def global_quantiles(df: DataFrame, spec: dict[str, Sequence[float]], accuracy: int = 10000,
-                     buckets: int = 64) -> dict[str, tuple[int, list]]:
+    found: dict = {}
+    while tasks:
+        d = 2.0 / accuracy
+        sketches = df.agg(*[F.percentile_approx(
+            F.when(_between(F.col(c).cast("double"), lo, hi), F.col(c).cast("double")),
+            sorted({min(1.0, max(0.0, (r - skipped) / max(n - 1, 1) + e)) for r in ranks for e in (-d, d)}), accuracy)
+            for c, lo, hi, skipped, n, ranks in tasks]).first()
+        cuts = [sorted(set(values)) for values in sketches]
+        counted = iter(df.agg(*[count for (c, lo, hi, *_), cs in zip(tasks, cuts) for low, cut in zip([lo, *cs], cs)
+                                for count in (F.count_if(_between(F.col(c).cast("double"), low, cut)),
+                                              F.count_if(F.col(c).cast("double") == F.lit(cut)))]).first())
+        fetched, refined = [], []
+        for (c, lo, hi, skipped, n, ranks), cs in zip(tasks, cuts):
+            start, end = skipped, skipped + n
+            for low, cut in zip([lo, *cs], [*cs, hi]):
+                last = cut is hi
+                inside = end - start if last else next(counted)
+                wanted = [r for r in ranks if start <= r < start + inside]
+                if wanted:
+                    (fetched if inside <= MAX_COLLECT else refined).append((c, low, cut, start, inside, wanted))
+                start += inside
+                if not last:
+                    equal = next(counted)
+                    found.update({(c, r): cut for r in ranks if start <= r < start + equal})
+                    start += equal
+        if fetched:
+            pairs = df.select(F.explode(F.array(*[
+                F.when(_between(F.col(c).cast("double"), lo, hi), F.struct(F.lit(i).alias("i"), F.col(c).cast("double").alias("v")))
+                for i, (c, lo, hi, *_) in enumerate(fetched)])).alias("s")).where("s IS NOT NULL").groupBy("s").count().collect()
+            for i, (c, _, _, start, _, wanted) in enumerate(fetched):
+                for value, count in sorted((r["s"]["v"], r["count"]) for r in pairs if r["s"]["i"] == i):
+                    found.update({(c, r): value for r in wanted if start <= r < start + count})
+                    start += count
+        tasks = refined
+    return found
+
+
+def global_quantiles(df: DataFrame, spec: dict[str, Sequence[float]], accuracy: int = 10000) -> dict[str, tuple[int, list]]:
     """Exact quantiles of several columns over the whole table, computed together.
 
-    Returns {column: (n, [quantile per probability])}, NULL quantiles when n = 0.
-
-    Pass 1 is one aggregate: per column the count and sketch values at p - d and
-    p + d (d = 2 / accuracy), which bracket the true quantile because the sketch's
-    rank error is at most n / accuracy. Pass 2 is one aggregate too: per column and
-    probability the count of values below the bracket, and the values inside it
-    (about 4n / accuracy of them). If a bracket would be too large or fails its
-    check, that column falls back to slice refinement.
+    Returns {column: (n, [quantile per probability])}, NULL quantiles when n = 0. They interpolate linearly between the
+    order statistics around p * (n - 1), which `_select_ranks` finds the same way at every size.
     """
-    cols = list(spec)
-    d = 2.0 / accuracy
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(c).cast("double")
-        edges = []
-        for p in spec[c]:
-            edges += [max(0.0, p - d), min(1.0, p + d)]
-        aggs += [F.count(v).alias(f"_n{i}"), F.percentile_approx(v, edges, accuracy).alias(f"_e{i}")]
-    first = df.agg(*aggs).first()
-
-    result, brackets = {}, {}
-    for i, c in enumerate(cols):
-        n = first[f"_n{i}"]
-        plan = _rank_plan(n, spec[c])
-        result[c] = (n, plan)
-        if n and 4.0 * n / accuracy + 2 <= MAX_COLLECT:
-            e = first[f"_e{i}"]
-            brackets[i] = [(e[2 * j], e[2 * j + 1]) for j in range(len(spec[c]))]
-    got: dict = {}
-    if brackets:
-        aggs = []
-        for i, br in brackets.items():
-            v = F.col(cols[i]).cast("double")
-            inside = None
-            for j, (lo, hi) in enumerate(br):
-                aggs.append(F.count_if(v < F.lit(lo)).alias(f"_b{i}_{j}"))
-                c = v.between(F.lit(lo), F.lit(hi))
-                inside = c if inside is None else inside | c
-            aggs.append(F.collect_list(F.when(inside, v)).alias(f"_in{i}"))
-        second = df.agg(*aggs).first()
-        for i, br in list(brackets.items()):
-            vals = sorted(second[f"_in{i}"])
-            n, plan = result[cols[i]]
-            ok = True
-            for j, (lo, hi) in enumerate(br):
-                below = second[f"_b{i}_{j}"]
-                seg = [x for x in vals if lo <= x <= hi]
-                r0, r1, _ = plan[j]
-                if not (below <= r0 and r1 < below + len(seg)):
-                    ok = False
-                    break
-                got[(i, r0)] = seg[r0 - below]
-                got[(i, r1)] = seg[r1 - below]
-            if not ok:
-                del brackets[i]
-    rest = {i: (None, None, sorted({r for x in result[c][1] for r in (x[0], x[1])}))
-            for i, c in enumerate(cols) if result[c][0] and i not in brackets}
-    if rest:
-        long_vals = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("_k"), F.col(cols[i]).cast("double").alias("_v")) for i in rest
-        ])).alias("_s")).select("_s._k", "_s._v").where(F.col("_v").isNotNull())
-        got.update(_select_ranks(long_vals, rest, buckets, 2000))
+    counts = dict(zip(spec, df.agg(*[F.count(F.col(c).cast("double")) for c in spec]).first()))
+
+    def around(p: float, n: int) -> tuple[int, int, float]:
+        position = p * (n - 1)
+        low = int(position)
+        return low, min(low + 1, n - 1) if position > low else low, position - low
 
+    tasks = [(c, None, None, 0, counts[c], sorted({r for p in probs for r in around(p, counts[c])[:2]}))
+             for c, probs in spec.items() if counts[c] and probs]
+    found = _select_ranks(df, tasks, accuracy)
     out = {}
-    for i, c in enumerate(cols):
-        n, plan = result[c]
-        qs = []
-        for x in plan:
-            if x is None:
-                qs.append(None)
-            else:
-                r0, r1, frac = x
-                lo, hi = got[(i, r0)], got[(i, r1)]
-                qs.append(lo + frac * (hi - lo))
-        out[c] = (n, qs)
+    for c, probs in spec.items():
+        quantiles = []
+        for p in probs:
+            if not counts[c]:
+                quantiles.append(None)
+                continue
+            low, high, share = around(p, counts[c])
+            quantiles.append(found[c, low] + share * (found[c, high] - found[c, low]))
+        out[c] = (counts[c], quantiles)
     return out
 
 
-def _global_quantiles(vals: DataFrame, probs, names, buckets: int, accuracy: int) -> DataFrame:
+def _global_quantiles(vals: DataFrame, probs, names) -> DataFrame:
     n, qs = global_quantiles(vals, {"_v": list(probs)})["_v"]
     schema = "n long, " + ", ".join(f"`{nm}` double" for nm in names)
     return vals.sparkSession.createDataFrame([(n, *qs)], schema)

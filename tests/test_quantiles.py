@@ -39,15 +39,26 @@ def test_global_quantiles_match_brute_force(spark, seed):
         assert g == pytest.approx(brute(clean, p), rel=1e-12, abs=1e-9)
 
 
-def test_refinement_path_when_brackets_are_too_large(spark, monkeypatch):
-    monkeypatch.setattr(Q, "MAX_COLLECT", 40)
+@pytest.mark.parametrize("limit", [40, 1])
+def test_stretches_too_long_to_fetch_are_narrowed(spark, monkeypatch, limit):
+    monkeypatch.setattr(Q, "MAX_COLLECT", limit)
     vals = sample(3, 4000)
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     clean = [v for v in vals if v is not None]
-    n, got = Q.global_quantiles(df, {"x": [0.1, 0.5, 0.9]}, accuracy=100, buckets=8)["x"]
+    n, got = Q.global_quantiles(df, {"x": [0.1, 0.5, 0.9]}, accuracy=100)["x"]
     assert got == pytest.approx([brute(clean, p) for p in (0.1, 0.5, 0.9)])
 
 
+def test_ranks_on_values_that_many_rows_repeat(spark, monkeypatch):
+    monkeypatch.setattr(Q, "MAX_COLLECT", 2)
+    vals = [float(x) for x in [1] * 500 + [2] * 700 + [3] * 2 + [4] * 800 + list(range(5, 40))]
+    df = spark.createDataFrame([(v, -v) for v in vals], "x double, y double")
+    probs = [0.0, 0.25, 0.5, 0.59, 0.75, 0.99, 1.0]
+    got = Q.global_quantiles(df, {"x": probs, "y": probs}, accuracy=50)
+    assert got["x"][1] == pytest.approx([brute(vals, p) for p in probs])
+    assert got["y"][1] == pytest.approx([brute([-v for v in vals], p) for p in probs])
+
+
 def test_empty_input_gives_nulls(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert Q.global_quantiles(df, {"x": [0.5]})["x"] == (0, [None])
