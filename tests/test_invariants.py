@@ -1,5 +1,6 @@
 """Laws the jobs must keep: conservation, reconciliation, idempotence, row counts."""
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import to_number
@@ -91,9 +92,14 @@ def test_every_cleaning_tier_log_reconciles(spark, tiny):
     from tambo.plans.ledger_common import ledger
     from tambo.plans.registry_audit import registry
     from tambo.plans.survey_audit import survey
+    from tambo.sources.tables import with_stored_order
+
+    def stored(spark, tables):
+        return with_stored_order(registry(spark, tables))
+
     tiers = [(ledger, silver.revenue_simple_steps()), (ledger, silver.revenue_intermediate_steps()),
-             (ledger, silver.revenue_advanced_steps()), (registry, silver.registry_simple_steps()),
-             (registry, silver.registry_intermediate_steps()), (registry, silver.registry_advanced_steps()),
+             (ledger, silver.revenue_advanced_steps()), (stored, silver.registry_simple_steps()),
+             (stored, silver.registry_intermediate_steps()), (stored, silver.registry_advanced_steps()),
              (survey, silver.survey_simple_steps()), (survey, silver.survey_intermediate_steps()),
              (survey, silver.survey_advanced_steps(2026))]
     for load, steps in tiers:
@@ -105,3 +111,11 @@ def test_every_cleaning_tier_log_reconciles(spark, tiny):
         for before, after in zip(rows, rows[1:]):
             assert before[6] == after[5]
         assert rows[0][5] - sum(r[3] for r in rows if r[4] == "drop") == n_out
+
+
+def test_registry_keeps_the_first_stored_row_of_a_code(spark, tiny):
+    got = silver.silver_registry_simple(spark, tiny).toPandas()
+    want = pd.read_parquet(f"{tiny}/muni_registry.parquet").dropna(subset=["ubigeo"] + silver.NAME_COLUMNS)
+    want = want.drop_duplicates("ubigeo")
+    want = want[want.ubigeo.str.fullmatch(r"\d{6}") & want.tipomuni.between(1, 5)]
+    assert dict(zip(got.ubigeo, got.idmunici.fillna(""))) == dict(zip(want.ubigeo, want.idmunici.fillna("")))
