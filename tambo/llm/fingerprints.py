@@ -10,20 +10,25 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambo.llm.common import mixed, rejoin, staged
+from tambo.llm.set_join import components
 
 PLACES = 64
 
 #: Characters share coins by class; coins repeat after a period of steps.
 CLASSES, PERIOD = 64, 1 << 16
 
+#: Texts that agree in a band and are compared by one task, about.
+TOGETHER = 2_000
+
 
 @functools.lru_cache(maxsize=1)
 def waits() -> np.ndarray:
@@ -175,32 +180,110 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
              "near_edited double, near_next double")
 
 
-def agreement(a: Column, b: Column) -> Column:
-    """`likeness` of two fingerprint columns."""
-    @F.pandas_udf("double")
-    def of(x: pd.Series, y: pd.Series) -> pd.Series:
-        return pd.Series([likeness(p, q) for p, q in zip(x, y)], dtype="float64")
-
-    return of(a, b)
+def alike(x: np.ndarray, y: np.ndarray, least: float) -> np.ndarray:
+    """Whether fingerprints, the last axis of `x` and `y`, are at least `least` alike. One of each two fills a place."""
+    same, used = ((x == y) & (x > 0)).sum(axis=-1), ((x > 0) | (y > 0)).sum(axis=-1)
+    return same / used >= least
 
 
-def near_copies(prints: DataFrame, least: float = 0.8, bands: int = 8, width: int = 4) -> DataFrame:
-    """Add near_id: the smallest doc_id that agrees in a band and whose fingerprint is at least `least` alike, or its own.
+def links_within(group: np.ndarray, prints: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """For all rows of a group that pairs at least `least` alike connect, each with the first of them.
 
-    A band is `width` places of `prints` (doc_id, fingerprint). Each text is compared with the first text of each of
-    its bands, so a band that thousands share costs one comparison each. Texts that fill no place are near to nothing.
+    `group` is sorted. Each row is compared with the first of its group. What that leaves unconnected is compared with
+    all other rows of the group.
+    """
+    start = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
+    end = np.append(start[1:], len(group))
+    first = np.repeat(start, end - start)
+    near = alike(prints, prints[first], least)
+    linked = np.flatnonzero(near & (first != np.arange(len(group))))
+    a, b = [linked], [first[linked]]
+    for i in np.flatnonzero(~np.logical_and.reduceat(near, start)):
+        rows = np.arange(start[i], end[i])
+        head, reached, left = start[i], rows[near[rows]][1:], rows[~near[rows]]
+        while len(left):
+            if not len(reached):
+                head, reached, left = left[0], left[:1], left[1:]
+                continue
+            some, reached = np.split(reached, [max(1, 10_000 // len(left))])
+            hit = alike(prints[some][:, None], prints[left][None], least).any(axis=0)
+            a.append(left[hit])
+            b.append(np.full(hit.sum(), head))
+            reached, left = np.append(reached, left[hit]), left[~hit]
+    return np.concatenate(a), np.concatenate(b)
+
+
+def links(rows: DataFrame, nodes: DataFrame, keys: list[str], least: float) -> DataFrame:
+    """Links (a, b) that connect the near copies among the `rows` (node) with equal `keys`; `nodes` has fingerprints."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame()
+        for batch in itertools.chain(batches, [None]):
+            rows = held if batch is None else pd.concat([held, batch], ignore_index=True)
+            if not len(rows):
+                continue
+            differs = (rows[keys] != rows[keys].shift()).any(axis=1).to_numpy()
+            whole = len(rows) if batch is None else int(np.flatnonzero(differs)[-1])  # the last group may go on
+            rows, held = rows.iloc[:whole], rows.iloc[whole:]
+            if whole:
+                prints = np.frombuffer(b"".join(rows["fingerprint"]), dtype=np.uint8).reshape(-1, PLACES)
+                ends = links_within(np.cumsum(differs[:whole]), prints, least)
+                yield pd.DataFrame({f"{side}_{c}": rows[c].to_numpy()[at] for side, at in zip("ab", ends)
+                                    for c in ("doc_id", "part")})
+
+    full = rows.join(nodes, "node").select(*keys, "node.*", "fingerprint")
+    found = full.repartition(*keys).sortWithinPartitions(*keys, "doc_id", "part").mapInPandas(
+        run, "a_doc_id long, a_part int, b_doc_id long, b_part int")
+    return found.select(*[F.struct(F.col(f"{side}_doc_id").alias("doc_id"), F.col(f"{side}_part").alias("part")).alias(side)
+                          for side in "ab"]).distinct()
+
+
+def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
+    """Add near_id to `prints` (doc_id, fingerprint): the smallest doc_id that a text reaches by links, its own included.
+
+    Texts whose fingerprints are at least `least` (above 0) alike are linked. Texts that fill no place are near to nothing.
+
+    Fingerprints are cut into bands, so narrow that linked texts have fewer places that differ than bands that either
+    fills. They must then agree in a whole band, and only texts that do are compared. Equal fingerprints count as one.
+    A band that more than `TOGETHER` share is dealt out to shares. Texts that links within the shares leave unconnected
+    then meet all others of the band.
     """
-    keys = F.array(*[F.xxhash64(F.lit(b), *[F.substring("fingerprint", 1 + b * width + i, 1) for i in range(width)])
-                     for b in range(bands)])
-    banded = prints.where(F.col("fingerprint") != F.lit(bytes(PLACES))).select("doc_id", F.explode(keys).alias("band"))
-    first = banded.groupBy("band").agg(F.min("doc_id").alias("other"), F.max("doc_id").alias("_last")).where(
-        "other != _last").drop("_last")
-    pairs = rejoin(banded, first, ["band"], "inner").where("other < doc_id").select("doc_id", "other").distinct()
-    own = prints.select("doc_id", "fingerprint")
-    theirs = own.select(F.col("doc_id").alias("other"), F.col("fingerprint").alias("_theirs"))
-    near = pairs.join(own, "doc_id").join(theirs, "other").where(agreement(F.col("fingerprint"), F.col("_theirs")) >= least)
-    return rejoin(prints, near.groupBy("doc_id").agg(F.min("other").alias("near_id")), ["doc_id"]).withColumn(
-        "near_id", F.coalesce("near_id", "doc_id"))
+    width = next(w for w in (32, 16, 8, 4, 2, 1) if (1 - least) * w < 1)
+    firsts = prints.where(F.col("fingerprint") != F.lit(bytes(PLACES))).groupBy("fingerprint").agg(
+        F.min("doc_id").alias("doc_id"))
+    part = F.row_number().over(Window.partitionBy("doc_id").orderBy("fingerprint"))  # a doc_id can have several texts
+    nodes = staged(firsts.select(F.struct("doc_id", part.alias("part")).alias("node"), "fingerprint"))
+    bands = [(i, F.substring("fingerprint", 1 + i, width)) for i in range(0, PLACES, width)]
+    keys = F.array_compact(F.array(*[F.when(b != F.lit(bytes(width)), F.xxhash64(F.lit(i), b)) for i, b in bands]))
+    banded = nodes.select("node", F.explode(keys).alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+
+    def share(n: Column, salt: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(salt)), F.ceil(n / TOGETHER)).cast("int")
+
+    met = staged(rejoin(banded, shared, ["band"], "inner").withColumn("share", share(F.col("n"), 0)))
+    roots = components(links(met.select("band", "share", "node"), nodes, ["band", "share"], least))
+
+    crowded = met.where(F.col("n") > TOGETHER).select("band", "node")
+    if not crowded.isEmpty():
+        placed = staged(rejoin(crowded, roots.withColumnRenamed("a", "node"), ["node"]).withColumn(
+            "root", F.coalesce("root", "node")))
+        main = placed.groupBy("band", "root").agg(F.count("*").alias("n")).groupBy("band").agg(
+            F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("n")).select(
+            "band", "n", F.col("main.root").alias("main"), (F.col("n") - F.col("main.n")).alias("others")).where("others > 0")
+        # Cells of a grid: those outside the main group fill a row of cells each, and all texts fill a column.
+        row, column = share(F.col("others"), 1), share(F.col("n"), 2)
+        down = F.transform(F.sequence(F.lit(0), F.ceil(F.col("others") / TOGETHER).cast("int") - 1),
+                           lambda r: F.struct(r.alias("row"), column.alias("column")))
+        across = F.transform(F.sequence(F.lit(0), F.ceil(F.col("n") / TOGETHER).cast("int") - 1),
+                             lambda c: F.struct(row.alias("row"), c.alias("column")))
+        cells = F.when(F.col("root") == F.col("main"), down).otherwise(F.array_union(down, across))
+        dealt = rejoin(placed, main, ["band"], "inner").select("band", "node", F.explode(cells).alias("cell"))
+        more = links(dealt.select("band", "cell.*", "node"), nodes, ["band", "row", "column"], least)
+        roots = components(roots.withColumnRenamed("root", "b").union(more))
+
+    near = nodes.join(roots.withColumnRenamed("a", "node"), "node", "left").select(
+        "fingerprint", F.coalesce("root.doc_id", "node.doc_id").alias("near_id"))
+    return rejoin(prints, near, ["fingerprint"]).withColumn("near_id", F.coalesce("near_id", "doc_id"))
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

@@ -230,3 +230,26 @@ def test_fingerprints(docs):
     for i, t in rows:
         prints[t].add(bytes(got[i].fingerprint))
     assert all(len(p) == 1 for p in prints.values())
+
+
+@pytest.mark.parametrize("together", [fingerprints.TOGETHER, 20])
+def test_near_copies_reach_their_whole_group(spark, monkeypatch, together):
+    """Made-up copies that are near an original with a larger doc_id, but seldom near each other."""
+    monkeypatch.setattr(fingerprints, "TOGETHER", together)
+    rng = np.random.default_rng(5)
+    rows = []
+    for group, filled in enumerate((64, 64, 5, 40)):
+        original = np.where(np.arange(64) < filled, rng.integers(1, 256, 64), 0).astype(np.uint8)
+        for i in range(100):
+            changed = (rng.random(64) < 0.14) & (original > 0) & (i < 99)
+            rows.append((4 * i + group, np.where(changed, rng.integers(1, 256, 64), original).astype(np.uint8).tobytes()))
+    rows += [(1000, rows[7][1]), (3, rows[150][1]), (1001, bytes(64)), (1002, bytes(64))]
+    root = list(range(len(rows)))
+    for i, (_, a) in enumerate(rows):
+        for j, (_, b) in enumerate(rows[:i]):
+            if root[i] != root[j] and any(a) and any(b) and fingerprints.likeness(a, b) >= 0.8:
+                root = [root[j] if r == root[i] else r for r in root]
+    least = {r: min(d for (d, _), own in zip(rows, root) if own == r) for r in root}
+    got = fingerprints.near_copies(spark.createDataFrame(rows, "doc_id long, fingerprint binary")).collect()
+    assert sorted((r.doc_id, bytes(r.fingerprint), r.near_id) for r in got) == sorted(
+        (d, p, least[r]) for (d, p), r in zip(rows, root))
