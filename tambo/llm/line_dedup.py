@@ -26,9 +26,6 @@ from tambo.sources.io import materialize
 #: Cells of the table that orders words by how common they are. Its size is fixed, so every task can have it.
 CELLS = 1 << 20
 
-#: Lines with fewer words are never removed: headings, closing brackets and greetings repeat without being copies.
-LEAST_WORDS = 8
-
 #: Lines before it that a line meets first, under each word of its prefix.
 NEAREST = 16
 
@@ -50,9 +47,9 @@ def word_counts(docs: DataFrame) -> np.ndarray:
         cell = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cell.astype(np.int32), "n": total[cell]})
 
-    found = docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select("text").mapInPandas(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     table = np.zeros(CELLS, dtype=np.int64)
-    table[found["cell"].to_numpy(dtype=np.int64)] = found["n"].to_numpy()
+    table[found["cell"].to_numpy()] = found["n"].to_numpy()
     return table
 
 
@@ -83,9 +80,9 @@ def word_sets(texts: Sequence[str], least_words: int, rank: np.ndarray) -> tuple
 
 
 def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
-    """For each long line: its number of distinct words, a 128-bit key that equal sets share, a parity sketch, and its
-    prefix, the rarest words. Words that occur only once in the corpus are left out of it; `skipped` counts them.
-    `shares` tells to how many tasks the lines under a word are dealt out."""
+    """For each line of at least `least_words` words: its number of distinct words, a 128-bit key that equal sets share, a
+    parity sketch, and its prefix, the rarest words. Words that occur only once in the corpus are left out of it; `skipped`
+    counts them. `shares` tells to how many tasks the lines under a word are dealt out."""
     counts = word_counts(docs)
     order = np.argsort(counts, kind="stable")
     rank = np.empty(CELLS, dtype=np.int32)
@@ -106,7 +103,9 @@ def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
                 np.cumsum(mixed(word + np.uint64(1)), out=sums[0, 1:])
                 np.cumsum(mixed(word ^ np.uint64(0x5851F42D4C957F2D)), out=sums[1, 1:])
                 keys = (sums[:, end] - sums[:, end - size]).view(np.int64)
-                rarest = np.arange(len(word)) - (end - size)[owner] < (size - -(-size * percent // 100) + 1)[owner]
+                # A set so small that one word more or less is too much matches only equal sets and needs no prefix.
+                length = np.where(size * 100 >= percent * (size + 1), size - -(-size * percent // 100) + 1, 0)
+                rarest = np.arange(len(word)) - (end - size)[owner] < length[owner]
                 owner_p, prefix = owner[rarest], word[rarest]
                 common = rank[prefix % np.uint64(CELLS)]
                 kept = common >= once
@@ -148,10 +147,11 @@ def matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return staged(pairs.where(alike).select("line.*").distinct())
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
+def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
     """For each document (doc_id, text) with such lines: doc_id and `repeats`, the numbers (from 0) of the lines to go.
 
-    A line goes if an earlier line, by doc_id and then by place, has a word set at least `percent` % alike.
+    A line goes if an earlier line, by doc_id and then by place, has a word set at least `percent` % alike. Blank lines
+    and lines of fewer than `least_words` words stay.
     """
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -195,7 +195,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_
     return copies.union(close).union(far).groupBy("doc_id").agg(F.collect_set("part").alias("repeats"))
 
 
-def remove_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
     """`docs` with the repeated lines taken out of `text`, and `lines_removed`, their number.
 
     All other columns are kept. NULL and empty texts, and rows without a doc_id, stay as they are. Of rows that repeat

@@ -130,7 +130,7 @@ def test_near_duplicates_of_a_chain_of_edits(spark):
 def without_repeats(docs):
     """Every text without the lines that an earlier line matches, by comparing all pairs of lines."""
     lines = sorted((i, n, frozenset(w.lower() for w in WORDS.findall(line))) for i, t in texts(docs) for n, line in
-                   enumerate(t.split("\n")) if len(WORDS.findall(line)) >= line_dedup.LEAST_WORDS)
+                   enumerate(t.split("\n")) if WORDS.findall(line))
     go = {(j, m) for j, m, b in lines for i, n, a in lines
           if (i, n) < (j, m) and 100 * len(a & b) >= 80 * len(a | b)}
     return {(i, "\n".join(line for n, line in enumerate(t.split("\n")) if (i, n) not in go)) for i, t in texts(docs)}
@@ -142,6 +142,15 @@ def test_line_dedup_removes_later_matches(docs):
     assert {(r.doc_id, r.text or "") for r in got.collect()} == without_repeats(docs) and got.count() == docs.count()
 
 
+def test_line_dedup_removes_short_lines(spark):
+    """Made-up headings, a script without spaces, and sets of few words that are just alike or just not."""
+    rows = [(1, "Contents\n\nこんにちは世界。\n}"), (2, "contents\n\nこんにちは世界。\none two three four"),
+            (3, "one two three four five\none two three\n}\n")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {
+        1: (rows[0][1], 0), 2: ("\none two three four", 2), 3: ("one two three\n", 2)}
+
+
 @pytest.mark.parametrize("together", [line_dedup.TOGETHER, 30])
 def test_line_dedup_under_crowded_words(spark, monkeypatch, together):
     """Lines that share words with more lines than they meet at first, and match only a distant one."""
