@@ -87,21 +87,22 @@ _POW = _powers(_BASE, _PIECE + 1)
 _INV = _powers(pow(_BASE, -1, 1 << 64), _PIECE + 1)
 
 
-def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of each word of a UTF-8 text, A-Z read as a-z, and where it begins. ASCII white space parts words.
+def word_hashes(text: bytes, parts: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each word of a UTF-8 text, A-Z read as a-z, and where it begins.
 
-    Works on pieces of a megabyte that end between words, so memory stays near the size of the text.
+    `parts` marks the bytes that part words, ASCII white space if not given. Works on pieces of a megabyte that end
+    between words, so memory stays near the size of the text.
     """
     hashes, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     start = 0
     while start < len(text):
         raw = np.frombuffer(text, dtype=np.uint8, count=min(len(text) - start, _PIECE), offset=start)
-        space = _SPACE[raw]
+        space = parts[raw]
         if start + len(raw) < len(text):
             gaps = np.flatnonzero(space)
             if not len(gaps):  # a word longer than a piece: take it whole
                 stop = start + len(raw)
-                while stop < len(text) and not _SPACE[text[stop]]:
+                while stop < len(text) and not parts[text[stop]]:
                     stop += 1
                 hashes.append(_long_word(text[start:stop]))
                 places.append(np.array([start]))
