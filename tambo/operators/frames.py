@@ -86,14 +86,6 @@ def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
     return out.distinct()
 
 
-def union_violations(df: DataFrame, rules) -> DataFrame:
-    """Rows failing at least one rule, each once (one filter on the OR of the predicates)."""
-    cond = F.lit(False)
-    for r in rules:
-        cond = cond | r.predicate
-    return df.where(cond)
-
-
 def values_outside(df: DataFrame, expr: Column, allowed: Sequence | DataFrame) -> DataFrame:
     """Observed non-NULL values (with row counts) that are not in the allowed set."""
     vals = df.select(expr.alias("value")).where(F.col("value").isNotNull())

@@ -133,6 +133,11 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         pct("affected", "total").alias("percentage"), "severity", "unit", "scored")
 
 
+def broken_rules(rules: Sequence[Rule]) -> Column:
+    """The names of the rules that a row breaks, in alphabetical order; empty for a clean row. All in one pass."""
+    return F.array_compact(F.array(*[F.when(r.predicate, F.lit(r.name)) for r in sorted(rules, key=lambda r: r.name)]))
+
+
 def duplicate_groups(df: DataFrame, keys: Sequence[str], rule: str, dropna: bool = False) -> DataFrame:
     """Rows in repeated groups of `keys` (NULL equals NULL) and the surplus a dedup removes.
 

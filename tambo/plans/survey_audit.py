@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tambo.functions.columns import full_match, is_blank, parse_day_first, parse_iso_then_day_first
 from tambo.operators import reports
 from tambo.operators.rules import Rule, check_range, duplicate_groups, evaluate_rules, violation
+from tambo.sources.io import MISSING_MARKS, read_delimited
 from tambo.sources.tables import SURVEY, read_table
 
 IDS = ["SEC_EJEC", "FORMULARIO_ID", "PREGUNTA_ID", "RESPUESTA_ID"]
@@ -19,10 +20,21 @@ EMAIL_PATTERN = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}"
 SURVEY_YEAR = 2022
 
 
+#: The columns that audits work on, and their types.
+WORKING_COLUMNS = {"SEC_EJEC": "bigint", "ANO_APLICACION": "int", "ANO_ESTADISTICA": "int", "MES_ESTADISTICA": "int",
+                   "FORMULARIO_ID": "bigint", "PREGUNTA_ID": "bigint", "RESPUESTA_ID": "bigint", "RESPUESTA_TEXTO": "string",
+                   "RESPUESTA_DECIMAL": "double", "RESPUESTA_ENTERO": "double"}
+
+
 def survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, SURVEY)
 
 
+def read_survey_export(spark: SparkSession, path: str) -> DataFrame:
+    """The survey's working columns from its comma-separated export. A single space also stands for no value there."""
+    return read_delimited(spark, path, types=WORKING_COLUMNS, missing=[*MISSING_MARKS, " "])
+
+
 def rule_catalog() -> list[Rule]:
     dec, ent = F.col("RESPUESTA_DECIMAL"), F.col("RESPUESTA_ENTERO")
     id_bad = F.lit(False)

@@ -4,7 +4,8 @@ Outputs go under the shared folder the cluster names in `spark.checkpoint.dir`.
 A table is "replaced" by writing a new version folder, `<root>/<name>/run=<id>`,
 and readers take the newest run: earlier versions are never deleted, a failed
 write never leaves a half-replaced table, and a lost executor only redoes its
-own tasks.
+own tasks. Tables that belong together are written to one version folder, and a
+pointer written last makes it current, so readers never see two versions mixed.
 """
 
 from __future__ import annotations
@@ -12,10 +13,13 @@ from __future__ import annotations
 import datetime as _dt
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tambo.functions.columns import trim_ws
+
 
 def work_root(spark: SparkSession) -> str:
     """The shared output folder: `spark.checkpoint.dir` from the session.
@@ -65,24 +69,56 @@ def read_current(spark: SparkSession, name: str, root: str | None = None) -> Dat
     return versions.where(F.col("run") == latest).drop("run")
 
 
+def point_to(spark: SparkSession, name: str, run_id: str) -> None:
+    """Make version `run_id` of a set of tables the current one. Call it last, when all its tables are stored."""
+    spark.createDataFrame([(run_id,)], "version string").coalesce(1).write.mode("errorifexists").parquet(
+        f"{work_root(spark)}/{name}/current/run={run_id}")
+
+
+def version_folder(spark: SparkSession, name: str, run_id: str | None = None) -> str:
+    """The folder of a version of a set of tables: the current one, unless `run_id` names another."""
+    if run_id is None:
+        run_id = spark.read.parquet(f"{work_root(spark)}/{name}/current").agg(F.max("version")).first()[0]
+    return f"{work_root(spark)}/{name}/version={run_id}"
+
+
 def write_json(df: DataFrame, path: str) -> str:
     """UTF-8 JSON lines, one file per task; never overwrites."""
     df.write.mode("errorifexists").json(path)
     return path
 
 
+#: Texts that stand for a missing value in delimited exports, as pandas reads them by default.
+MISSING_MARKS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                 "NULL", "NaN", "None", "n/a", "nan", "null"]
+
+#: Encodings that Spark knows by another name.
+ENCODINGS = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "utf-8-sig": "UTF-8"}
+
+# A quote inside a field is doubled, and fields keep their outer white space.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = ",") -> str:
+    """Headed UTF-8 text that `read_delimited` reads back unchanged; NULL is an empty field. Never overwrites."""
+    df.write.options(**CSV_OPTIONS, sep=sep, emptyValue="").mode("errorifexists").csv(path)
+    return path
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
-                   schema: str | None = None) -> DataFrame:
-    """Headed CSV read with every column as text (types are cast later, leniently).
+                   types: dict[str, str] | None = None, missing: Sequence[str] = ("",)) -> DataFrame:
+    """Headed delimited text: the columns of `types` by name, with these types, or else all columns as text.
 
-    Latin-1 is named ISO-8859-1 in Spark; a UTF-8 byte-order mark is dropped by the reader.
+    A field is NULL if its whole text is one of `missing` (case and spaces matter), or if it doesn't fit its type. Text
+    keeps its outer spaces, quotes and line breaks. All files of `path` must have the same header; reading fails
+    otherwise. As a field may hold line breaks, a task reads a whole file. A UTF-8 byte-order mark is dropped.
     """
-    enc = {"latin-1": "ISO-8859-1", "latin1": "ISO-8859-1", "utf-8-sig": "UTF-8"}.get(encoding.lower(), encoding)
-    r = spark.read.option("header", True).option("sep", sep).option("encoding", enc).option(
-        "inferSchema", False).option("mode", "PERMISSIVE")
-    if schema:
-        r = r.schema(schema)
-    return r.csv(path)
+    text = spark.read.options(**CSV_OPTIONS, sep=sep, encoding=ENCODINGS.get(encoding.lower(), encoding), multiLine=True,
+                              enforceSchema=False, inferSchema=False).csv(path)
+    types = types or {c: "string" for c in text.columns}
+    fields = {c: F.when(~F.col(f"`{c}`").isin(list(missing)), F.col(f"`{c}`")) for c in types}
+    return text.select(*[(f if types[c] == "string" else trim_ws(f).try_cast(types[c])).alias(c) for c, f in fields.items()])
 
 
 def materialize(df: DataFrame) -> DataFrame:
