@@ -65,9 +65,3 @@ def pk_violations(df: DataFrame, id_col: str) -> DataFrame:
     counts = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("_c"))
     return counts.agg(F.coalesce(F.sum(F.when(F.col(id_col).isNull() | (F.col("_c") > 1), F.col("_c"))),
                                  F.lit(0)).cast("long").alias("violations"))
-
-
-def fk_violations(fact: DataFrame, key: str, dim: DataFrame) -> DataFrame:
-    """Fact rows whose key has no member in the dimension."""
-    members = dim.select(F.col(key)).distinct()
-    return fact.select(key).join(members, key, "left_anti").agg(F.count(F.lit(1)).cast("long").alias("violations"))
