@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tambo.functions.columns import compose_key, full_match, normalize_code
 from tambo.operators.joins import join_small
 from tambo.operators.profile import mode_per_group
-from tambo.operators.quantiles import exact_quantiles, global_quantiles, group_medians
+from tambo.operators.quantiles import exact_quantiles, global_quantiles, group_medians, group_quantiles
 from tambo.sources.io import materialize
 
 
@@ -229,6 +229,20 @@ def outliers_iqr_flag(df: DataFrame, cols: Sequence[str], k: float, prefix: str
                          else F.lit(False)).cast("int") for c in cols})
 
 
+def outliers_iqr_by_group(df: DataFrame, cols: Sequence[str], by: Sequence[str], k: float) -> DataFrame:
+    """Add the upper fence q3 + k * (q3 - q1) of the row's own group, `LIMITE_<col>`, and 0/1 `OUTLIER_<col>`.
+
+    Quartiles are exact. Rows with a NULL group key belong to no group and have no limit; without a limit, or without a
+    value, the flag is 0.
+    """
+    by = list(by)
+    quartiles = group_quantiles(df.dropna(subset=by), {c: [0.25, 0.75] for c in cols}, by)
+    limits = quartiles.select(*by, *[(F.col(f"{c}_q1") + k * (F.col(f"{c}_q1") - F.col(f"{c}_q0"))).alias(f"LIMITE_{c}")
+                                     for c in cols])
+    return join_small(df, materialize(limits), by).withColumns({
+        f"OUTLIER_{c}": F.coalesce(F.col(c) > F.col(f"LIMITE_{c}"), F.lit(False)).cast("int") for c in cols})
+
+
 def outliers_iqr_drop(df: DataFrame, cols: Sequence[str], k: float) -> tuple[DataFrame, list[tuple[str, float]]]:
     """Drop rows above each column's upper fence, column by column, recomputing on survivors.
 

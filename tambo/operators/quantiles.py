@@ -1,26 +1,19 @@
 """Exact quantiles that never gather a whole column or group into one task.
 
-Spark's `percentile` aggregate is exact but merges a map of every distinct value
-of a group in a single task, which does not survive a hot group holding a third
-of a 100 TB table. `exact_quantiles` instead selects order statistics in three
-distributed passes:
-
-1. per group, the row count and a fixed-size `percentile_approx` sketch whose
-   cut points split the values into about `buckets` equal slices;
-2. per (group, slice), the row count; a running sum over at most `buckets` rows
-   per group tells which slice holds each wanted rank and at what offset;
-3. only the rows of those slices are counted per distinct value, and a running
-   sum over those few distinct values picks the exact order statistic.
-
-A hot group is thus spread over `buckets` tasks, and repeated values collapse
-in the partial aggregation of step 3. Results interpolate linearly between the
-order statistics at position p * (n - 1), as pandas and `percentile` do.
-
-Whole-table quantiles take a shorter road: sketch values near the wanted ranks and the row
-counts at and between them are a few numbers, so they go through the driver, and only the
-(value, count) pairs of the short stretches that hold a wanted rank are fetched.
-Groups are checked first: when the largest group is below `GROUP_LIMIT` rows,
-Spark's exact `percentile` aggregate runs per group in one pass.
+Spark's `percentile` aggregate is exact but merges a map of every distinct value of a group in a single task, which does
+not survive a hot group holding a third of a 100 TB table. Here aggregates of counts narrow down where a wanted order
+statistic lies.
+
+*Grouped quantiles* (`group_quantiles`) count each group's values by buckets that keep their order, with the least and the
+greatest value of each bucket. The counts tell in which bucket a wanted rank falls. If it isn't the bucket's least or
+greatest value, the next round divides that bucket alone, for all groups at once. A small group is settled in the first
+round; a hot one takes a few, and no task ever holds more than its counts.
+
+*Whole-table quantiles* (`global_quantiles`) take sketch values near the wanted ranks and the row counts at and between
+them. These are a few numbers, so they go through Spark's driver, and only the (value, count) pairs of the short stretches
+that hold a wanted rank are fetched.
+
+Results interpolate linearly between the order statistics at position p * (n - 1), as pandas and `percentile` do.
 """
 
 from __future__ import annotations
@@ -30,99 +23,99 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tambo.operators.joins import join_small
+from tambo.sources.io import materialize
+
+#: Buckets that a round divides a stretch of values into.
+BUCKETS = 1024
+
 
-def _join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
-             extra=None) -> DataFrame:
-    """Null-safe equi-join on `keys`, keeping one copy of each key column."""
-    if not keys:
-        joined = left.crossJoin(F.broadcast(right)) if extra is None else left.join(F.broadcast(right), extra, how)
-        return joined
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                     *[c for c in right.columns if c not in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    if extra is not None:
-        cond = cond & extra
-    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+def _coarse(v: Column) -> Column:
+    """A whole number that never falls as `v` rises; each power of two has 256 of them."""
+    return (F.signum(v) * F.floor(F.least(F.log2(1 + F.abs(v)), F.lit(1100.0)) * 256)).cast("long")
+
+
+def group_quantiles(df: DataFrame, spec: dict[str, Sequence[float]], by: Sequence[str]) -> DataFrame:
+    """Exact quantiles of several columns per group of `by`, all computed together.
+
+    `spec` names each column's probabilities. Returns the group columns and, for each column, n_<column> (its number of
+    values) and <column>_q0, <column>_q1, ...; both are NULL where a group has no value of that column. NULL and NaN are no
+    values. Groups without any value are left out; NULL group keys form a group of their own.
+    """
+    by, columns = list(by), list(spec)
+    values = df.select(*by, F.posexplode(F.array(*[F.col(c).cast("double") for c in columns])).alias("_i", "_v")).where(
+        "_v IS NOT NULL AND NOT isnan(_v)")
+    key = [*by, "_i"]
+    counted = [F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_least"), F.max("_v").alias("_most")]
+
+    def ranks(probs: Sequence[float]) -> Column:
+        """The two order statistics around each quantile, counted from 0."""
+        at = [F.lit(float(p)) * (F.col("_total") - 1) for p in probs]
+        return F.array_distinct(F.flatten(F.array(*[F.array(F.floor(a), F.ceil(a)) for a in at])))
+
+    def located(buckets: DataFrame, part: list[str]) -> DataFrame:
+        """Keep the buckets that hold wanted ranks; `_start` becomes the number of smaller values."""
+        before = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        placed = buckets.withColumn("_start", F.col("_start") + F.coalesce(F.sum("_n").over(before), F.lit(0)))
+        inside = F.filter("_wanted", lambda r: (r >= F.col("_start")) & (r < F.col("_start") + F.col("_n")))
+        return materialize(placed.withColumn("_wanted", inside).where(F.size("_wanted") > 0).select(
+            *key, "_total", "_start", "_n", "_least", "_most", "_wanted"))
+
+    first = values.groupBy(*key, _coarse(F.col("_v")).alias("_bucket")).agg(*counted).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy(*key)))
+    each = F.lit(None).cast("array<bigint>")
+    for i, c in enumerate(columns):
+        each = F.when(F.col("_i") == i, ranks(spec[c])).otherwise(each)
+    spans = located(first.withColumns({"_wanted": each, "_start": F.lit(0).cast("long")}), key)
+    found = []
+    while True:
+        at_least, at_most = (lambda r: r == F.col("_start")), (lambda r: r == F.col("_start") + F.col("_n") - 1)
+        one = F.col("_least") == F.col("_most")
+        found.append(spans.select(*key, "_total", F.explode(F.filter("_wanted", lambda r: one | at_least(r) | at_most(r))).alias(
+            "_rank"), "_start", "_least", "_most").select(
+            *key, "_total", "_rank", F.when(F.col("_rank") == F.col("_start"), F.col("_least")).otherwise(F.col("_most")).alias("_v")))
+        left = spans.withColumn("_wanted", F.filter("_wanted", lambda r: ~(one | at_least(r) | at_most(r)))).where(
+            F.size("_wanted") > 0)
+        if left.isEmpty():
+            break
+        left = left.select(*[F.col(k).alias(f"_of_{k}") for k in key], "_total", "_start", "_least", "_most", "_wanted")
+        same = F.col("_v").between(F.col("_least"), F.col("_most"))
+        for k in key:
+            same = same & values[k].eqNullSafe(left[f"_of_{k}"])
+        share = (F.col("_v") / 2 - F.col("_least") / 2) / (F.col("_most") / 2 - F.col("_least") / 2)
+        finer = F.when(F.col("_v") == F.col("_most"), BUCKETS).otherwise(F.floor(share * (BUCKETS - 1)))
+        inner = join_small(values, left, same, "inner").groupBy(*key, "_total", "_start", "_wanted", finer.alias("_bucket"))
+        spans = located(inner.agg(*counted), [*key, "_start"])
+    every = found[0]
+    for more in found[1:]:
+        every = every.union(more)
+    # At most two order statistics for each probability.
+    known = every.groupBy(*key, "_total").agg(F.map_from_entries(F.collect_set(F.struct("_rank", "_v"))).alias("_at"))
+    out = []
+    for i, c in enumerate(columns):
+        own = F.col("_i") == i
+        out.append(F.max(F.when(own, F.col("_total"))).alias(f"n_{c}"))
+        for j, p in enumerate(spec[c]):
+            place = F.lit(float(p)) * (F.col("_total") - 1)
+            low, high = (F.try_element_at("_at", f(place)) for f in (F.floor, F.ceil))
+            out.append(F.max(F.when(own, low + (place - F.floor(place)) * (high - low))).alias(f"{c}_q{j}"))
+    return known.groupBy(*by).agg(*out)
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    buckets: int = 64, accuracy: int = 2000,
                     names: Sequence[str] | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of `value` per group of `by`.
 
-    Returns one row per group that has at least one non-NULL value, with the
-    group columns, `n` (non-NULL count) and one double column per probability
-    (named by `names`, default q0, q1, ...). Without groups the result always
-    has one row (NULL quantiles and n = 0 on empty input).
+    Returns one row per group that has at least one value, with the group columns, `n` (number of values) and one double
+    column per probability (named by `names`, default q0, q1, ...). Without groups the result always has one row (NULL
+    quantiles and n = 0 on empty input).
     """
-    by = list(by)
     names = list(names) if names is not None else [f"q{i}" for i in range(len(probs))]
-    vals = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    vals = df.select(*by, F.col(value).cast("double").alias("_value"))
     if not by:
-        return _global_quantiles(vals, probs, names)
-    largest = vals.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= GROUP_LIMIT:
-        # Every group is small enough for an exact in-task percentile.
-        return vals.groupBy(*by).agg(F.count("_v").alias("n"), F.percentile("_v", list(probs)).alias("_qs")).select(
-            *by, "n", *[F.col("_qs")[i].alias(nm) for i, nm in enumerate(names)])
-
-    grid = [i / buckets for i in range(1, buckets)]
-    stats = vals.groupBy(*by).agg(
-        F.count("_v").alias("_n"),
-        F.percentile_approx("_v", grid, accuracy).alias("_cuts"),
-    )
-
-    # Slice of each value: how many cut points lie strictly below it. Monotone in the value,
-    # so every value of slice b is below every value of slice b + 1.
-    sliced = _join_on(vals, stats.select(*by, "_cuts"), by).select(
-        *by, "_v", F.size(F.filter("_cuts", lambda c: c < F.col("_v"))).alias("_b"))
-
-    slice_counts = sliced.groupBy(*by, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    slice_counts = slice_counts.withColumn("_end", F.sum("_c").over(w)).withColumn("_start", F.col("_end") - F.col("_c"))
-
-    # Wanted 0-based ranks: floor and ceil of p * (n - 1) for every probability.
-    wanted = stats.select(*by, "_n", F.explode(F.array(*[
-        F.struct(F.lit(i).alias("_qi"), F.lit(float(p)).alias("_p")) for i, p in enumerate(probs)
-    ])).alias("_q")).select(
-        *by, "_n", "_q._qi", "_q._p",
-        (F.col("_q._p") * (F.col("_n") - 1)).alias("_pos"),
-    ).withColumn("_r0", F.floor("_pos")).withColumn("_frac", F.col("_pos") - F.col("_r0")).withColumn(
-        "_r1", F.least(F.when(F.col("_frac") > 0, F.col("_r0") + 1).otherwise(F.col("_r0")), F.col("_n") - 1))
-    ranks = wanted.select(*by, F.explode(F.array_distinct(F.array("_r0", "_r1"))).alias("_rank")).distinct()
-
-    located = _join_on(ranks, slice_counts, by).where(
-        (F.col("_rank") >= F.col("_start")) & (F.col("_rank") < F.col("_end"))
-    ).select(*by, "_b", "_rank", (F.col("_rank") - F.col("_start")).alias("_off"))
-
-    target_slices = located.select(*by, "_b").distinct()
-    in_target = _join_on(sliced, target_slices, by + ["_b"], "left_semi") if by else sliced.join(
-        F.broadcast(target_slices), "_b", "left_semi")
-    value_counts = in_target.groupBy(*by, "_b", "_v").agg(F.count(F.lit(1)).alias("_vc"))
-    w2 = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    value_counts = value_counts.withColumn("_vend", F.sum("_vc").over(w2)).withColumn(
-        "_vstart", F.col("_vend") - F.col("_vc"))
-
-    picked = _join_on(located, value_counts, by + ["_b"]).where(
-        (F.col("_off") >= F.col("_vstart")) & (F.col("_off") < F.col("_vend"))
-    ).select(*by, "_rank", "_v")
-
-    lo = picked.select(*by, F.col("_rank").alias("_r0"), F.col("_v").alias("_v0"))
-    hi = picked.select(*by, F.col("_rank").alias("_r1"), F.col("_v").alias("_v1"))
-    result = _join_on(_join_on(wanted, lo, by + ["_r0"]), hi, by + ["_r1"]).select(
-        *by, "_n", "_qi", (F.col("_v0") + F.col("_frac") * (F.col("_v1") - F.col("_v0"))).alias("_qv"))
-
-    return result.groupBy(*by).agg(
-        F.first("_n").alias("n"),
-        *[F.max(F.when(F.col("_qi") == i, F.col("_qv"))).alias(nm) for i, nm in enumerate(names)],
-    )
-
-
-def exact_median(df: DataFrame, value: str, by: Sequence[str] = (), name: str = "median") -> DataFrame:
-    return exact_quantiles(df, value, [0.5], by, names=[name]).drop("n")
+        return _global_quantiles(vals.withColumnRenamed("_value", "_v"), probs, names)
+    return group_quantiles(vals, {"_value": probs}, by).select(
+        *by, F.col("n__value").alias("n"), *[F.col(f"_value_q{i}").alias(name) for i, name in enumerate(names)])
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
@@ -138,8 +131,6 @@ def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequ
 # ---- global quantiles: bounded summaries through the driver -------------------------------
 
 MAX_COLLECT = 200_000
-# Largest group for which Spark's in-task `percentile` is used; beyond it groups are sliced.
-GROUP_LIMIT = 2_000_000
 
 
 def _between(v: Column, lo: float | None, hi: float | None) -> Column:
@@ -233,25 +224,11 @@ def _global_quantiles(vals: DataFrame, probs, names) -> DataFrame:
 
 def group_medians(df: DataFrame, cols: Sequence[str], by: Sequence[str],
                   where: dict[str, Column] | None = None) -> DataFrame:
-    """Exact median of several columns per group, in one pass when every group is small.
+    """Exact median of several columns per group.
 
     `where` optionally restricts the values of a column (e.g. non-negative ones).
     Returns the group columns and `_med_<col>` per column; groups are those with a value.
     """
-    by = list(by)
     where = where or {}
-    vals = {c: (F.when(where[c], F.col(c)) if c in where else F.col(c)).cast("double") for c in cols}
-    keyed = df.select(*by, *[v.alias(c) for c, v in vals.items()])
-    present = None
-    for c in cols:
-        cond = F.col(c).isNotNull()
-        present = cond if present is None else present | cond
-    keyed = keyed.where(present)
-    largest = keyed.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    if largest <= GROUP_LIMIT:
-        return keyed.groupBy(*by).agg(*[F.percentile(c, 0.5).alias(f"_med_{c}") for c in cols])
-    out = None
-    for c in cols:
-        m = exact_quantiles(keyed, c, [0.5], by, names=[f"_med_{c}"]).drop("n")
-        out = m if out is None else out.join(m, by, "full")
-    return out
+    kept = df.select(*by, *[(F.when(where[c], F.col(c)) if c in where else F.col(c)).alias(c) for c in cols])
+    return group_quantiles(kept, {c: [0.5] for c in cols}, by).select(*by, *[F.col(f"{c}_q0").alias(f"_med_{c}") for c in cols])

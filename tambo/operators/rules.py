@@ -209,6 +209,11 @@ def check_date_order(earlier: str | Column, later: str | Column) -> Column:
     return violation(col_of(later) < col_of(earlier), False)
 
 
-def verify_clean(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Re-count rule violations on a cleaned table (the same single aggregate as an audit)."""
-    return evaluate_rules(df, rules)
+def verify_clean(df: DataFrame, rules: Sequence[Rule], key: Sequence[str]) -> DataFrame:
+    """Check a cleaned table: check_name, affected, total and passed for each rule, and `key_surplus`.
+
+    That counts the rows beyond the first of each `key` (NULL equals NULL). All rules are counted in one aggregate.
+    """
+    surplus = duplicate_groups(df, key, "key_surplus").select("rule", F.col("surplus_rows").alias("affected"), "total")
+    found = evaluate_rules(df, rules).select("rule", "affected", "total").unionByName(surplus)
+    return found.select(F.col("rule").alias("check_name"), "affected", "total", (F.col("affected") == 0).alias("passed"))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import first_year
-from tambo.sources.io import new_run_id, work_root, write_json
+from tambo.sources.io import materialize, new_run_id, work_root, write_json
 from tambo.sources.ledger_files import header_check, parse_lines
 from tambo.sources.tables import CATALOG, LANDING_LOG, LEDGER_LINES, read_table
 
@@ -114,12 +114,19 @@ def run_summary(catalog: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def ingest_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per run and source: expected, stored and failed files with the file list; one JSON summary per run."""
-    out = run_summary(read_table(spark, base_dir, CATALOG), read_table(spark, base_dir, LANDING_LOG))
-    out.write.mode("errorifexists").partitionBy("snapshot_id").json(f"{work_root(spark)}/run_summaries/{new_run_id()}")
+    """Per run and source: expected, stored and failed files with the file list. Each run's summary is stored as JSON."""
+    out = materialize(run_summary(read_table(spark, base_dir, CATALOG), read_table(spark, base_dir, LANDING_LOG)))
+    write_json(run_records(out), f"{work_root(spark)}/run_summaries/{new_run_id()}")
     return out
 
 
+def run_records(summary: DataFrame) -> DataFrame:
+    """One record per run: its totals over all sources, and the summary of each source, by name."""
+    return summary.groupBy("snapshot_id").agg(
+        *[F.sum(c).alias(c) for c in ("total", "ok", "failed")],
+        F.sort_array(F.collect_list(F.struct("fuente", "total", "ok", "failed", "files"))).alias("sources"))
+
+
 def diff_runs(log: DataFrame, old: str, new: str) -> DataFrame:
     ok = latest_ok(log.where(F.col("snapshot_id").isin(old, new)), ["snapshot_id", "nombre_recurso"]).select(
         "snapshot_id", "nombre_recurso", F.col("_ok.c").alias("c"))

@@ -92,10 +92,7 @@ def row_rules(df: DataFrame) -> list[Rule]:
     dup_ub = F.when(ubigeo6().isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(ubigeo6())))
     dup_identity = F.count(F.lit(1)).over(Window.partitionBy(*IDENTITY_COLUMNS[:7]))
     worst = _worst_columns(df)
-    completeness = F.lit(False)
-    for c in worst:
-        completeness = completeness | F.col(f"`{c}`").isNull()
-    rules = [Rule("missing_in_worst_columns", "completitud", completeness, "ALTA")]
+    rules = [Rule(f"missing_{c}", "completitud", F.col(f"`{c}`").isNull(), "ALTA", unit="cells") for c in worst]
     rules += accuracy_rules() + key_consistency_rules()[:2]
     rules += [
         Rule("idmunici_shape", "integridad", violation(~full_match("idmunici", r"\d{6}"), True), "ALTA"),
@@ -165,6 +162,37 @@ def validity(df: DataFrame) -> DataFrame:
     return evaluate_rules(df, validity_rules()).select("rule", "affected", "total", "percentage")
 
 
+def rule_findings(df: DataFrame) -> DataFrame:
+    """Accuracy, integrity, reasonableness and timeliness: rows that break each rule, by dimension and rule.
+
+    Row rules take one aggregate. Repeated codes are counted group by group, so no task holds all rows of a code.
+    """
+    def code(c: str) -> F.Column:
+        return ubigeo6(c)
+
+    year = violation(F.col("anio") != SURVEY_YEAR, True)
+    ranges = [check_range(to_number(c), 1, most, on_null=True) for c, most in (("ccdd", 25), ("ccpp", 99), ("ccdi", 99))]
+    outside = check_range(to_number("ccdd"), 1, 25) | check_range(to_number("ccpp"), 1, 99) | check_range(to_number("ccdi"), 1, 99)
+    rules = [
+        Rule("ubigeo_length", "exactitud", violation(F.length(code("ubigeo")) != 6, True), "ALTA"),
+        Rule("ubigeo_digits", "exactitud", violation(~full_match(code("ubigeo"), r"\d{6}"), True), "ALTA"),
+        *[Rule(f"{c}_range", "exactitud", r, "ALTA") for c, r in zip(("ccdd", "ccpp", "ccdi"), ranges)],
+        Rule("tipomuni_domain", "exactitud", violation(~F.col("tipomuni").isin(1, 2), True), "ALTA"),
+        Rule("year_not_2022", "exactitud", year, "MEDIA"),
+        Rule("idmunici_format", "integridad", violation(~full_match(code("idmunici"), r"\d{6}"), True), "ALTA"),
+        Rule("place_code_range", "razonabilidad", outside, "ALTA"),
+        Rule("indicator_negative", "razonabilidad",
+             check_any_negative(profile.numeric_columns(df, exclude=["tipomuni", "anio"])), "MEDIA"),
+        Rule("year_not_2022", "oportunidad", year, "MEDIA"),
+    ]
+    found = evaluate_rules(df, rules).select("dimension", "rule", "affected", "total", "percentage", "severity")
+    for c in ("idmunici", "ubigeo"):
+        repeated = duplicate_groups(df.select(code(c).alias("code")), ["code"], f"{c}_repeated", dropna=True)
+        found = found.unionByName(repeated.select(F.lit("integrity").alias("dimension"), "rule", F.col("member_rows").alias(
+            "affected"), "total", "percentage", F.lit("ALTA").alias("severity")))
+    return found
+
+
 def all_findings(df: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     return evaluate_rules(df, rules or row_rules(df))
 
@@ -201,6 +229,11 @@ def registry_uniqueness_findings(spark: SparkSession, base_dir: str) -> DataFram
     return uniqueness(registry(spark, base_dir))
 
 
+def registry_rule_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Registry rows that break each accuracy, integrity, reasonableness and timeliness rule."""
+    return rule_findings(registry(spark, base_dir))
+
+
 def registry_validity_findings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Malformed place names, municipality types and code shapes."""
     return validity(registry(spark, base_dir))
@@ -224,6 +257,29 @@ def registry_distinct_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- reference SQL (DuckDB) for tests --------------------------------------------------------
 
+_RANGES = {"ccdd": 25, "ccpp": 99, "ccdi": 99}
+_SIX = "regexp_full_match({}, '\\d{{6}}')"
+_BROKEN = {
+    "accuracy": {
+        "ubigeo_length": f"coalesce(length({S.code('ubigeo', 6)}) <> 6, true)",
+        "ubigeo_digits": f"NOT coalesce({_SIX.format(S.code('ubigeo', 6))}, false)",
+        **{f"{c}_range": f"coalesce({S.number(c)} NOT BETWEEN 1 AND {n}, true)" for c, n in _RANGES.items()},
+        "tipomuni_domain": "coalesce(tipomuni NOT IN (1, 2), true)", "year_not_2022": "anio <> 2022"},
+    "integrity": {
+        "idmunici_format": f"NOT coalesce({_SIX.format(S.code('idmunici', 6))}, false)",
+        **{f"{c}_repeated": f"{S.code(c, 6)} IN (SELECT {S.code(c, 6)} FROM muni_registry WHERE {c} IS NOT NULL GROUP BY 1 "
+                            "HAVING count(*) > 1)" for c in ("idmunici", "ubigeo")}},
+    "reasonableness": {
+        "place_code_range": " OR ".join(f"coalesce({S.number(c)} NOT BETWEEN 1 AND {n}, false)" for c, n in _RANGES.items()),
+        "indicator_negative": "least(*COLUMNS(lambda c: c SIMILAR TO 'p\\d.*|.*_(t|m|h|nm|nh|cm|ch)')) < 0"},
+    "timeliness": {"year_not_2022": "anio <> 2022"},
+}
+RULE_FINDINGS_SQL = " UNION ALL ".join(
+    f"""SELECT '{dimension}' AS dimension, '{rule}' AS rule, count(*) FILTER (WHERE {broken}) AS affected, count(*) AS total,
+        {S.pct(f'count(*) FILTER (WHERE {broken})', 'count(*)')} AS percentage,
+        '{"MEDIA" if rule in ("year_not_2022", "indicator_negative") else "ALTA"}' AS severity FROM muni_registry"""
+    for dimension, rules in _BROKEN.items() for rule, broken in rules.items())
+
 KEY_CONSISTENCY_SQL = f"""
 WITH c AS (
   SELECT count(*) AS total,

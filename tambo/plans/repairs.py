@@ -81,8 +81,8 @@ def business_key_dedup_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def revenue_impute_group_median(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing opening and modified budgets from the median of their heading and year, else 0."""
     df = typed_amounts(municipal_ledger(spark, base_dir)).select(*LINEAGE, "RUBRO", "ANO_DOC", "MONTO_PIA", "MONTO_PIM")
-    df = clean.impute_group_median(df, "MONTO_PIA", ["RUBRO", "ANO_DOC"], flag="pia_imputed")
-    df = clean.impute_group_median(df, "MONTO_PIM", ["RUBRO", "ANO_DOC"], flag="pim_imputed")
+    df = clean.impute_group_medians(df, ["MONTO_PIA", "MONTO_PIM"], ["RUBRO", "ANO_DOC"],
+                                    flags={"MONTO_PIA": "pia_imputed", "MONTO_PIM": "pim_imputed"})
     return df.select(*LINEAGE, "RUBRO", "ANO_DOC", "MONTO_PIA", "MONTO_PIM", "pia_imputed", "pim_imputed")
 
 
@@ -111,6 +111,14 @@ def revenue_outliers_iqr_flag(spark: SparkSession, base_dir: str, k: float = 6.0
     return clean.outliers_iqr_flag(df, ["MONTO_PIM", "MONTO_RECAUDADO"], k)
 
 
+def revenue_outliers_iqr_by_heading(spark: SparkSession, base_dir: str, k: float = 6.0) -> DataFrame:
+    """Modified budgets and collections that are outliers within their own revenue heading, with the limits applied."""
+    amounts = ["MONTO_PIM", "MONTO_RECAUDADO"]
+    df = typed_amounts(municipal_ledger(spark, base_dir)).select(*LINEAGE, "RUBRO", *amounts)
+    return clean.outliers_iqr_by_group(df, amounts, ["RUBRO"], k).select(
+        *LINEAGE, "RUBRO", *[f"{kind}{a}" for kind in ("", "LIMITE_", "OUTLIER_") for a in amounts])
+
+
 def revenue_outliers_iqr_drop(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
     """Drop outlying modified budgets, then, among survivors, outlying collections (k IQR)."""
     df = typed_amounts(municipal_ledger(spark, base_dir))
@@ -209,8 +217,7 @@ def survey_impute_question_median(spark: SparkSession, base_dir: str) -> DataFra
     """Missing numeric answers from the median answer to the same question (else 0); text to 'SIN RESPUESTA'."""
     df = survey(spark, base_dir).select("RESPUESTA_ID", "PREGUNTA_ID", "RESPUESTA_DECIMAL", "RESPUESTA_ENTERO",
                                         "RESPUESTA_TEXTO")
-    df = clean.impute_group_median(df, "RESPUESTA_DECIMAL", ["PREGUNTA_ID"])
-    df = clean.impute_group_median(df, "RESPUESTA_ENTERO", ["PREGUNTA_ID"])
+    df = clean.impute_group_medians(df, ["RESPUESTA_DECIMAL", "RESPUESTA_ENTERO"], ["PREGUNTA_ID"])
     df = clean.fill_constant(df, {"RESPUESTA_TEXTO": "SIN RESPUESTA"})
     return df.select("RESPUESTA_ID", "PREGUNTA_ID", "RESPUESTA_DECIMAL", "RESPUESTA_ENTERO", "RESPUESTA_TEXTO")
 
@@ -218,6 +225,17 @@ def survey_impute_question_median(spark: SparkSession, base_dir: str) -> DataFra
 
 # ---- reference SQL (DuckDB) for tests --------------------------------------------------------
 
+OUTLIERS_BY_HEADING_SQL = f"""
+WITH m AS (SELECT ARCHIVO_ORIGEN, LINEA, RUBRO, {S.number('MONTO_PIM')} AS MONTO_PIM,
+                  {S.number('MONTO_RECAUDADO')} AS MONTO_RECAUDADO FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
+q AS (SELECT RUBRO, quantile_cont(MONTO_PIM, [0.25, 0.75]) AS p, quantile_cont(MONTO_RECAUDADO, [0.25, 0.75]) AS r
+      FROM m WHERE RUBRO IS NOT NULL GROUP BY RUBRO),
+l AS (SELECT m.*, p[2] + 6 * (p[2] - p[1]) AS LIMITE_MONTO_PIM, r[2] + 6 * (r[2] - r[1]) AS LIMITE_MONTO_RECAUDADO
+      FROM m LEFT JOIN q USING (RUBRO))
+SELECT *, CAST(coalesce(MONTO_PIM > LIMITE_MONTO_PIM, false) AS INTEGER) AS OUTLIER_MONTO_PIM,
+       CAST(coalesce(MONTO_RECAUDADO > LIMITE_MONTO_RECAUDADO, false) AS INTEGER) AS OUTLIER_MONTO_RECAUDADO FROM l
+"""
+
 DEDUP_BUSINESS_KEY_SQL = """
 WITH m AS (SELECT * FROM revenue_ledger WHERE NIVEL_GOBIERNO = 'M'),
 f AS (SELECT ANO_DOC, MES_DOC, SEC_EJEC, RUBRO, FUENTE_FINANCIAMIENTO, GENERICA, SUBGENERICA,

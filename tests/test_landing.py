@@ -87,3 +87,15 @@ def test_ledger_stream_equals_batch_parse_and_never_repeats(spark, tiny):
         pq.write_table(part, os.path.join(sub, f"part-{i:03d}.parquet"))
         got = streams.ledger_lines_stream(spark, d)
     assert sorted(got.collect(), key=repr) == batch
+
+
+def test_one_summary_record_per_run(spark, tiny):
+    table = landing.ingest_summary(spark, tiny)
+    newest = max(os.listdir(f"{landing.work_root(spark).removeprefix('file:')}/run_summaries"))
+    stored = spark.read.json(f"{landing.work_root(spark)}/run_summaries/{newest}")
+    rows = {r.snapshot_id: r for r in stored.collect()}
+    assert stored.count() == len(rows) == table.select("snapshot_id").distinct().count()
+    for r in table.collect():
+        own = next(s for s in rows[r.snapshot_id].sources if s.fuente == r.fuente)
+        assert (own.total, own.ok, own.failed, len(own.files)) == (r.total, r.ok, r.failed, len(r.files))
+        assert rows[r.snapshot_id].total == sum(s.total for s in rows[r.snapshot_id].sources)

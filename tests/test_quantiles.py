@@ -64,17 +64,22 @@ def test_empty_input_gives_nulls(spark):
     assert Q.global_quantiles(df, {"x": [0.5]})["x"] == (0, [None])
 
 
-@pytest.mark.parametrize("limit", [10**9, 5])
-def test_grouped_quantiles_in_task_and_sliced(spark, monkeypatch, limit):
-    monkeypatch.setattr(Q, "GROUP_LIMIT", limit)
+@pytest.mark.parametrize("buckets", [Q.BUCKETS, 4])
+def test_grouped_quantiles(spark, monkeypatch, buckets):
+    """A hot group with a hot value, close and distant values, both signs, infinity, and groups with few or no values."""
+    monkeypatch.setattr(Q, "BUCKETS", buckets)
     rng = np.random.default_rng(7)
-    rows = [("hot", float(x)) for x in rng.integers(0, 50, 900)] + [("b", float(x)) for x in rng.normal(0, 1, 40)] \
-        + [("c", 5.0)]
-    df = spark.createDataFrame(rows, "g string, v double")
-    got = {r.g: (r.n, r.q0, r.q1) for r in Q.exact_quantiles(df, "v", [0.5, 0.9], ["g"], buckets=8,
-                                                            accuracy=200).collect()}
-    for g in ("hot", "b", "c"):
+    rows = [("hot", float(x)) for x in [*rng.integers(0, 50, 900), *[7.0] * 400, *rng.normal(1e9, 1e-6, 300)]]
+    rows += [("b", float(x)) for x in rng.normal(0, 1, 40)] + [("c", 5.0), ("d", None), ("d", float("nan")), (None, 2.0), (None, 4.0)]
+    rows += [("e", x) for x in (1e308, -1e308, 1e-300, 2e-300, 0.0, 3e-300, 1e308, -5.0)]
+    df = spark.createDataFrame([(k, v, None if v is None else -v) for k, v in rows], "g string, v double, w double")
+    probs = [0.0, 0.5, 0.77, 0.9, 1.0]
+    got = {r.g: r for r in Q.group_quantiles(df, {"v": probs, "w": [0.25]}, ["g"]).collect()}
+    assert set(got) == {"hot", "b", "c", "e", None}
+    for g, r in got.items():
         vals = [v for k, v in rows if k == g]
-        assert got[g][0] == len(vals)
-        assert got[g][1] == pytest.approx(brute(vals, 0.5))
-        assert got[g][2] == pytest.approx(brute(vals, 0.9))
+        assert r.n_v == r.n_w == len(vals)
+        assert [r[f"v_q{i}"] for i in range(5)] == pytest.approx([brute(vals, p) for p in probs], rel=1e-15)
+        assert r.w_q0 == pytest.approx(brute([-v for v in vals], 0.25), rel=1e-15)
+    one = {r.g: (r.n, r.low) for r in Q.exact_quantiles(df, "v", [0.5], ["g"], names=["low"]).collect()}
+    assert one == {g: (r.n_v, r.v_q1) for g, r in got.items()}
