@@ -22,7 +22,7 @@ from tambo.llm.words import REMEMBERED
 
 SLOTS = 1 << 20
 
-#: Labelled rows that the classifier is fitted on at most; they are collected.
+#: Labelled rows that the classifier is fitted on at most, by one task.
 TRAINING_ROWS = 5_000
 
 
@@ -121,13 +121,25 @@ def held_out(doc_id: Column) -> Column:
 def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
     """Fit on at most `rows` labelled documents outside the held-out third, drawn by a hash of the id.
 
-    Rows with a NULL label, and texts that are NULL, are left out. `labels` has doc_id and toxic.
+    Rows with a NULL label, and texts that are NULL, are left out. `labels` has doc_id and toxic. One task fits the
+    classifier, so that Spark's driver gets the weights but never the texts.
     """
+    def fit_sample(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sample = pd.concat([pd.DataFrame({"doc_id": [], "text": [], "toxic": []}), *batches]).sort_values(
+            ["doc_id", "text", "toxic"])
+        weights, bias = fit(sample["text"].tolist(), sample["toxic"].to_numpy(dtype=np.int64))
+        used = np.flatnonzero(weights)
+        yield pd.DataFrame({"slot": np.append(used, SLOTS), "weight": np.append(weights[used], bias)})
+
     drawn = (labels.where(F.col("toxic").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
              .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(rows))
-    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(
-        F.broadcast(drawn), "doc_id").select("doc_id", "text", "toxic").toPandas().sort_values(["doc_id", "text", "toxic"])
-    return fit(sample["text"].tolist(), sample["toxic"].to_numpy())
+    sample = docs.where(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+    found = sample.select("doc_id", "text", "toxic").repartition(1).mapInPandas(fit_sample, "slot int, weight double").toArrow()
+    if not len(found):  # no rows at all: nothing ran
+        return fit([], np.zeros(0, dtype=np.int64))
+    weights = np.zeros(SLOTS + 1)
+    weights[found["slot"].to_numpy()] = found["weight"].to_numpy()
+    return weights[:SLOTS], float(weights[SLOTS])
 
 
 def score_documents(docs: DataFrame, weights: np.ndarray, bias: float, threshold: float = 0.7) -> DataFrame:
