@@ -75,7 +75,8 @@ def update_ledger(documents: DataFrame, ledger: str, rules: tuple[Rule, ...] = R
     # Few contents hold a secret; only those are kept for the exact search of each rule.
     any_rule = [F.array_contains("kinds", r.kind) & F.col("text").rlike(r.pattern) for r in rules]
     holding = staged(texts.select("content_id", "text", F.array_compact(F.array(*[
-        F.when(hit, F.lit(r.kind)) for hit, r in zip(any_rule, rules)])).alias("kinds")).where(F.size("kinds") > 0))
+        F.when(hit, F.lit(r.kind)) for hit, r in zip(any_rule, rules)])).alias("kinds")).where(F.size("kinds") > 0)
+        .dropDuplicates(["content_id"]))  # a row may occur twice
     new = None
     for rule in rules:
         part = scan(holding.where(F.array_contains("kinds", rule.kind)), rule)
