@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tambo.llm.common import mixed, rejoin, staged
 from tambo.llm.set_join import components
+from tambo.operators.joins import join_small
 
 PLACES = 64
 
@@ -132,9 +133,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     numbered = docs.withColumn("range", F.size(F.filter(F.array(*map(F.lit, bounds)) if bounds else F.array(F.lit(None)),
                                                         lambda b: b < F.col("doc_id"))))
     tops = sorted(numbered.groupBy("range").agg(F.max("doc_id")).collect())  # one row per range
-    lends = F.lit(None).cast("int")
-    for i, (_, top) in enumerate(tops):
-        lends = F.when(F.col("doc_id") == top, tops[(i + 1) % len(tops)][0]).otherwise(lends)
+    lenders = docs.sparkSession.createDataFrame(
+        [(top, tops[(i + 1) % len(tops)][0]) for i, (_, top) in enumerate(tops)], "_top long, _lends int")
+    numbered = numbered.join(F.broadcast(lenders), F.col("doc_id") == F.col("_top"), "left")
+    lends = F.col("_lends")
     copies = F.array_compact(F.array(F.struct(F.col("range"), F.lit(False).alias("extra")), F.when(
         lends.isNotNull(), F.struct(lends.alias("range"), F.lit(True).alias("extra")))))
     dealt = numbered.select("doc_id", "text", F.explode(copies).alias("copy")).select("doc_id", "text", "copy.*")
@@ -249,9 +251,9 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
     """
     width = next(w for w in (32, 16, 8, 4, 2, 1) if (1 - least) * w < 1)
     firsts = prints.where(F.col("fingerprint") != F.lit(bytes(PLACES))).groupBy("fingerprint").agg(
-        F.min("doc_id").alias("doc_id"))
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
     part = F.row_number().over(Window.partitionBy("doc_id").orderBy("fingerprint"))  # a doc_id can have several texts
-    nodes = staged(firsts.select(F.struct("doc_id", part.alias("part")).alias("node"), "fingerprint"))
+    nodes = staged(firsts.select(F.struct("doc_id", part.alias("part")).alias("node"), "fingerprint", "n"))
     bands = [(i, F.substring("fingerprint", 1 + i, width)) for i in range(0, PLACES, width)]
     keys = F.array_compact(F.array(*[F.when(b != F.lit(bytes(width)), F.xxhash64(F.lit(i), b)) for i, b in bands]))
     banded = nodes.select("node", F.explode(keys).alias("band"))
@@ -281,9 +283,11 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
         more = links(dealt.select("band", "cell.*", "node"), nodes, ["band", "row", "column"], least)
         roots = components(roots.withColumnRenamed("root", "b").union(more))
 
-    near = nodes.join(roots.withColumnRenamed("a", "node"), "node", "left").select(
-        "fingerprint", F.coalesce("root.doc_id", "node.doc_id").alias("near_id"))
-    return rejoin(prints, near, ["fingerprint"]).withColumn("near_id", F.coalesce("near_id", "doc_id"))
+    # Most texts are near to themselves only; the others' fingerprints usually fit every task.
+    near = nodes.join(roots.withColumnRenamed("a", "node"), "node", "left").withColumn("near_id", F.coalesce(
+        "root.doc_id", "node.doc_id")).where((F.col("n") > 1) | (F.col("near_id") != F.col("node.doc_id")))
+    return join_small(prints, staged(near.select("fingerprint", "near_id")), ["fingerprint"]).select(
+        *prints.columns, F.coalesce("near_id", "doc_id").alias("near_id"))
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
