@@ -167,6 +167,7 @@ def test_line_dedup_under_crowded_words(spark, monkeypatch, together):
 def test_secrets(spark, docs, tmp_path):
     made = [(50, "password = 'hunter2hunter2' x token: api_key = longvalue123"),  # made-up credentials
             (51, "é𝄞 AKIAABCDEFGHIJKL012 " + "0a" * 20 + " secret=short"), (52, "password=aaaaaaaa" * 3), (53, None)]
+    made.append(made[0])  # a row that occurs twice
     table = docs.select("doc_id", "text").unionByName(spark.createDataFrame(made, "doc_id long, text string"))
     patterns = [("assign", r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 8),
                 ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
@@ -241,6 +242,17 @@ def test_fingerprints(docs):
     assert all(len(p) == 1 for p in prints.values())
 
 
+def test_next_texts_over_thousands_of_partitions(spark):
+    """Each range of documents lends its first text to the one before it, however many ranges there are."""
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.col("id").cast("string").alias("text"))
+    spark.conf.set("spark.sql.shuffle.partitions", "2500")
+    try:
+        plan = fingerprints.with_next_text(docs)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert plan.coalesce(8).agg(F.count("*"), F.count_if("extra")).first()[0] > 3000 + 2000
+
+
 @pytest.mark.parametrize("together", [fingerprints.TOGETHER, 20])
 def test_near_copies_reach_their_whole_group(spark, monkeypatch, together):
     """Made-up copies that are near an original with a larger doc_id, but seldom near each other."""
