@@ -125,15 +125,20 @@ def word_log_p(words: list[bytes], pieces: Pieces, used: np.ndarray | None = Non
     steps = np.flatnonzero(np.diff(place, prepend=0, append=place[-1] + 1))
     score = pieces.log_p[number]
     for a, b in zip(steps, steps[1:]):
-        first = np.flatnonzero(np.diff(end[a:b], prepend=-1))
-        total[end[a:b][first]] = np.logaddexp.reduceat(total[begin[a:b]] + score[a:b], first, axis=0)
+        ways = total[begin[a:b]] + score[a:b]
+        new = np.diff(end[a:b], prepend=-1) > 0
+        first = np.flatnonzero(new)
+        most = np.maximum.reduceat(ways, first, axis=0)
+        ways = np.exp(ways - most[np.cumsum(new) - 1])
+        total[end[a:b][first]] = most + np.log(np.add.reduceat(ways, first, axis=0))
     if used is not None:
         share = np.zeros(total.shape)
         share[last] = held
+        flat = share.reshape(-1)
         part = np.exp(total[begin] + score - total[end])
         for a, b in zip(steps[-2::-1], steps[:0:-1]):
             part[a:b] *= share[end[a:b]]
-            np.add.at(share, begin[a:b], part[a:b])
+            np.add.at(flat, (begin[a:b, None] * LANGUAGES + np.arange(LANGUAGES)).ravel(), part[a:b].ravel())
         for i in range(LANGUAGES):
             used[:, i] += np.bincount(number, weights=part[:, i], minlength=len(used))
     return total[last]
