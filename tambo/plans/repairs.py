@@ -6,8 +6,6 @@ returns row-grain results with flags telling which rows were changed.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,8 +22,6 @@ from tambo.plans.registry_audit import registry
 from tambo.plans.survey_audit import survey
 from tambo.sources.io import publish_table
 
-log = logging.getLogger(__name__)
-
 # ---- revenue ledger -------------------------------------------------------------------------
 
 
@@ -43,9 +39,10 @@ def typed_ledger_frame(raw: DataFrame) -> DataFrame:
 def typed_ledger(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ledger with declared types: lenient amounts, blank text as NULL, lineage kept.
 
-    Rows with unreadable amounts are counted and logged.
+    The number of rows with unreadable amounts is stored as `typed_ledger_log`.
     """
     out = typed_ledger_frame(ledger(spark, base_dir))
+    publish_table(unreadable_amount_rows(out).coalesce(1), "typed_ledger_log")
     return out
 
 
@@ -65,8 +62,12 @@ def revenue_mark_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def revenue_dedup_business_key(spark: SparkSession, base_dir: str) -> DataFrame:
-    """First row per business key in file order; later rows with the same key are dropped."""
+    """First row per business key in file order; later rows with the same key are dropped.
+
+    The numbers of rows in, kept and removed are stored as `business_key_dedup_log`.
+    """
     m = municipal_ledger(spark, base_dir)
+    publish_table(business_key_dedup_report(spark, base_dir).coalesce(1), "business_key_dedup_log")
     return clean.dedup_keep_first(m, BUSINESS_KEY, LINEAGE)
 
 
@@ -119,26 +120,37 @@ def revenue_outliers_iqr_by_heading(spark: SparkSession, base_dir: str, k: float
         *LINEAGE, "RUBRO", *[f"{kind}{a}" for kind in ("", "LIMITE_", "OUTLIER_") for a in amounts])
 
 
-def revenue_outliers_iqr_drop(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
-    """Drop outlying modified budgets, then, among survivors, outlying collections (k IQR)."""
+def drop_counts(df: DataFrame, fences: list[tuple[str, float | None]]) -> DataFrame:
+    """For each pass of an outlier drop: its column, upper fence, rows in and rows dropped. All from one aggregate."""
+    left, counts = F.lit(True), [F.count(F.lit(1))]
+    for c, fence in fences:
+        over = F.coalesce(F.col(c) > F.lit(fence).cast("double"), F.lit(False))
+        counts.append(F.count_if(left & over))
+        left = left & ~over
+    n, *dropped = df.agg(*counts).first()
+    return df.sparkSession.createDataFrame([(c, fence, n - sum(dropped[:i]), dropped[i]) for i, (c, fence) in enumerate(fences)],
+                                           "column string, fence double, rows_in long, rows_dropped long")
+
+
+def drop_outliers(spark: SparkSession, base_dir: str, k: float) -> tuple[DataFrame, DataFrame]:
     df = typed_amounts(municipal_ledger(spark, base_dir))
     out, fences = clean.outliers_iqr_drop(df, ["MONTO_PIM", "MONTO_RECAUDADO"], k)
-    for c, fence in fences:
-        log.info("outlier pass on %s: upper fence %s", c, fence)
+    return out, drop_counts(df, fences)
+
+
+def revenue_outliers_iqr_drop(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
+    """Drop outlying modified budgets, then, among survivors, outlying collections (k IQR).
+
+    The fence and the rows dropped by each pass are stored as `outlier_drop_log`.
+    """
+    out, report = drop_outliers(spark, base_dir, k)
+    publish_table(report.coalesce(1), "outlier_drop_log")
     return out
 
 
 def iqr_drop_report(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
     """Rows dropped by each pass of the two-pass IQR drop, with the fence used."""
-    df = typed_amounts(municipal_ledger(spark, base_dir))
-    rows, cur = [], df
-    for c in ["MONTO_PIM", "MONTO_RECAUDADO"]:
-        fence = clean.iqr_fences(cur, [c], k)[c]
-        hit = F.coalesce(F.col(c) > F.lit(fence), F.lit(False)) if fence is not None else F.lit(False)
-        counts = cur.agg(F.count(F.lit(1)).alias("n"), F.count_if(hit).alias("d")).first()
-        rows.append((c, fence, counts["n"], counts["d"]))
-        cur = cur.where(~hit)
-    return spark.createDataFrame(rows, "column string, fence double, rows_in long, rows_dropped long")
+    return drop_outliers(spark, base_dir, k)[1]
 
 
 def revenue_outliers_zscore(spark: SparkSession, base_dir: str, threshold: float = 3.0) -> DataFrame:
