@@ -4,8 +4,8 @@ An exact join of word sets. Each line's words are ordered from rare to common. T
 their first few words (the prefix), and lines that share one are tested by length, by the word's position and by a parity
 sketch, none of which loses a match. What remains is compared word by word.
 
-A line needs only one earlier match to go. So under each word a line first meets the `NEAREST` lines before it, which
-settles most lines of a large group of near copies. Only lines still unsettled meet all others under the word.
+A line needs only one earlier match to go. So of all lines that pass these tests only the likeliest is fetched and
+compared first, which settles most lines of a large group of near copies. Lines still unsettled are compared with all.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tambo.llm.common import mixed, rejoin, staged, word_hashes
@@ -26,11 +26,19 @@ from tambo.sources.io import materialize
 #: Cells of the table that orders words by how common they are. Its size is fixed, so every task can have it.
 CELLS = 1 << 20
 
-#: Lines before it that a line meets first, under each word of its prefix.
-NEAREST = 16
+#: Lines under one word that meet in one task, about; the lines of a more common word are dealt out to several.
+TOGETHER = 50_000
 
-#: Lines under one word that a task sorts together, about; the lines of a more common word are dealt out to several.
-TOGETHER = 100_000
+#: Prefix words that a task takes, about, and pairs of lines that it tests at a time.
+WORDS_PER_TASK, PAIRS_AT_A_TIME = 400_000, 1 << 20
+
+#: Lines with more distinct words have a parity sketch of 256 bits, others of 128.
+LONG = 150
+
+#: Bits of a word's hash that the prefix keeps.
+WORD_BITS = 40
+
+SKETCH = ("sketch_a", "sketch_b", "sketch_c", "sketch_d")
 
 SPACES = r"[\x20\x09-\x0D]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -82,7 +90,8 @@ def word_sets(texts: Sequence[str], least_words: int, rank: np.ndarray) -> tuple
 def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
     """For each line of at least `least_words` words: its number of distinct words, a 128-bit key that equal sets share, a
     parity sketch, and its prefix, the rarest words. Words that occur only once in the corpus are left out of it; `skipped`
-    counts them. `shares` tells to how many tasks the lines under a word are dealt out."""
+    counts them. Bits 128 to 255 of the sketch are in `sketch_c` and `sketch_d`, 0 for lines of up to `LONG` words;
+    `sketch_a` and `sketch_b` fold all 256 bits into 128. `shares` tells to how many tasks the lines under a word are dealt out."""
     counts = word_counts(docs)
     order = np.argsort(counts, kind="stable")
     rank = np.empty(CELLS, dtype=np.int32)
@@ -111,28 +120,109 @@ def summaries(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
                 kept = common >= once
                 held = np.bincount(owner_p[kept], minlength=len(text))
                 offsets = pa.array(np.concatenate(([0], np.cumsum(held))).astype(np.int32))
+                bits = parities(owner, word, len(text), 4)
+                folded, upper = bits[:, :2] ^ bits[:, 2:], np.where(size[:, None] > LONG, bits[:, 2:], 0)
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(text + part.start)), pa.array(place.astype(np.int32)),
                      pa.array(size.astype(np.int32)),
-                     pa.array(keys[0]), pa.array(keys[1]), pa.array(parities(owner, word, len(text), 1)[:, 0]),
+                     pa.array(keys[0]), pa.array(keys[1]),
+                     *[pa.array(np.ascontiguousarray(half[:, i])) for half in (folded, upper) for i in (0, 1)],
                      pa.array(np.bincount(owner_p[~kept], minlength=len(text)).astype(np.int32)),
-                     pa.ListArray.from_arrays(offsets, pa.array(prefix[kept].view(np.int64))),
+                     pa.ListArray.from_arrays(offsets, pa.array(
+                         (prefix[kept] >> np.uint64(64 - WORD_BITS)).view(np.int64))),
                      pa.ListArray.from_arrays(offsets, pa.array(shares[common[kept]]))],
-                    ["doc_id", "part", "size", "key_a", "key_b", "sketch", "skipped", "prefix", "shares"])
+                    ["doc_id", "part", "size", "key_a", "key_b", *SKETCH, "skipped", "prefix", "shares"])
 
-    return docs.mapInArrow(summarize, "doc_id long, part int, size int, key_a long, key_b long, sketch long, skipped int, "
-                                      "prefix array<long>, shares array<int>")
+    return docs.mapInArrow(summarize, "doc_id long, part int, size int, key_a long, key_b long, sketch_a long, "
+                                      "sketch_b long, sketch_c long, sketch_d long, skipped int, prefix array<long>, "
+                                      "shares array<int>")
 
 
 def may_match(line: Column, other: Column, percent: int) -> Column:
     """Whether `other` is earlier and can be `percent` % alike, by both lengths, the shared word's places and sketches."""
     total = line["size"] + other["size"]
     reach = F.least(line["size"] - line["place"], other["size"] - other["place"])
-    differ = F.bit_count(line["sketch"].bitwiseXOR(other["sketch"]))
+    differ = sum(F.bit_count(line[s].bitwiseXOR(other[s])) for s in SKETCH[:2])
     return ((F.struct(other["doc_id"], other["part"]) < F.struct(line["doc_id"], line["part"]))
             & (reach * (100 + percent) >= total * percent) & (differ * (100 + percent) <= total * (100 - percent)))
 
 
+def likeliest(word: np.ndarray, doc_id: np.ndarray, part: np.ndarray, size: np.ndarray, place: np.ndarray,
+              sketch: np.ndarray, percent: int) -> tuple[np.ndarray, ...]:
+    """For each line with earlier lines under the same word that can be `percent` % alike, by the tests of `may_match`:
+    its row, the row whose sketch is nearest, the bits in which the two differ, and how many such lines there are."""
+    order = np.lexsort((size, word))
+    word, size, sketch = word[order], size[order], sketch[:, order]
+    left = size - place[order]
+    earlier = np.empty(len(order), dtype=np.int64)
+    earlier[np.lexsort((part[order], doc_id[order]))] = np.arange(len(order))
+    # Under a word, lines stand by size. Those long enough to match a line are the stretch right before it.
+    run = np.cumsum(np.concatenate(([0], word[1:] != word[:-1])))
+    step = int(size.max()) + 1
+    span = np.arange(len(order)) - np.searchsorted(run * step + size, run * step - (-size * percent // 100))
+    ends = np.cumsum(span)
+    found, begin = [], 0
+    while begin < len(order):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + PAIRS_AT_A_TIME)))
+        spans = span[begin:end]
+        a = np.repeat(np.arange(begin, end), spans)
+        b = a - 1 - (np.arange(len(a)) - np.repeat(np.cumsum(spans) - spans, spans))
+        begin = end
+        near = np.minimum(left[a], left[b]) * (100 + percent) >= (size[a] + size[b]) * percent
+        a, b = a[near], b[near]
+        most = (size[a] + size[b]) * (100 - percent) // (100 + percent)
+        apart = sketch[:, a] ^ sketch[:, b]
+        differ = np.bitwise_count(apart[:2]).sum(axis=0, dtype=np.int64)
+        fine = np.bitwise_count(np.concatenate((apart[:2] ^ apart[2:], apart[2:]))).sum(axis=0, dtype=np.int64)
+        differ = np.where((size[a] > LONG) & (size[b] > LONG), fine, differ)
+        near = differ <= most
+        a, b, differ = a[near], b[near], differ[near]
+        later = earlier[a] > earlier[b]
+        found.append((np.where(later, a, b), np.where(later, b, a), differ))
+    line, other, differ = (np.concatenate(c) for c in zip(*found))
+    best = np.lexsort((other, differ, line))
+    line, other, differ = line[best], other[best], differ[best]
+    first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))[:len(line)])
+    return order[line[first]], order[other[first]], differ[first], np.diff(np.append(first, len(line)))
+
+
+def first_candidates(lines: DataFrame, percent: int) -> DataFrame:
+    """The likeliest earlier match of each line that has any: line, other (doc_id, part) and `more`, whether others remain.
+
+    `lines` are summaries. Each goes to a task for every word of its prefix. A task takes some hundred thousand of these.
+    """
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+        if rows is None or not len(rows):
+            return
+        word, doc_id, part, size, place = (rows[c].to_numpy() for c in ("word", "doc_id", "part", "size", "place"))
+        sketch = np.stack([rows[c].to_numpy() for c in SKETCH]).view(np.uint64)
+        line, other, differ, n = likeliest(word, doc_id, part, size.astype(np.int64), place.astype(np.int64), sketch, percent)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c) for c in (doc_id[line], part[line], doc_id[other], part[other], differ, n)],
+            ["doc_id", "part", "other_id", "other_part", "differ", "n"])
+
+    tasks = 1 + (lines.agg(F.sum(F.size("prefix"))).first()[0] or 0) // WORDS_PER_TASK
+    # Lines under a very common word are dealt out to shares 1, 2, ...; share 0 holds all lines of any other word.
+    share = F.when(F.col("_w.shares") == 1, 0).otherwise(F.pmod(F.xxhash64("doc_id", "part"), F.col("_w.shares")) + 1)
+    under = prefix_words(lines).withColumn("word", F.col("word") + F.shiftleft(share.cast("long"), WORD_BITS)).drop("_w")
+    met = under.repartition(tasks, "word").mapInArrow(
+        meet, "doc_id long, part int, other_id long, other_part int, differ long, n long")
+    other = F.struct(F.col("other_id").alias("doc_id"), F.col("other_part").alias("part"))
+    return met.groupBy(F.struct("doc_id", "part").alias("line")).agg(
+        F.min(F.struct("differ", other.alias("other")))["other"].alias("other"),
+        ((F.max("n") > 1) | (F.min(other) != F.max(other))).alias("more"))
+
+
+def prefix_words(lines: DataFrame) -> DataFrame:
+    """A row for each word of the lines' prefixes, with the word's place in the line."""
+    return lines.select("doc_id", "part", "size", *SKETCH, "skipped", F.posexplode(
+        F.arrays_zip("prefix", "shares")).alias("place", "_w")).select(
+        F.col("_w.prefix").alias("word"), "doc_id", "part", "size", (F.col("place") + F.col("skipped")).alias("place"),
+        *SKETCH, "_w")
+
+
 def matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """The lines (doc_id, part) of `pairs` (line, other) whose word sets are `percent` % alike; compares the words."""
     pairs = staged(pairs.distinct())
@@ -165,33 +255,19 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) ->
         node != F.col("first")).select("doc_id", "part"))
     firsts = join_small(known.drop("key_a", "key_b"), copies, ["doc_id", "part"], "left_anti")
 
-    # Lines under a very common word are dealt out to shares 1, 2, ...; share 0 holds all lines of any other word.
-    share = F.when(F.col("_w.shares") == 1, 0).otherwise(F.pmod(F.xxhash64("doc_id", "part"), F.col("_w.shares")) + 1)
-    words = F.posexplode(F.arrays_zip("prefix", "shares")).alias("place", "_w")
-    under = firsts.select("doc_id", "part", "size", "sketch", "skipped", words).select(
-        F.col("_w.prefix").alias("word"), share.cast("int").alias("share"), "doc_id", "part", "size",
-        (F.col("place") + F.col("skipped")).alias("place"), "sketch")
-    under = under.repartition("word", "share").select(
-        "word", "share", F.struct("doc_id", "part", "size", "place", "sketch").alias("line"))
-    same = Window.partitionBy("word", "share")
-    by_place = same.orderBy("line.doc_id", "line.part")
-    met = under.withColumn("before", F.collect_list("line").over(by_place.rowsBetween(-NEAREST, -1))).withColumn(
-        "at", F.row_number().over(by_place)).withColumn(
-        "n", F.count("*").over(by_place.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
-    crowded = (F.col("n") > NEAREST + 1) | (F.col("share") > 0)
-    near = F.filter("before", lambda other: may_match(F.col("line"), other, percent))
-    met = materialize(met.select(F.when(crowded, F.struct("word", "share", "at")).alias("spot"), "line", near.alias("near"))
-                      .where(F.col("spot").isNotNull() | (F.size("near") > 0)))
-    ends = [F.struct(f"{end}.doc_id", f"{end}.part").alias(end) for end in ("line", "other")]
-    close = matched(met.select("line", F.explode("near").alias("other")).select(*ends), lines, percent)
-
-    rest = met.where("spot IS NOT NULL").select("spot.*", "line")
-    unsettled = join_small(rest.select("*", "line.doc_id", "line.part"), close, ["doc_id", "part"], "left_anti")
-    others = rest.select(F.col("word").alias("_word"), F.col("share").alias("_share"), F.col("at").alias("_at"),
-                         F.col("line").alias("other"))
-    not_met = (F.col("share") != F.col("_share")) | (F.col("at") - F.col("_at") > NEAREST)
-    far = matched(unsettled.join(others, (F.col("word") == F.col("_word")) & not_met & may_match(
-        F.col("line"), F.col("other"), percent)).select(*ends), lines, percent)
+    found = staged(first_candidates(firsts, percent))
+    close = matched(found.select("line", "other"), lines, percent)
+
+    # Lines whose likeliest match fails but that have others, and those under a word dealt out to several tasks.
+    dealt_out = firsts.where(F.exists("shares", lambda n: n > 1)).select("doc_id", "part")
+    rest = staged(found.where("more").select("line.*").union(dealt_out).distinct().join(close, ["doc_id", "part"], "left_anti"))
+    left = prefix_words(join_small(firsts, rest, ["doc_id", "part"], "left_semi"))
+    fields = ("doc_id", "part", "size", "place", *SKETCH)
+    left = staged(left.select("word", F.struct(*fields).alias("line")))
+    others = prefix_words(firsts).select("word", F.struct(*fields).alias("other"))
+    pairs = join_small(others, left, "word", "inner").where(may_match(F.col("line"), F.col("other"), percent))
+    far = matched(pairs.select(*[F.struct(f"{end}.doc_id", f"{end}.part").alias(end) for end in ("line", "other")]),
+                  lines, percent)
     return copies.union(close).union(far).groupBy("doc_id").agg(F.collect_set("part").alias("repeats"))
 
 
