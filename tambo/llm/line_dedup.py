@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tambo.llm.common import mixed, rejoin, staged, word_hashes
+from tambo.llm.common import mixed, rejoin, shuffles_freed, staged, word_hashes
 from tambo.llm.set_join import in_parts, parities
 from tambo.operators.joins import join_small
 from tambo.sources.io import materialize
@@ -237,12 +237,8 @@ def matched(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     return staged(pairs.where(alike).select("line.*").distinct())
 
 
-def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
-    """For each document (doc_id, text) with such lines: doc_id and `repeats`, the numbers (from 0) of the lines to go.
-
-    A line goes if an earlier line, by doc_id and then by place, has a word set at least `percent` % alike. Blank lines
-    and lines of fewer than `least_words` words stay.
-    """
+def matching_lines(docs: DataFrame, percent: int, least_words: int) -> DataFrame:
+    """The lines (doc_id, part) that an earlier line matches."""
     docs = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         F.col("doc_id").cast("long").alias("doc_id"), "text")
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("part", "text"))
@@ -253,7 +249,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) ->
     groups = known.groupBy("key_a", "key_b").agg(F.min(node).alias("first"), F.count("*").alias("n")).where("n > 1")
     copies = staged(rejoin(known.select("doc_id", "part", "key_a", "key_b"), groups, ["key_a", "key_b"], "inner").where(
         node != F.col("first")).select("doc_id", "part"))
-    firsts = join_small(known.drop("key_a", "key_b"), copies, ["doc_id", "part"], "left_anti")
+    firsts = materialize(join_small(known.drop("key_a", "key_b"), copies, ["doc_id", "part"], "left_anti"))
 
     found = staged(first_candidates(firsts, percent))
     close = matched(found.select("line", "other"), lines, percent)
@@ -268,7 +264,18 @@ def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) ->
     pairs = join_small(others, left, "word", "inner").where(may_match(F.col("line"), F.col("other"), percent))
     far = matched(pairs.select(*[F.struct(f"{end}.doc_id", f"{end}.part").alias(end) for end in ("line", "other")]),
                   lines, percent)
-    return copies.union(close).union(far).groupBy("doc_id").agg(F.collect_set("part").alias("repeats"))
+    return copies.union(close).union(far)
+
+
+def repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
+    """For each document (doc_id, text) with such lines: doc_id and `repeats`, the numbers (from 0) of the lines to go.
+
+    A line goes if an earlier line, by doc_id and then by place, has a word set at least `percent` % alike. Blank lines
+    and lines of fewer than `least_words` words stay.
+    """
+    with shuffles_freed(docs.sparkSession):
+        found = matching_lines(docs, percent, least_words)
+    return found.groupBy("doc_id").agg(F.collect_set("part").alias("repeats"))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = 80, least_words: int = 1) -> DataFrame:
