@@ -7,7 +7,7 @@ job reduces the log per (run, file) with one aggregate before anything else.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tambo.functions.columns import first_year
@@ -149,6 +149,46 @@ def snapshot_diff(spark: SparkSession, base_dir: str, old: str | None = None, ne
     return diff_runs(log, old, new)
 
 
+def version_history(log: DataFrame) -> DataFrame:
+    """Published versions of each file: a version lasts while successive runs store the same checksum.
+
+    Runs in which the file failed or is missing don't end a version, and a checksum that comes back is a new one.
+    """
+    stored = latest_ok(log.where("checksum_sha256 IS NOT NULL"), ["nombre_recurso", "snapshot_id"]).select(
+        "nombre_recurso", "snapshot_id", F.col("_ok.c").alias("checksum_sha256"))
+    runs = Window.partitionBy("nombre_recurso").orderBy("snapshot_id")
+    changed = ~F.col("checksum_sha256").eqNullSafe(F.lag("checksum_sha256").over(runs))
+    numbered = stored.withColumn("changed", changed.cast("int")).withColumn("version", F.sum("changed").over(runs).cast("int"))
+    versions = numbered.groupBy("nombre_recurso", "version", "checksum_sha256").agg(
+        F.min("snapshot_id").alias("first_snapshot"), F.max("snapshot_id").alias("last_snapshot"), F.count("*").alias("runs"))
+    return versions.withColumn("is_current", F.col("version") == F.max("version").over(Window.partitionBy("nombre_recurso")))
+
+
+def source_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which versions of every source file were published, and from which run to which each was current."""
+    return version_history(read_table(spark, base_dir, LANDING_LOG))
+
+
+#: The same history in SQL.
+VERSION_HISTORY_SQL = """
+WITH stored AS (
+  SELECT nombre_recurso, snapshot_id, checksum_sha256 FROM snapshot_files
+  WHERE estado = 'ok' AND checksum_sha256 IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY nombre_recurso, snapshot_id
+                             ORDER BY fecha_descarga DESC NULLS LAST, checksum_sha256 DESC) = 1
+), marked AS (
+  SELECT *, checksum_sha256 IS DISTINCT FROM lag(checksum_sha256) OVER (
+    PARTITION BY nombre_recurso ORDER BY snapshot_id) AS changed FROM stored
+), numbered AS (
+  SELECT *, CAST(count(*) FILTER (changed) OVER (PARTITION BY nombre_recurso ORDER BY snapshot_id) AS INTEGER) AS version
+  FROM marked
+)
+SELECT nombre_recurso, version, checksum_sha256, min(snapshot_id) AS first_snapshot, max(snapshot_id) AS last_snapshot,
+       count(*) AS runs, version = max(version) OVER (PARTITION BY nombre_recurso) AS is_current
+FROM numbered GROUP BY nombre_recurso, version, checksum_sha256
+"""
+
+
 def resume_list(catalog: DataFrame, log: DataFrame, snapshot_id: str) -> DataFrame:
     run = log.where(F.col("snapshot_id") == snapshot_id)
     state = run.groupBy("nombre_recurso").agg(F.count_if(F.col("estado") == OK).alias("_ok"),
