@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -20,6 +20,9 @@ from tambo.sources.tables import LANDING_LOG, LEDGER_LINES, table_path
 
 LEDGER_KEY = ["ARCHIVO_ORIGEN", "LINEA"]
 
+#: Folders that hold lines which wait for their file's header; a file's lines share one.
+FILE_BUCKETS = 64
+
 
 def _stream_of(spark: SparkSession, base_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
     """A table read as a stream: new files under its path become new micro-batches.
@@ -80,26 +83,54 @@ def landing_log_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return versions.where(F.col("batch") == latest).drop("batch").distinct()
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("archivo"), F.lit(FILE_BUCKETS)).cast("int")
+
+
+def parse_arrived(batch: DataFrame, state: str) -> None:
+    """Parse newly landed ledger lines (archivo, linea, texto) and append them to the table under `state`.
+
+    Parsing a line needs its file's header, which may have come earlier or may still be on its way. So headers are
+    kept, one row per file, and lines without one wait, stored by buckets of files. A batch that brings headers reads
+    only the buckets of their files. Each line is parsed when both are there, so the work follows what arrives, not
+    what is stored. A batch may be repeated after a stop at any point: it then appends rows again, and readers take
+    one of each (file, line).
+    """
+    spark = batch.sparkSession
+    headers, waiting, table = f"{state}/headers", f"{state}/waiting", f"{state}/table"
+    batch = batch.persist()  # read for headers, for lines that can be parsed, and for those that must wait
+    try:
+        first = batch.where("linea = 1")
+        first.write.mode("append").parquet(headers)
+        known = spark.read.schema(batch.schema).parquet(headers).dropDuplicates(["archivo"])
+        lines = batch.where("linea > 1")
+        (lines.join(known.select("archivo"), "archivo", "left_anti").withColumn("bucket", _bucket())
+         .repartition("bucket").write.mode("append").partitionBy("bucket").parquet(waiting))
+        touched = [r.bucket for r in first.select(_bucket().alias("bucket")).distinct().collect()]
+        if touched:
+            held = spark.read.schema(f"{_ddl(batch)}, bucket int").parquet(waiting).where(F.col("bucket").isin(touched))
+            lines = lines.unionByName(held.join(first.select("archivo").distinct(), "archivo", "left_semi").drop("bucket"))
+        parse_lines(lines.unionByName(known)).write.mode("append").parquet(table)
+    finally:
+        batch.unpersist()
+
+
+def _ddl(df: DataFrame) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+
+
 def ledger_lines_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Parse landed ledger files as they arrive and append them to the consolidated ledger.
 
-    A file's lines may arrive in several parts, its header in any of them. So the raw lines are kept, and the files
-    that a batch brings lines of are parsed whole. The table is read keyed by (file, line): a replayed batch, a file
-    parsed again or one landed twice never adds rows twice.
+    A file's lines may arrive in several parts, its header in any of them. The table is read keyed by (file, line): a
+    replayed batch or a file landed twice never adds rows twice.
     """
     state = _state_dir(spark, "ledger_lines", base_dir)
-    table, lines = f"{state}/table", f"{state}/lines"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("append").parquet(lines)
-        known = spark.read.parquet(lines).dropDuplicates(["archivo", "linea"])
-        parse_lines(known.join(batch.select("archivo").distinct(), "archivo", "left_semi")).write.mode("append").parquet(table)
-
     q = (_stream_of(spark, base_dir, LEDGER_LINES).writeStream.option("checkpointLocation", f"{state}/checkpoint")
-         .foreachBatch(append).trigger(availableNow=True).start())
+         .foreachBatch(lambda batch, _: parse_arrived(batch, state)).trigger(availableNow=True).start())
     q.awaitTermination()
     try:
-        stored = spark.read.parquet(table)
+        stored = spark.read.parquet(f"{state}/table")
     except AnalysisException:
         return parse_lines(spark.read.parquet(table_path(base_dir, LEDGER_LINES)).limit(0))
     return stored.dropDuplicates(LEDGER_KEY)

@@ -89,6 +89,39 @@ def test_ledger_stream_equals_batch_parse_and_never_repeats(spark, tiny):
     assert sorted(got.collect(), key=repr) == batch
 
 
+def test_ledger_lines_in_any_order_with_stops(spark, tiny):
+    from tambo.sources.ledger_files import parse_lines
+    lines = spark.read.parquet(f"{tiny}/ledger_lines.parquet")
+    want = sorted(parse_lines(lines).collect(), key=repr)
+    state = tempfile.mkdtemp(prefix="tambo-lines-")
+    # Headers are dealt out like any other line, so many come after the lines that need them. Every batch but the
+    # last runs twice, as after a stop between its write and its commit.
+    part = F.pmod(F.xxhash64("archivo", "linea"), F.lit(3))
+    for i in (0, 0, 1, 1, 2):
+        streams.parse_arrived(lines.where(part == i), state)
+    stored = spark.read.parquet(f"{state}/table")
+    assert sorted(stored.dropDuplicates(streams.LEDGER_KEY).collect(), key=repr) == want
+
+
+def test_ledger_batch_stopped_before_its_table_is_written(spark, tiny, monkeypatch):
+    from tambo.sources.ledger_files import parse_lines
+    lines = spark.read.parquet(f"{tiny}/ledger_lines.parquet")
+    state = tempfile.mkdtemp(prefix="tambo-lines-")
+    streams.parse_arrived(lines.where("linea > 1"), state)
+    assert spark.read.parquet(f"{state}/table").count() == 0
+
+    def stop(_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(streams, "parse_lines", stop)
+        with pytest.raises(RuntimeError):
+            streams.parse_arrived(lines.where("linea = 1"), state)
+    streams.parse_arrived(lines.where("linea = 1"), state)
+    got = spark.read.parquet(f"{state}/table").dropDuplicates(streams.LEDGER_KEY)
+    assert sorted(got.collect(), key=repr) == sorted(parse_lines(lines).collect(), key=repr)
+
+
 def test_one_summary_record_per_run(spark, tiny):
     table = landing.ingest_summary(spark, tiny)
     newest = max(os.listdir(f"{landing.work_root(spark).removeprefix('file:')}/run_summaries"))
