@@ -41,9 +41,16 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Draw documents by their sources' weights, in training order; one drawn twice has two rows."""
-    drawn = mixture.mix_sources(docs).select(F.col("doc_id").alias("_drawn"), F.explode("positions").alias("_position"))
-    return docs.join(drawn, docs["doc_id"] == drawn["_drawn"]).orderBy("_position", "doc_id").select(*COLUMNS)
+    """Draw documents by their sources' weights, in training order; one drawn twice has two rows.
+
+    Rows are told apart by their content, so those that share a doc_id or have none are drawn each for itself. Rows
+    equal in every column are drawn as often as all of them together.
+    """
+    row = F.struct("doc_id", F.xxhash64(*COLUMNS).alias("content"))
+    drawn = mixture.mix_sources(docs.select(row.alias("doc_id"), "text", "source")).select(
+        F.col("doc_id").alias("_drawn"), F.explode("positions").alias("_position"))
+    once = docs.select(*COLUMNS, row.alias("_row")).dropDuplicates(["_row"])
+    return once.join(drawn, F.col("_row") == F.col("_drawn")).orderBy("_position", "_row").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
