@@ -1,15 +1,17 @@
 """Pack tokenized documents into as few training sequences of a fixed length as possible.
 
 Only the histogram of piece lengths decides how many sequences are needed. A configuration says how many pieces of
-each length share one sequence. The linear program over configurations is solved by multiplicative weights: every
-length has a price, a knapsack finds the configuration that is worth most, it is used as often as the pieces allow,
-and the prices of what it covered fall. Uses are whole numbers; what then remains is placed by best fit. The plan has
-some thousand configurations at any input size. Pieces take their places in it by their rank among equal lengths.
+each length share one sequence. The linear program over configurations asks how often to use each, in fractions. It is
+solved by multiplicative weights: every length has a price, a knapsack finds the configuration that is worth most, and
+the prices of what it covers fall. The uses summed over all rounds are the solution. They are rounded to whole
+sequences, the program is solved again for the pieces left, and what remains in the end is placed by best fit. The plan
+has some thousand configurations at any input size. Pieces take their places in it by their rank among equal lengths.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -87,42 +89,56 @@ def dearest_configuration(price: np.ndarray, capacity: int) -> list[int]:
         last[room] = pick = worth.argmax()
         best[room] = worth[pick]
     lengths, room = [], capacity
-    while room > 0 and price[last[room] + 1] > 0:
-        lengths.append(int(last[room]) + 1)
-        room -= lengths[-1]
+    while room > 0:
+        length = int(last[room]) + 1
+        if price[length] > 0:  # room that nothing fills well is left empty
+            lengths.append(length)
+        room -= length
     return lengths
 
 
-def plan_sequences(counts: np.ndarray, capacity: int, rounds: int = 800, fall: float = 0.5
-                   ) -> list[tuple[tuple[int, ...], int]]:
-    """Configurations (lengths in one sequence) and how many sequences use each, for counts[n] pieces of length n.
+def fractional_plan(counts: np.ndarray, capacity: int, rounds: int, fall: float = 0.5) -> dict[tuple[int, ...], float]:
+    """Solve the linear program: how often to use each configuration, in fractions, for counts[n] pieces of length n.
 
     The starting price of a length is its share of a sequence, the best price when everything fits exactly, with a
-    small bonus for long pieces, which are hard to place late. It falls by `fall` (as an exponent) while the length
-    is used up, and also when a configuration wants more pieces of it than there are. After `rounds` configurations,
-    or when fifty in a row don't fill their sequence, best fit places the rest.
+    small bonus for long pieces, which are hard to place late. Each round uses the dearest configuration until one of
+    its lengths could be covered by it alone, and prices fall by the share covered (times `fall`, as an exponent).
+    Lengths are covered several times over the rounds, so at the end every use is scaled down by the most that any of
+    its lengths is covered: no length is used more often than it has pieces.
     """
-    left, total = counts.astype(np.int64).copy(), np.maximum(counts, 1)
     share = np.arange(capacity + 1) / capacity
-    price = share * (1 + 0.01 * share)
+    price = np.where(counts > 0, share * (1 + 0.01 * share), 0.0)
+    covered = np.zeros(capacity + 1)
+    uses: dict[tuple[int, ...], float] = defaultdict(float)
+    for _ in range(rounds if counts.any() else 0):
+        held = dearest_configuration(price, capacity)
+        lengths, times = np.unique(held, return_counts=True)
+        use = (counts[lengths] / times).min()
+        part = times * use / counts[lengths]
+        covered[lengths] += part
+        price[lengths] *= np.exp(-fall * part)
+        uses[tuple(held)] += use
+    return {held: use / max(1.0, covered[list(held)].max()) for held, use in uses.items()}
+
+
+def plan_sequences(counts: np.ndarray, capacity: int, solves: int = 4, rounds: int = 200
+                   ) -> list[tuple[tuple[int, ...], int]]:
+    """Configurations (lengths in one sequence) and how many sequences use each, for counts[n] pieces of length n.
+
+    A fractional plan is rounded up, the most used configurations first, as far as there are pieces. It is solved
+    `solves` times, each time for what is left; best fit places the rest. Where best fit alone needs fewer sequences, as
+    it may when few lengths go together, its plan is taken.
+    """
+    left = counts.astype(np.int64).copy()
     plan: list[tuple[tuple[int, ...], int]] = []
-    missed = 0
-    for _ in range(rounds):
-        config = Counter(dearest_configuration(np.where(left > 0, price, 0), capacity))
-        short = [n for n, k in config.items() if k > left[n]]
-        if short or sum(n * k for n, k in config.items()) < 0.999 * capacity:
-            price[short or list(config)] *= np.exp(-fall / 10)
-            missed += 1
-            if missed == 50:
-                break
-            continue
-        missed = 0
-        times = min(int(left[n]) // k for n, k in config.items())
-        plan.append((tuple(sorted(config.elements(), reverse=True)), times))
-        for n, k in config.items():
-            left[n] -= k * times
-            price[n] *= np.exp(-fall * k * times / total[n])
-    return plan + best_fit(left, capacity)
+    for _ in range(solves):
+        for held, use in sorted(fractional_plan(left, capacity, rounds).items(), key=lambda item: -item[1]):
+            lengths, each = np.unique(held, return_counts=True)
+            times = min(math.ceil(use), int((left[lengths] // each).min()))
+            if times:
+                plan.append((held, times))
+                left[lengths] -= each * times
+    return min(plan + best_fit(left, capacity), best_fit(counts, capacity), key=lambda p: sum(times for _, times in p))
 
 
 def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[tuple[int, ...], int]]:

@@ -71,6 +71,21 @@ def test_packing_keeps_all_tokens_without_gaps(docs):
     assert len(held) <= 1.01 * math.ceil(sum(w[3] for w in want) / 2048) + 1
 
 
+def test_packing_plan_solves_the_program_then_rounds():
+    # Two lengths fill a sequence only in a mix that best fit misses.
+    counts = np.zeros(101, dtype=np.int64)
+    for length, n in {44: 300, 24: 300, 32: 300, 51: 600, 27: 600, 22: 600, 10: 600}.items():
+        counts[length] = n
+    least = int(counts @ np.arange(101)) // 100
+    uses = packing.fractional_plan(counts, 100, 200)
+    used = sum(use * np.bincount(held, minlength=101) for held, use in uses.items())
+    assert (used <= counts + 1e-6).all()
+    assert any(use % 1 > 1e-6 for use in uses.values())
+    plan = packing.plan_sequences(counts, 100)
+    assert (sum(n * np.bincount(held, minlength=101) for held, n in plan) == counts).all()
+    assert sum(n for _, n in plan) == least < sum(n for _, n in packing.best_fit(counts, 100))
+
+
 def test_mixture_meets_its_targets(docs):
     rows = [(r.doc_id, len(WORDS.findall(r.text or "")), r.source) for r in docs.collect()]
     sizes = Counter()
