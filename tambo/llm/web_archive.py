@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import datetime as dt
 import hashlib
+import itertools
 import struct
 import uuid
 from collections.abc import Iterator
@@ -46,8 +47,8 @@ def record(page: dict, date: str) -> bytes:
     return b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
-def write_file(records: Iterator[bytes], folder: str) -> tuple[str, int]:
-    """Write records to a new file until it is full; returns its address and the number of records.
+def write_file(records: Iterator[bytes], folder: str, file_bytes: int = FILE_BYTES) -> tuple[str, int]:
+    """Write records to a new file until it holds `file_bytes` of them; returns its name and the number of records.
 
     Files have unique names. One that a stopped task leaves behind isn't listed anywhere, so it is never read.
     """
@@ -75,7 +76,7 @@ def write_file(records: Iterator[bytes], folder: str) -> tuple[str, int]:
             for r in batch:
                 out.write(packer.compress(r))
                 count, held = count + 1, held + len(r)
-                if batch is records and held >= FILE_BYTES:
+                if batch is records and held >= file_bytes:
                     return path.rpartition("/")[2], count
     return path.rpartition("/")[2], count
 
@@ -116,7 +117,8 @@ def mark_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
         "refers_to", F.when(F.octet_length("payload") >= least_bytes, other))
 
 
-def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt.datetime | None = None) -> DataFrame:
+def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt.datetime | None = None,
+                  file_bytes: int = FILE_BYTES) -> DataFrame:
     """Write `pages` (page_id, url, html) as WARC files into `folder`; returns the list of files with their records.
 
     NULL html is an empty payload; a page without a url is its own address. Equal rows are each written. Rows with a
@@ -136,17 +138,13 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 0, date: dt.
 
         rest = records()
         for first in rest:
-            name, count = write_file(_chain(first, rest), folder)
+            # Unlike a generator, `chain` leaves `rest` open when a file is full, so the next file goes on with it.
+            name, count = write_file(itertools.chain([first], rest), folder, file_bytes)
             yield pd.DataFrame({"name": [name], "records": [count]})
 
     return staged(mark_revisits(pages, least_bytes).mapInPandas(write, "name string, records long"))
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archive(files: DataFrame, folder: str) -> DataFrame:
     """The records of the listed files: page_id, payload_bytes, payload_digest, record_type, refers_to, payload.
 

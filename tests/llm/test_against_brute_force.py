@@ -214,6 +214,16 @@ def test_archive_round_trip(spark, tiny, tmp_path):
     assert web_archive.write_archive(pages.limit(0), folder).count() == 0
 
 
+def test_archive_goes_on_in_a_new_file_when_one_is_full(spark, tmp_path):
+    # 60 made-up pages of 100 kB from one task, in files of 1 MB and more.
+    pages = spark.range(60).coalesce(1).selectExpr("id AS page_id", "'u' AS url", "repeat(sha2(cast(id AS string), 256), 1600) AS html")
+    files = web_archive.write_archive(pages, f"file://{tmp_path}/warc", file_bytes=1 << 20)
+    assert files.count() > 1
+    assert files.agg(F.sum("records")).first()[0] == 60
+    got = web_archive.read_archive(files, f"file://{tmp_path}/warc").select("page_id", "payload_bytes").collect()
+    assert sorted(got) == [(i, 102_400) for i in range(60)]
+
+
 def test_top_products_are_exact(spark, tiny):
     table = spark.read.parquet(f"{tiny}/embeddings.parquet").select("vec_id", "embedding")
     odd = [(9000, None), (9001, [1.0, None]), (9002, [float("nan")]), (9003, [float("inf")]), (9050, [0.5] * 64)]
