@@ -161,7 +161,10 @@ def likeliest(word: np.ndarray, doc_id: np.ndarray, part: np.ndarray, size: np.n
     step = int(size.max()) + 1
     span = np.arange(len(order)) - np.searchsorted(run * step + size, run * step - (-size * percent // 100))
     ends = np.cumsum(span)
-    found, begin = [], 0
+    # Only the best match so far is kept for each line, so a large group of near copies takes no more memory than its lines.
+    n, least = np.zeros(len(order), dtype=np.int64), np.full(len(order), np.iinfo(np.int64).max)
+    match = np.full(len(order), len(order))
+    begin = 0
     while begin < len(order):
         done = ends[begin - 1] if begin else 0
         end = max(begin + 1, int(np.searchsorted(ends, done + PAIRS_AT_A_TIME)))
@@ -179,12 +182,15 @@ def likeliest(word: np.ndarray, doc_id: np.ndarray, part: np.ndarray, size: np.n
         near = differ <= most
         a, b, differ = a[near], b[near], differ[near]
         later = earlier[a] > earlier[b]
-        found.append((np.where(later, a, b), np.where(later, b, a), differ))
-    line, other, differ = (np.concatenate(c) for c in zip(*found))
-    best = np.lexsort((other, differ, line))
-    line, other, differ = line[best], other[best], differ[best]
-    first = np.flatnonzero(np.concatenate(([True], line[1:] != line[:-1]))[:len(line)])
-    return order[line[first]], order[other[first]], differ[first], np.diff(np.append(first, len(line)))
+        line, other = np.where(later, a, b), np.where(later, b, a)
+        np.add.at(n, line, 1)
+        better = (differ < least[line]) | ((differ == least[line]) & (other < match[line]))
+        line, other, differ = line[better], other[better], differ[better]
+        best = np.lexsort((other, differ, line))
+        best = best[np.diff(line[best], prepend=-1) != 0]
+        least[line[best]], match[line[best]] = differ[best], other[best]
+    line = np.flatnonzero(n)
+    return order[line], order[match[line]], least[line], n[line]
 
 
 def first_candidates(lines: DataFrame, percent: int) -> DataFrame:
