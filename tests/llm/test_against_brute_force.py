@@ -4,6 +4,7 @@ import base64
 import hashlib
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -194,6 +195,22 @@ def test_secrets(spark, docs, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/scanned").count() == 3 * len({t for _, t in texts(table)})
 
 
+def test_likeliest_match_in_bounded_memory():
+    # A made-up group of 8,000 near copies: 32 million pairs pass the tests.
+    n = 8000
+    one, rows = np.zeros(n, dtype=np.int64), np.arange(n)
+    sketch = np.zeros((4, n), dtype=np.uint64)
+    sketch[0] = np.uint64(1) << (rows % 60).astype(np.uint64)
+    tracemalloc.start()
+    line, other, differ, found = line_dedup.likeliest(one, rows, one, one + 40, one, sketch, 80)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 400e6
+    assert line.tolist() == rows[1:].tolist() and found.tolist() == rows[1:].tolist()
+    assert other.tolist() == [0] * 59 + [i % 60 for i in range(60, n)]
+    assert differ.tolist() == [2] * 59 + [0] * (n - 60)
+
+
 def test_archive_round_trip(spark, tiny, tmp_path):
     odd = [(1001, None, None), (1002, "http://x/é\r\na", ""), (1003, "u", "same"), (1004, "u", "same"), (1000, "u", "same")]
     pages = spark.read.parquet(f"{tiny}/pages.parquet").unionByName(
