@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -51,24 +52,19 @@ def table_summary(df: DataFrame) -> DataFrame:
     """Per column: stored type, rows, non-NULL count, distinct non-NULL count, min and max as text.
 
     Strings compare by code point (Spark's binary string order); numbers numerically.
+    Each column is read by itself and its values are counted first. Distinct counts of
+    all columns in one aggregate would copy every row once per column.
     """
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs += [F.count(c).cast("long").alias(f"_nn{i}"),
-                 F.count_distinct(c).cast("long").alias(f"_nd{i}"),
-                 F.min(c).cast("string").alias(f"_mn{i}"),
-                 F.max(c).cast("string").alias(f"_mx{i}")]
-    counts = df.agg(*aggs)
-    rows = F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                 F.col(f"_nn{i}").alias("non_null"), F.col(f"_nd{i}").alias("distinct_values"),
-                 F.col(f"_mn{i}").alias("min_value"), F.col(f"_mx{i}").alias("max_value"))
-        for i, f in enumerate(fields)
-    ])
-    return counts.select(F.col("_rows").alias("rows"), F.inline(rows)).select(
-        "column_name", "data_type", "rows", "non_null", "distinct_values", "min_value", "max_value")
+    parts = []
+    for f in df.schema.fields:
+        values = df.select(F.col(f"`{f.name}`").alias("v")).groupBy("v").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).cast("long").alias("non_null"),
+            F.count("v").cast("long").alias("distinct_values"), F.min("v").cast("string").alias("min_value"),
+            F.max("v").cast("string").alias("max_value")).select(
+            F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"), "*"))
+    return functools.reduce(DataFrame.union, parts)
 
 
 def describe_numeric(df: DataFrame, cols: Sequence[str], label: str = "amount") -> DataFrame:
