@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tambo.functions.columns import compose_key, full_match, normalize_code
+from tambo.functions.columns import compose_key, fingerprint, full_match, normalize_code
 from tambo.operators.joins import join_small
 from tambo.operators.profile import mode_per_group
 from tambo.operators.quantiles import exact_quantiles, global_quantiles, group_medians, group_quantiles
@@ -30,19 +30,16 @@ def mark_duplicates(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
     Groups are equal in `keys` (NULL equals NULL). The first row is the smallest by
     `order_by` then `tie_break`, so exactly one row per group is not surplus.
     Group sizes and first rows come from one aggregate (partial aggregation absorbs
-    a hot group) and are joined back on the key.
+    a hot group). Only groups of two or more are joined back, by a fingerprint of the
+    keys, so the keys themselves are never shuffled.
     """
-    order = list(order_by) + list(tie_break)
-    # One struct key: struct equality treats NULL fields as equal, and a single join
-    # key keeps the optimizer from inferring constraints over dozens of columns.
-    keyed = df.withColumn("_k", F.struct(*[F.col(k) for k in keys]))
-    groups = keyed.groupBy("_k").agg(
-        F.count(F.lit(1)).cast("long").alias("group_size"),
-        F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
-    joined = keyed.join(groups, "_k", "inner")
-    me = F.struct(*[F.col(c) for c in order])
-    return joined.withColumn("is_member", F.col("group_size") > 1).withColumn(
-        "is_surplus", me != F.col("_first")).drop("_k", "_first")
+    me = F.struct(*order_by, *tie_break)
+    keyed = df.withColumn("_k", fingerprint(keys))
+    groups = keyed.groupBy("_k").agg(F.count(F.lit(1)).cast("long").alias("group_size"), F.min(me).alias("_first"))
+    joined = join_small(keyed, materialize(groups.where("group_size > 1")), "_k")
+    return joined.withColumns({
+        "group_size": F.coalesce("group_size", F.lit(1).cast("long")), "is_member": F.col("group_size").isNotNull(),
+        "is_surplus": F.coalesce(me != F.col("_first"), F.lit(False))}).drop("_k", "_first")
 
 
 def dedup_keep_first(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
