@@ -10,7 +10,7 @@ from tambo.functions.columns import to_number
 from tambo.operators.rules import Rule, broken_rules
 from tambo.plans.ledger_common import AMOUNTS, LINEAGE, municipal_ledger
 from tambo.plans.revenue_audit import accuracy_rules, integrity_rules
-from tambo.sources.io import publish_table, read_parquet
+from tambo.sources.io import publish_table, read_parquet, unsorted_partitions
 
 
 def split_by_rules(df: DataFrame, rules: list[Rule], name: str) -> tuple[DataFrame, DataFrame]:
@@ -20,8 +20,9 @@ def split_by_rules(df: DataFrame, rules: list[Rule], name: str) -> tuple[DataFra
     tables come from the same read and together hold each row once.
     """
     labelled = df.withColumn("rules", broken_rules(rules))
-    path = publish_table(labelled.withColumn("status", F.when(F.size("rules") > 0, "quarantined").otherwise("clean")), name,
-                         partition_by=["status"])
+    with unsorted_partitions(df.sparkSession, 2):
+        path = publish_table(labelled.withColumn("status", F.when(F.size("rules") > 0, "quarantined").otherwise("clean")),
+                             name, partition_by=["status"])
     stored = read_parquet(df.sparkSession, path)
     clean, quarantined = (stored.where(F.col("status") == s).drop("status") for s in ("clean", "quarantined"))
     return clean.drop("rules"), quarantined
