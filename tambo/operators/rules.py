@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tambo.functions.columns import col_of, full_match, is_blank, pct
+from tambo.functions.columns import col_of, fingerprint, full_match, is_blank, pct
 
 # The eight quality dimensions, in their reporting order.
 DIMENSIONS = [
@@ -141,21 +141,17 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
 def duplicate_groups(df: DataFrame, keys: Sequence[str], rule: str, dropna: bool = False) -> DataFrame:
     """Rows in repeated groups of `keys` (NULL equals NULL) and the surplus a dedup removes.
 
-    One row: rule, member_rows, surplus_rows, total, percentage. Partial aggregation
-    collapses hot groups before the shuffle; the total is the sum of the group sizes,
-    so no second scan is needed (with `dropna`, rows with a NULL key are counted
-    in the total but form no group).
+    One row: rule, member_rows, surplus_rows, total, percentage. Groups are told apart by
+    a fingerprint of the keys, so a task holds two numbers a group, however wide the keys
+    are. Partial aggregation collapses hot groups before the shuffle; the total is the sum
+    of the group sizes, so no second scan is needed (with `dropna`, rows with a NULL key are
+    counted in the total but form no group).
     """
-    keyed = df.select(*[F.col(k) for k in keys])
-    has_null = None
-    if dropna:
-        for k in keys:
-            c = F.col(k).isNull()
-            has_null = c if has_null is None else has_null | c
-        keyed = keyed.withColumns({k: F.when(~has_null, F.col(k)) for k in keys}).withColumn("_skip", has_null)
-    else:
-        keyed = keyed.withColumn("_skip", F.lit(False))
-    groups = keyed.groupBy(*keys, "_skip").agg(F.count(F.lit(1)).alias("_c"))
+    has_null = F.lit(False)
+    for k in keys if dropna else ():
+        has_null = has_null | F.col(k).isNull()
+    keyed = df.select(F.when(~has_null, fingerprint(keys)).alias("_k"), has_null.alias("_skip"))
+    groups = keyed.groupBy("_k.a", "_k.b", "_skip").agg(F.count(F.lit(1)).alias("_c"))
     grouped = F.col("_c") > 1
     if dropna:
         grouped = grouped & ~F.col("_skip")
