@@ -1,13 +1,16 @@
 """Hand-computed cases for the column functions and small operators."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from tambo.functions import columns as C
 from tambo.operators import clean
-from tambo.operators.profile import histogram, mode_per_group
+from tambo.operators.profile import histogram, mode_per_group, table_summary
 from tambo.operators.reports import DIMENSION_BAND, DIMENSION_BAND_ELSE
+from tambo.operators.rules import duplicate_groups
+from tambo.sources.io import unsorted_partitions
 
 
 def one_col(spark, values, dtype="string"):
@@ -116,3 +119,37 @@ def test_mode_per_group_ignores_nulls(spark):
                                "g int, s string")
     got = {r.g: r.m for r in mode_per_group(df, ["g"], "s", "m").collect()}
     assert got == {1: "A"}
+
+
+def test_fingerprint_tells_nulls_by_column(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", None, -0.0), ("a", "", 0.0), ("a", None, float("nan"))]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    found = [r[0] for r in df.select(C.fingerprint(["x", "y", "z"])).collect()]
+    assert found[0] == found[2]
+    assert len(set(found)) == 4
+
+
+def test_grouped_checks_shuffle_no_wide_keys(spark):
+    df = spark.createDataFrame([("a", None, 1), ("a", None, 2), (None, "a", 3)], "x string, y string, o int")
+    counted = duplicate_groups(df, ["x", "y"], "r")
+    assert tuple(counted.first())[:4] == ("r", 2, 1, 3)
+    marked = clean.mark_duplicates(df, ["x", "y"], ["o"]).select("o", "group_size", "is_member", "is_surplus")
+    assert sorted(map(tuple, marked.collect())) == [(1, 2, True, False), (2, 2, True, True), (3, 1, False, False)]
+    for out in (counted, marked):
+        plan = out._jdf.queryExecution().optimizedPlan().toString()
+        assert not re.search(r"Aggregate \[x#", plan) and "struct(x" not in plan
+
+
+def test_table_summary_copies_no_rows(spark):
+    df = spark.createDataFrame([("b", 2), ("a", None), ("b", 10)], "x string, y int")
+    out = table_summary(df)
+    assert [tuple(r) for r in out.collect()] == [("x", "string", 3, 3, 2, "a", "b"), ("y", "int", 3, 2, 2, "2", "10")]
+    assert "Expand" not in out._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_partitions_are_written_without_a_sort(spark):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    with unsorted_partitions(spark, 2):
+        assert spark.conf.get(setting) == "2"
+    assert spark.conf.get(setting) == before
