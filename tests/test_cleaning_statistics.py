@@ -41,6 +41,11 @@ def test_first_row_of_a_key_with_nulls_and_ties(spark):
         ("a", None, 3, "w"), (None, "a", 1, "y")]
 
 
+def test_negative_zero_in_a_key_is_zero(spark):
+    df = spark.createDataFrame([(-0.0, 1), (0.0, 2), (-0.0, 3)], "k double, o int")
+    assert [(str(r.k), r.o) for r in clean.dedup_keep_first(df, ["k"], ["o"]).collect()] == [("0.0", 1)]
+
+
 def test_numbers_and_codes_with_and_without_white_space(spark):
     texts = ["1.5", " 1.5\u00a0", "1.5\n", "x", "", None, "7.0", " 7.0 ", ".0", "123"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_number("t"), normalize_code("t", 2)).collect()
