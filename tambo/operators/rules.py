@@ -138,20 +138,31 @@ def broken_rules(rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*[F.when(r.predicate, F.lit(r.name)) for r in sorted(rules, key=lambda r: r.name)]))
 
 
+#: Rows that a task groups at a time, about, before equal rows of all tasks meet.
+GROUPED_TOGETHER = 500_000
+
+
 def duplicate_groups(df: DataFrame, keys: Sequence[str], rule: str, dropna: bool = False) -> DataFrame:
     """Rows in repeated groups of `keys` (NULL equals NULL) and the surplus a dedup removes.
 
     One row: rule, member_rows, surplus_rows, total, percentage. Groups are told apart by
     a fingerprint of the keys, so a task holds two numbers a group, however wide the keys
-    are. Partial aggregation collapses hot groups before the shuffle; the total is the sum
-    of the group sizes, so no second scan is needed (with `dropna`, rows with a NULL key are
+    are. Rows are dealt out, about `GROUPED_TOGETHER` to a task, so its memory doesn't grow
+    with the table. Hot groups collapse before they meet in one task. The total is the sum of the group sizes (with `dropna`, rows with a NULL key are
     counted in the total but form no group).
     """
     has_null = F.lit(False)
     for k in keys if dropna else ():
         has_null = has_null | F.col(k).isNull()
-    keyed = df.select(F.when(~has_null, fingerprint(keys)).alias("_k"), has_null.alias("_skip"))
-    groups = keyed.groupBy("_k.a", "_k.b", "_skip").agg(F.count(F.lit(1)).alias("_c"))
+    keyed = df.select(F.when(~has_null, fingerprint(keys)).alias("_k"), has_null.alias("_skip")).select("_k.*", "_skip")
+    group, tasks = ["a", "b", "_skip"], -(-df.count() // GROUPED_TOGETHER)
+    if tasks > 1:
+        # First within the part of the input that the rows come from, so that a hot group is counted by many tasks.
+        dealt = keyed.withColumn("_part", F.spark_partition_id()).repartition(tasks, "a", "b", "_part")
+        counted = dealt.groupBy(*group, "_part").agg(F.count(F.lit(1)).alias("_c"))
+        groups = counted.repartition(tasks, "a", "b").groupBy(*group).agg(F.sum("_c").alias("_c"))
+    else:
+        groups = keyed.groupBy(*group).agg(F.count(F.lit(1)).alias("_c"))
     grouped = F.col("_c") > 1
     if dropna:
         grouped = grouped & ~F.col("_skip")

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tambo.operators import rules
 from tambo.plans import gold, repairs, revenue_audit, revenue_profile
 
 
@@ -38,3 +39,13 @@ def test_sample_violations_limit_each_rule_before_the_shuffle(spark, tiny):
     df = revenue_profile.revenue_sample_violations(spark, tiny)
     text = df._jdf.queryExecution().optimizedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(rules, "GROUPED_TOGETHER", 100)
+    # Row 0 is hot, 1 to 99 occur twice, the rest once.
+    values = [0] * 500 + 2 * list(range(1, 100)) + list(range(100, 402))
+    df = spark.createDataFrame([(v, None) for v in values], "k int, empty string").coalesce(1)
+    found = rules.duplicate_groups(df, ["k", "empty"], "repeated")
+    assert tuple(found.first()) == ("repeated", 698, 598, 1000, 69.8)
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
