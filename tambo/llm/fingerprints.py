@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tambo.llm.common import mixed, rejoin, staged
+from tambo.llm.common import mixed, rejoin, shuffles_freed, staged
 from tambo.llm.set_join import components
 from tambo.operators.joins import join_small
 
@@ -292,6 +292,7 @@ def near_copies(prints: DataFrame, least: float = 0.8) -> DataFrame:
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents and of their edited versions, with the near copies that they show."""
-    found = near_copies(staged(fingerprint_edits(spark.read.parquet(f"{tables}/documents.parquet"))))
+    with shuffles_freed(spark):
+        found = near_copies(staged(fingerprint_edits(spark.read.parquet(f"{tables}/documents.parquet"))))
     return found.select("doc_id", "n_chars", *[F.lower(F.hex(c)).alias(c) for c in (
         "edited_sha256", "fingerprint", "edited_fingerprint")], "near_edited", "near_next", "near_id")
