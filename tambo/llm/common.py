@@ -45,6 +45,18 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def rows_at_a_time(spark: SparkSession, most: int) -> Iterator[None]:
+    """Within this block Spark hands Python tasks at most `most` rows at once, so whole texts take little memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def rejoin(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join figures of groups (one row per key) back to their rows, also when one key holds a third of the rows.
 

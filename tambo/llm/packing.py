@@ -22,36 +22,44 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tambo.llm.common import WORD, running_total, staged
-from tambo.llm.words import REMEMBERED, UNCOMMON, UNSPACED, read_tokenizer, special_tokens, tokenizer
+from tambo.llm.common import WORD, rows_at_a_time, running_total, staged
+from tambo.llm.words import UNCOMMON, UNSPACED, read_tokenizer, special_tokens, tokenizer
+
+#: New words after which a Python process forgets those that it has not met since as many new words before.
+RECENT = 250_000
+
+#: Whole texts that a task takes from Spark and encodes at a time.
+TEXTS_AT_A_TIME = 500
+
 
 @functools.lru_cache(maxsize=4)
-def remembered(tokenizer_json: str) -> dict[str, bytes]:
-    """Words that this Python process has encoded."""
-    return {}
+def remembered(tokenizer_json: str) -> list[dict[str, bytes]]:
+    """Words that this Python process has encoded: those met lately, and those met before them."""
+    return [{}, {}]
 
 
 def encode_words(texts: list[str], tokenizer_json: str) -> Iterator[bytes]:
     """The token ids of each text as little-endian 32-bit numbers, without added special tokens.
 
     For vocabularies that drop white space and encode each word by itself, a text's ids are those of its words in a
-    row. Words repeat, so each is encoded once and remembered. Texts with special tokens or uncommon characters are
-    split at white space only, and the tokenizer splits further.
+    row. Words repeat, so each is encoded once and remembered as long as it keeps coming. Texts with special tokens or
+    uncommon characters are split at white space only, and the tokenizer splits further.
     """
-    known, special = remembered(tokenizer_json), special_tokens(tokenizer_json)
-    for begin in range(0, len(texts), 500):
+    memory, special = remembered(tokenizer_json), special_tokens(tokenizer_json)
+    for begin in range(0, len(texts), TEXTS_AT_A_TIME):
+        known, older = memory
         split = [re.findall(WORD, t) if UNCOMMON(t) or special.search(t) else UNSPACED.findall(t.lower())
-                 for t in texts[begin:begin + 500]]
-        words = set().union(*split)
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            new = list(words)
+                 for t in texts[begin:begin + TEXTS_AT_A_TIME]]
+        missing = set().union(*split) - known.keys()
+        known.update((w, older[w]) for w in missing & older.keys())
+        new = list(missing - older.keys())
         if new:
             got = tokenizer(tokenizer_json).encode(new, is_pretokenized=True, add_special_tokens=False)
             ids = np.array(got.ids, dtype="<u4").tobytes()
             ends = np.searchsorted(np.array(got.word_ids), np.arange(len(new) + 1)) * 4
             known.update((w, ids[a:b]) for w, a, b in zip(new, ends.tolist(), ends[1:].tolist()))
+        if len(known) > RECENT:
+            memory[:] = {}, known
         for found in split:
             yield b"".join(map(known.__getitem__, found))
 
@@ -208,7 +216,9 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     `docs` has doc_id and text; other columns are ignored. Repeated rows are packed as often as they occur. NULL and
     empty texts are one end id each. An empty table gives no sequences.
     """
-    return place_pieces(staged(token_pieces(docs, tokenizer_json, capacity, end_id)), capacity)
+    with rows_at_a_time(docs.sparkSession, TEXTS_AT_A_TIME):
+        pieces = staged(token_pieces(docs, tokenizer_json, capacity, end_id))
+    return place_pieces(pieces, capacity)
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:

@@ -72,6 +72,23 @@ def test_packing_keeps_all_tokens_without_gaps(docs):
     assert len(held) <= 1.01 * math.ceil(sum(w[3] for w in want) / 2048) + 1
 
 
+def test_encoding_forgets_words_that_no_longer_come(monkeypatch):
+    from tokenizers import Tokenizer
+    vocabulary = read_tokenizer("word_bpe_49k.json")
+    library = Tokenizer.from_str(vocabulary)
+    monkeypatch.setattr(packing, "RECENT", 100)
+    monkeypatch.setattr(packing, "TEXTS_AT_A_TIME", 5)
+    packing.remembered.cache_clear()
+    # Made-up words: two that every text has, and ten of its own, some of which come again much later.
+    made = [" ".join(["always", "Here", *(f"w{chr(97 + i % 23)}{chr(97 + j)}{chr(97 + i // 23 % 5)}" for j in range(10))])
+            for i in range(300)]
+    got = [np.frombuffer(ids, "<u4").tolist() for ids in packing.encode_words(made, vocabulary)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in made]
+    assert len(set(" ".join(made).split())) > 1000
+    assert sum(map(len, packing.remembered(vocabulary))) <= 2 * (100 + 5 * 12)
+    packing.remembered.cache_clear()
+
+
 def test_packing_plan_solves_the_program_then_rounds():
     # Two lengths fill a sequence only in a mix that best fit misses.
     counts = np.zeros(101, dtype=np.int64)
